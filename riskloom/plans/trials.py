@@ -1,0 +1,54 @@
+"""Trial runs of the training jobs: all rows, features and grid cells, but only a few trees.
+
+A full run grows up to 3000 trees for each of up to 180 models. A trial shows in seconds whether
+new data goes through and carries signal.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.plans import training
+
+TRIAL_ROUNDS = 10
+TRIAL_REPEATS = 8
+
+
+def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a short model with the main preset, and score the labelled rows."""
+    return training.train_main_model(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def boosted_fit_alt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a short model with the alternative preset, and score the labelled rows."""
+    return training.train_alternative_model(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def trained_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 50 features that a short, freshly trained model splits on most often."""
+    return training.rank_trained_features(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw tables to a submission with a small ensemble of short models."""
+    return training.train_ensemble(spark, data_dir, repeats=TRIAL_REPEATS, max_rounds=TRIAL_ROUNDS)
+
+
+def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate short models on the whole grid and name the best cell."""
+    return training.tune(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def cross_validate_refit_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every labelled row with a scorecard and a short model refitted without its fold."""
+    return training.cross_validate(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def two_learner_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blend the test scores of a short model of each preset."""
+    return training.blend_presets(
+        spark, data_dir, main_rounds=TRIAL_ROUNDS, alternative_rounds=TRIAL_ROUNDS
+    )
+
+
+def compare_preparations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the ways of preparing the records by the validation AUC of short models."""
+    return training.try_preparations(spark, data_dir, max_rounds=TRIAL_ROUNDS)
