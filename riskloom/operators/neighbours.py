@@ -63,7 +63,7 @@ def nearest_neighbours(
     size = donors.count()
     if size <= DONORS_PER_CELL:
         queries, donors = (rows.selectExpr("*", "0L AS cell") for rows in (queries, donors))
-        return _visit(queries, donors, scales, k, cells=1).drop("cell")
+        return _visit(queries.where(f"{size} > 0"), donors, scales, k, cells=1).drop("cell")
 
     cells = min(MAX_CELLS, math.ceil(size / DONORS_PER_CELL))
     donors, tree = _divide(donors, scales, size, cells)
