@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from riskloom.functions.batches import matrix
 from riskloom.functions.sql import aggregate, array_literal, extend, literals, project, window
+from riskloom.operators.many_aucs import many_aucs
 from riskloom.operators.relational import labelled_only, union_all
-from riskloom.operators.roc import auc_from_tallies, tally
 from riskloom.session import materialize, share
 
 # Nodes that are broadcast together, at 40 bytes each. More are scored in several passes.
@@ -171,7 +171,7 @@ class Models:
         features = self._check(rows)
         labelled = project(labelled_only(rows), ["label", *features])
         areas = union_all(
-            auc_from_tallies(labelled, _tallier(self._forests(names), features), _MODEL_AND_ROUND)
+            many_aucs(labelled, _stage_scorer(self._forests(names), features), _MODEL_AND_ROUND)
             for names in self._passes
         )
         best = f"max_by(round_no, struct(auc, -round_no)) {window(['model'], 'round_no')}"
@@ -221,13 +221,13 @@ def _scorer(
     return score
 
 
-def _tallier(forests: Broadcast, features: Sequence[str]):
+def _stage_scorer(forests: Broadcast, features: Sequence[str]):
     def score(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             values, labels = _comparable(batch, features), batch["label"].to_numpy()
             for model, forest in forests.value.items():
                 for round_no, margins in enumerate(forest.margins(values), start=1):
-                    yield tally({"model": model, "round_no": round_no}, margins, labels)
+                    yield (model, round_no), margins, labels
 
     return score
 

@@ -63,10 +63,3 @@ def model_ready(inputs: DataFrame, scorecard: Scorecard) -> DataFrame:
     """The ``FEATURES`` of ``scorecard_inputs``, after whatever other columns they carry."""
     encoded = scorecard.encode(add_period_deltas(inputs))
     return project(encoded, [*(name for name in encoded.columns if name not in FEATURES), *FEATURES])
-
-
-def feature_table(enterprises: DataFrame) -> DataFrame:
-    """``id``, ``is_train``, ``label`` and the ``FEATURES`` of stacked train and test records."""
-    ordered = project(enterprises, ("id", "is_train", "label", *enterprise.RECORD))
-    inputs = scorecard_inputs(derive(ordered))
-    return model_ready(inputs, enterprise_scorecard(inputs))

@@ -181,10 +181,9 @@ def _divide(counts: DataFrame) -> tuple[DataFrame, list[Row]]:
     measures = {"size": "count(*)", "least": "min(value)", **CLASS_SUMS}
     chunks = counts.selectExpr("*", "0 AS chunk")
     summary = aggregate(chunks, ["feature", "chunk"], measures).collect()
-    large = {part.feature: part.size for part in summary if part.size > running.ROWS_PER_RANGE}
-    if large:
+    if large := [part.feature for part in summary if part.size > running.ROWS_PER_RANGE]:
         is_large = f"feature IN ({literals(large)})"
-        edges = running.range_edges(counts.where(is_large), "value", sum(large.values()))
+        edges = running.range_edges(counts.where(is_large), (), "value")
         chunks = counts.selectExpr("*", f"IF({is_large}, {bucket_of('value', edges)}, 0) AS chunk")
         summary = aggregate(chunks, ["feature", "chunk"], measures).collect()
     return chunks, summary

@@ -4,13 +4,11 @@ The area (AUC) is the chance that a random positive scores above a random negati
 half. It is null for a group that lacks either class.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import aggregate, literals, project, quoted, window
+from riskloom.functions.sql import aggregate, array_literal, project, quoted, window
 from riskloom.functions.values import bucket_of
 from riskloom.operators.running import range_edges, running_totals
 from riskloom.session import materialize
@@ -58,53 +56,33 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str], few_scores: bool = Fal
     """``roc_auc`` from one row of class counts per group and distinct ``score``.
 
     Pairs are counted within ranges of scores and then between the ranges, so no task sorts a whole
-    group. Pass ``few_scores`` if the groups are small by construction, as the bins of a feature are.
+    group. Pass ``few_scores`` if the groups are small by construction, as a feature's bins are.
     """
     edges = []
     if not few_scores:
         counts = materialize(counts)
-        edges = range_edges(counts, "score", counts.count())
-    counts = counts.selectExpr("*", "0 AS wins")
-    if edges:
-        ranged = counts.selectExpr("*", f"{bucket_of('score', edges)} AS _range")
-        counts = _count_pairs(ranged, [*by, "_range"]).withColumnRenamed("_range", "score")
-    pairs = _product("positives", "negatives")
-    auc = f"try_divide(double({pairs} + wins), 2 * double({pairs}))"
-    return project(_count_pairs(counts, by), [*by, *CLASS_SUMS], {"auc": auc})
-
-
-def tally(group: Mapping[str, int], scores: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-    """Class counts per distinct score for some rows of a group, as ``auc_from_tallies`` expects."""
-    distinct, places, rows = np.unique(scores, return_inverse=True, return_counts=True)
-    positives = np.bincount(places, labels, len(distinct)).astype(np.int64)
-    keys = {name: np.full(len(distinct), value, np.int32) for name, value in group.items()}
-    return pa.record_batch(
-        keys | {"score": distinct, "positives": positives, "negatives": rows - positives}
-    )
-
+        edges = range_edges(counts, by, "score")
+    parts = counts.selectExpr("*", "positives / 2 * negatives AS wins")
+    if not edges:
+        return auc_from_parts(parts, by, "score")
+    ranged = parts.selectExpr("*", f"{bucket_of('score', edges)} AS _range")
+    return auc_from_parts(_merge_parts(ranged, [*by, "_range"], "score"), by, "_range")
 
-def auc_from_tallies(rows: DataFrame, score: Callable, by: Sequence[str]) -> DataFrame:
-    """``roc_auc`` of scores that tasks compute: ``score`` turns Arrow batches into ``tally`` ones."""
-    keys = "".join(f"{quoted(name)} INT, " for name in by)
-    tallies = rows.mapInArrow(score, keys + "score DOUBLE, positives BIGINT, negatives BIGINT")
-    return auc_from_counts(aggregate(tallies, [*by, "score"], CLASS_SUMS), by)
 
+def auc_from_parts(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """``roc_auc`` from parts of each group, where all scores of a part are below the next one's.
 
-def _product(left: str, right: str) -> str:
-    """Pairs outgrow 64 bits at a few billion rows, so they are counted in decimals."""
-    return f"CAST({left} AS DECIMAL(18)) * CAST({right} AS DECIMAL(18))"
+    A part has its class counts and ``wins``: of its own pairs, those that the positive wins.
+    """
+    auc = "try_divide(wins, double(positives) * negatives)"
+    return project(_merge_parts(parts, by, order), [*by, *CLASS_SUMS], {"auc": auc})
 
 
-def _count_pairs(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge parts ordered by ``score``; ``wins`` is the pairs won by positives minus those lost."""
-    so_far = window(by, "score")
-    ordered = parts.selectExpr(
-        "*",
-        f"sum(positives) {so_far} AS _positives",
-        f"sum(negatives) {so_far} AS _negatives",
-    )
-    won, lost = _product("positives", "_negatives"), _product("negatives", "_positives")
-    return aggregate(ordered, by, CLASS_SUMS | {"wins": f"sum(wins + {won} - {lost})"})
+def _merge_parts(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    # Pairs outgrow 64-bit integers at a few billion rows, so they are counted in doubles.
+    below = f"double(sum(negatives) {window(by, quoted(order))} - negatives) AS _below"
+    wins = {"wins": "sum(wins + positives * _below)"}
+    return aggregate(parts.selectExpr("*", below), by, CLASS_SUMS | wins)
 
 
 def approximate_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
@@ -113,8 +91,8 @@ def approximate_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score
     The quantiles misplace at most 0.15% of a class at any threshold, however the scores tie or
     crowd, and the two classes' errors at worst add up. The class counts are exact.
     """
-    shares = literals((step + 0.5) / SUMMARY_QUANTILES for step in range(SUMMARY_QUANTILES))
-    quantiles = f"percentile_approx({quoted(score)}, array({shares}), {_SUMMARY_ACCURACY})"
+    shares = array_literal([(step + 0.5) / SUMMARY_QUANTILES for step in range(SUMMARY_QUANTILES)])
+    quantiles = f"percentile_approx({quoted(score)}, {shares}, {_SUMMARY_ACCURACY})"
     usable = rows.where(f"label IN (0, 1) AND {quoted(score)} IS NOT NULL")
     summaries = aggregate(usable, [*by, "label"], {"size": "count(*)", "quantiles": quantiles})
     points = summaries.selectExpr(*map(quoted, by), "label", "size", "explode(quantiles) AS score")

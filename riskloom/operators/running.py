@@ -20,11 +20,13 @@ MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 24
 
 
-def range_edges(rows: DataFrame, column: str, size: int) -> list:
-    """Values that cut a table of ``size`` rows into ranges that one task can sort with ease."""
-    ranges = min(MAX_RANGES, math.ceil(size / ROWS_PER_RANGE))
-    if ranges <= 1:
+def range_edges(rows: DataFrame, by: Sequence[str], column: str) -> list:
+    """Values that cut a stored table into ranges that a task can sort; none if all groups fit."""
+    groups = aggregate(rows, by, {"size": "count(*)"})
+    largest, size = groups.selectExpr("max(size)", "sum(size)").first()
+    if (largest or 0) <= ROWS_PER_RANGE:
         return []
+    ranges = min(MAX_RANGES, math.ceil(size / ROWS_PER_RANGE))
     share = min(1.0, ranges * _SAMPLES_PER_RANGE / size)
     sample = project(rows, [column]).sample(share, seed=0).toArrow().column(0)
     values = sorted(sample.drop_null().to_pylist())
@@ -48,7 +50,7 @@ def running_totals(
     edges = []
     if at_most is None or at_most > ROWS_PER_RANGE:
         rows = materialize(rows)
-        edges = range_edges(rows, order, rows.count())
+        edges = range_edges(rows, by, order)
     direction = "DESC" if descending else "ASC"
     sums = {name: f"sum({quoted(name)})" for name in counts}
     totals = {f"{name}_total": f"{sums[name]} {window(by)}" for name in counts}

@@ -80,9 +80,15 @@ def approx_tree_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the model-ready table: amounts, ratios, bin statistics and yearly changes."""
-    table = features.feature_table(read_enterprises_with_labels(spark, data_dir))
-    return Outputs(spark, out_dir).publish("features", table, ["is_train"])
+    """Publish the model-ready table: amounts, ratios, bin statistics and yearly changes.
+
+    Its ``scorecard`` is saved beside it, so that later records can be given the same features.
+    """
+    outputs = Outputs(spark, out_dir)
+    inputs = scorecard_inputs(derive(read_enterprises_with_labels(spark, data_dir)))
+    scorecard = enterprise_scorecard(inputs)
+    scorecard.save(outputs.path("scorecard"))
+    return outputs.publish("features", features.model_ready(inputs, scorecard))
 
 
 def encode_filings(filings: DataFrame, scorecard: Scorecard) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import enterprise
 from riskloom.enterprise import AMOUNTS, DERIVED, SCREENED
 from riskloom.features import FEATURES, as_categories, derive
-from riskloom.functions.sql import INFINITY, aggregate, extend, literal, project
+from riskloom.functions.sql import INFINITY, aggregate, literal, project
 from riskloom.operators import correlation, selection
+from riskloom.operators.many_aucs import column_aucs
 from riskloom.operators.relational import (
     fill_constant,
     labelled_only,
@@ -17,7 +18,6 @@ from riskloom.operators.relational import (
     records_for_labels,
     union_all,
 )
-from riskloom.operators.roc import roc_auc
 from riskloom.operators.scorecard import Scorecard, fit_scorecard
 from riskloom.plans.scorecards import build_feature_table
 from riskloom.session import small_table
@@ -58,15 +58,15 @@ def risk_rank_encode(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def derived_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each amount and ratio ranks the labels, and how often it is unusable."""
     names = (*AMOUNTS, *DERIVED)
-    cells = melt(derive(read_labelled(spark, data_dir)), ["label"], names, "feature", "score")
+    rows = derive(read_labelled(spark, data_dir))
     gaps = {
         "null_rows": "count_if(score IS NULL)",
         "infinite_rows": f"count_if(abs(score) = {INFINITY})",
     }
     parts = [
         small_table(spark, zip(names), "feature STRING"),
-        aggregate(cells, ["feature"], gaps),
-        roc_auc(cells, ["feature"]),
+        aggregate(melt(rows, (), names, "feature", "score"), ["feature"], gaps),
+        column_aucs(rows, names),
     ]
     counts = {name: f"coalesce(sum({name}), 0)" for name in (*gaps, "positives", "negatives")}
     return aggregate(union_all(parts), ["feature"], counts | {"auc": "max(auc)"})

@@ -3,12 +3,18 @@
 from riskloom.enterprise import AMOUNTS, DERIVED
 from riskloom.plans.common_sql import ENTERPRISES, LABELLED, auc, cells, cleaned, correlation, derived
 
+
+def _padded(rows: str) -> str:
+    """With a row of nulls, so that every column is reported even for a table without rows."""
+    return f"(FROM {rows} UNION ALL BY NAME SELECT NULL::BIGINT AS id)"
+
+
 FEATURE_AUCS = f"""
 WITH scores AS (
     SELECT name AS feature, value AS score, label
-    FROM {cells(derived(LABELLED), "label", (*AMOUNTS, *DERIVED))}
+    FROM {cells(_padded(derived(LABELLED)), "label", (*AMOUNTS, *DERIVED))}
 ), gaps AS (
-    SELECT feature, count(*) - count(score) AS null_rows,
+    SELECT feature, count(label) - count(score) AS null_rows,
            count(*) FILTER (isinf(score)) AS infinite_rows
     FROM scores GROUP BY feature
 )
@@ -18,10 +24,10 @@ FROM gaps LEFT JOIN {auc("(FROM scores WHERE score IS NOT NULL)", "feature")} US
 """
 
 _PAIRS = f"""(
-    WITH amounts AS {cells(cleaned("enterprise_train"), "id", AMOUNTS)}
+    WITH amounts AS {cells(_padded(cleaned("enterprise_train")), "id", AMOUNTS)}
     SELECT x.name AS column_x, y.name AS column_y, x.place, x.place < y.place AS is_earlier,
            {correlation("x.value", "y.value")}
-    FROM amounts x JOIN amounts y USING (id) GROUP BY ALL)"""
+    FROM amounts x JOIN amounts y ON x.id IS NOT DISTINCT FROM y.id GROUP BY ALL)"""
 
 AMOUNT_CORRELATIONS = f"SELECT column_x, column_y, n, r FROM {_PAIRS}"
 
@@ -31,7 +37,7 @@ SELECT name AS column_name, stddev_pop(scaled) FILTER (is_train) AS std_train,
        coalesce(std_train <= 0.01 AND std_test <= 0.01, false) AS dropped
 FROM (SELECT *, (value - min(value) OVER w)
                 / coalesce(nullif(max(value) OVER w - min(value) OVER w, 0), 1) AS scaled
-      FROM {cells(ENTERPRISES, "is_train", AMOUNTS)} WINDOW w AS (PARTITION BY name))
+      FROM {cells(_padded(ENTERPRISES), "is_train", AMOUNTS)} WINDOW w AS (PARTITION BY name))
 GROUP BY name
 """
 

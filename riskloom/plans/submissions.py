@@ -19,6 +19,11 @@ def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.align(_score_files(spark, data_dir))
 
 
+def preview_scores(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Show the lined-up scores of the lowest ids, for a look before comparing or blending."""
+    return scores.preview_aligned(_score_files(spark, data_dir), count)
+
+
 def compare_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate three models' score files, to see whether blending them could help.
 

@@ -12,6 +12,8 @@ SELECT c.id, if(isfinite(a.label), a.label, NULL) AS score_a,
 FROM scores_c c LEFT JOIN scores_b b ON b.id = c.id LEFT JOIN scores_a a ON a.id = b.id
 """
 
+FIRST_ALIGNED_SCORES = f"SELECT * FROM ({ALIGNED_SCORES}) ORDER BY ALL NULLS FIRST LIMIT 5"
+
 SCORE_CORRELATIONS = f"WITH aligned AS ({ALIGNED_SCORES}) " + " UNION ALL ".join(
     f"""SELECT '{x}' AS model_x, '{y}' AS model_y, {correlation(f"score_{x}", f"score_{y}")}
         FROM aligned"""

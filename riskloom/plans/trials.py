@@ -27,6 +27,16 @@ def trained_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.rank_trained_features(spark, data_dir, max_rounds=TRIAL_ROUNDS)
 
 
+def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the training and validation AUC of a short model after each of its trees."""
+    return training.trace_training(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def score_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a scorecard and a short model, load them again and score the later filings."""
+    return training.score_filings(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+
+
 def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw tables to a submission with a small ensemble of short models."""
     return training.train_ensemble(spark, data_dir, repeats=TRIAL_REPEATS, max_rounds=TRIAL_ROUNDS)

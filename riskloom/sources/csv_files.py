@@ -19,24 +19,29 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one file per partition into a new folder. Empty text is written like null."""
-    rows.write.options(**_DIALECT, emptyValue="").csv(folder)
+    rows.write.options(**_DIALECT, emptyValue="", lineSep=_LINE_END).csv(folder)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, **options
+) -> DataFrame:
     """Read files by column position, with or without a byte-order mark. A bad value is an error.
 
     Text may hold line breaks, so only the files of a table without text are split among tasks.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     has_text = any(field.dataType.simpleString() == "string" for field in struct)
-    return spark.read.options(**_DIALECT, multiLine=has_text, mode="FAILFAST").csv(paths, struct)
+    reader = spark.read.options(**_DIALECT, multiLine=has_text, mode="FAILFAST")
+    return reader.options(**options).csv(paths, struct)
 
 
 class CsvTable(Table):
@@ -48,7 +53,7 @@ class CsvTable(Table):
         write_csv(rows, folder)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, folders, schema)
+        return read_csv(self.spark, folders, schema, lineSep=_LINE_END)
 
 
 def read_score_file(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -15,7 +15,8 @@ from riskloom.enterprise import AMOUNTS, RECORD, TEXTS
 from riskloom.functions.sql import INFINITY, aggregate, literal, literals, project
 from riskloom.sources.csv_files import present_text
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 50_000
+LINE_SCHEMA = "file_name STRING, position STRUCT<part INT, start BIGINT, number BIGINT>, line STRING"
 
 _FIELD = r"""r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'"""
 _INTEGER = r"r'\A[+-]?[0-9]++\z'"

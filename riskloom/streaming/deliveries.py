@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.sql import aggregate
-from riskloom.session import output_folder
+from riskloom.session import output_folder, small_table
 from riskloom.sources import deliveries
 from riskloom.sources.inputs import read_input
 from riskloom.streaming.job import StreamJob
@@ -25,6 +25,12 @@ class DeliveryLoader(StreamJob):
         self.quarantine.append(deliveries.rejected_lines(batch), f"batch-{number}")
         self.accepted.append(deliveries.accepted_rows(batch), f"batch-{number}")
 
+    def catch_up(self) -> None:
+        super().catch_up()
+        if not self.accepted.exists():
+            nothing = small_table(self.spark, (), deliveries.LINE_SCHEMA)
+            self.process(deliveries.check_lines(nothing), -1)
+
     def deliver(self, rows: DataFrame, name: str) -> None:
         deliveries.restore_files(rows, self.inbox, name)
 

@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from riskloom.session import materialize
 from riskloom.sources.outputs import Outputs
 
 REPLAY_BATCHES = 3
@@ -67,5 +66,9 @@ class StreamJob(ABC):
             self.catch_up()
 
     def _process_whole(self, batch: DataFrame, number: int) -> None:
-        # Spark saves a stream's state only when all of the batch is read, even if writes are skipped.
-        self.process(materialize(batch), number)
+        # Spark saves a stream's state only once all of a batch is read, even if writes are skipped.
+        batch.persist().count()
+        try:
+            self.process(batch, number)
+        finally:
+            batch.unpersist()
