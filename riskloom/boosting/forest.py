@@ -23,6 +23,8 @@ from riskloom.session import materialize, share
 
 # Nodes that are broadcast together, at 40 bytes each. More are scored in several passes.
 NODES_PER_PASS = 4_000_000
+# A model is never divided among passes. 3000 trees of depth 5 have under 200,000 nodes.
+MAX_MODEL_NODES = 20_000_000
 
 NODE_FIELDS = (
     "tree INT, node INT, is_leaf BOOLEAN, feature STRING, threshold DOUBLE, "
@@ -44,7 +46,7 @@ def probability(margin: str) -> str:
 
 @dataclass(frozen=True)
 class _Forest:
-    """One model as arrays over its nodes. A leaf is its own child, so all walks are equally long."""
+    """One model as arrays over its nodes. A leaf is its own child, so all walks have one length."""
 
     roots: np.ndarray
     depth: int
@@ -108,6 +110,8 @@ class Models:
         self.features = sorted({name for model in models for name in model.features})
         self._passes, load = [[]], 0
         for model in models:
+            if model.size > MAX_MODEL_NODES:
+                raise ValueError(f"model {model.model} has too many nodes to share: {model.size}")
             if load and load + model.size > NODES_PER_PASS:
                 self._passes.append([])
                 load = 0

@@ -33,7 +33,8 @@ class BoostParams:
             "patience must be positive or None": self.patience is None or self.patience > 0,
             "learning_rate must be positive": self.learning_rate > 0,
             "max_bin must be from 2 to 255": 2 <= self.max_bin <= 255,
-            "l2 and min_child_weight must not be negative": min(self.l2, self.min_child_weight) >= 0,
+            "l2 must not be negative": self.l2 >= 0,
+            "min_child_weight must not be negative": self.min_child_weight >= 0,
             "tree_feature_share must be above 0 and at most 1": 0 < self.tree_feature_share <= 1,
             "level_feature_share must be above 0 and at most 1": 0 < self.level_feature_share <= 1,
         }
@@ -64,7 +65,7 @@ DEFAULT_CELL = 20
 
 
 def param_grid(axes: Mapping[str, Sequence]) -> dict[int, dict]:
-    """Every combination of the axes' values, numbered from 1 with the last axis changing fastest."""
+    """Every combination of the axes' values, numbered from 1; the last axis changes fastest."""
     combinations = (dict(zip(axes, values)) for values in product(*axes.values()))
     return dict(enumerate(combinations, start=1))
 

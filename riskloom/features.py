@@ -44,7 +44,7 @@ def as_categories(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def scorecard_inputs(derived: DataFrame) -> DataFrame:
-    """Derived rows as the scorecard takes them: codes and scope as categories, clocks as numbers."""
+    """Derived rows for the scorecard: codes and scope as categories, and clocks as numbers."""
     return clocks_as_numbers(as_categories(derived, (*CODES, "scope")), CLOCKS)
 
 
@@ -62,4 +62,5 @@ def out_of_fold_scorecards(inputs: DataFrame) -> list[Scorecard]:
 def model_ready(inputs: DataFrame, scorecard: Scorecard) -> DataFrame:
     """The ``FEATURES`` of ``scorecard_inputs``, after whatever other columns they carry."""
     encoded = scorecard.encode(add_period_deltas(inputs))
-    return project(encoded, [*(name for name in encoded.columns if name not in FEATURES), *FEATURES])
+    others = [name for name in encoded.columns if name not in FEATURES]
+    return project(encoded, [*others, *FEATURES])

@@ -1,6 +1,6 @@
 """Moving between Arrow batches and numpy arrays inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,18 @@ def matrix(batch: pa.RecordBatch | pa.Table, columns: Iterable[str | int]) -> np
     return np.array(lines, dtype=np.float64).reshape(len(lines), batch.num_rows)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of at least ``rows`` rows, but for the last."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.num_rows) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)
+
+
 def unpack(cell: pa.Scalar, dtype: type) -> np.ndarray:
     """A binary cell as a flat, read-only array, without copying it."""
     return np.frombuffer(cell.as_buffer(), dtype)

@@ -12,6 +12,7 @@ proposed cuts leave the executors.
 
 import heapq
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.functions.sql import aggregate, array_literal, literals, project, quoted
+from riskloom.functions.sql import aggregate, array_literal, literal, literals, project, quoted
 from riskloom.functions.values import bucket_of
 from riskloom.operators import running
 from riskloom.operators.relational import labelled_only, melt
@@ -98,6 +99,12 @@ class _Tree(NamedTuple):
     starts: dict[int, _Mark]
     next_values: dict[int, float]
 
+    def chunks_of(self, segments: Sequence[_Segment]) -> str:
+        """A condition for the chunks that hold values of any of the segments."""
+        numbers, starts = list(self.starts), list(self.starts.values())
+        spans = ((bisect_right(starts, low), bisect_left(starts, high)) for low, high in segments)
+        return " OR ".join(f"chunk BETWEEN {numbers[a - 1]} AND {numbers[b - 1]}" for a, b in spans)
+
     def grow(self, root: _Segment, best_cut: Callable[[_Segment], _Cut | None]) -> list[_Cut]:
         cuts, queue, fresh = [], [], [root]
         while len(cuts) + 1 < self.cap:
@@ -154,9 +161,9 @@ def bins_from_counts(
     """Bin every ``feature`` from one row of ``positives`` and ``negatives`` per numeric ``value``.
 
     ``min_rows`` is the least size of a bin, as a number of rows or as a share of them. A feature
-    without rows is left out.
+    without rows is left out. ``counts`` is read several times, so it should be a stored table.
     """
-    chunks, summary = _divide(materialize(counts))
+    chunks, summary = _divide(counts)
     trees = {
         feature: _describe(list(parts), caps[feature], min_rows)
         for feature, parts in groupby(sorted(summary), key=lambda part: part.feature)
@@ -204,8 +211,13 @@ def _grow_known(
 ) -> tuple[list[_Cut], list[_Segment]]:
     """Grow as far as the known cuts allow, and list the bins that still have to be searched."""
     unknown = []
-    cuts = tree.grow(tree.root, lambda bin: known[bin] if bin in known else unknown.append(bin))
-    return cuts, unknown
+
+    def known_cut(segment: _Segment) -> _Cut | None:
+        if segment not in known:
+            unknown.append(segment)
+        return known.get(segment)
+
+    return tree.grow(tree.root, known_cut), unknown
 
 
 def _search(
@@ -227,7 +239,12 @@ def _search(
         ]
         return pa.Table.from_pylist(records, _PROPOSALS)
 
-    groups = chunks.where(f"feature IN ({literals(wanted)})").groupBy("feature", "chunk")
+    needed = [f"feature IN ({literals(wanted)})"] + [
+        f"(feature <> {literal(feature)} OR {trees[feature].chunks_of(segments)})"
+        for feature, segments in wanted.items()
+        if len(trees[feature].starts) > 1
+    ]
+    groups = chunks.where(" AND ".join(needed)).groupBy("feature", "chunk")
     best = {feature: dict.fromkeys(segments) for feature, segments in wanted.items()}
     for row in groups.applyInArrow(propose, from_arrow_schema(_PROPOSALS)).collect():
         segment = _Segment(_Mark(*row.low), _Mark(*row.high))
@@ -259,7 +276,7 @@ def tree_bins(
 ) -> dict[str, Bins]:
     """Exact bins of numeric columns: every midpoint of neighbouring values is a candidate."""
     counts = class_counts(_cells(rows, list(caps)), ["feature", "value"])
-    return bins_from_counts(counts, caps, min_rows)
+    return bins_from_counts(materialize(counts), caps, min_rows)
 
 
 def approximate_tree_bins(

@@ -86,5 +86,4 @@ def impute(
         filled = neighbour_estimates(recipients, donors, target, scales, k, key)
         present, _ = null_split(narrow, target)
         narrow = present.unionByName(project(filled, narrow.columns, {target: "estimate"}))
-    patch = materialize(narrow.where("_had_gap"))
-    return patch_gaps(finite_only(rows, targets), patch, key, targets, "imputed")
+    return patch_gaps(finite_only(rows, targets), narrow.where("_had_gap"), key, targets, "imputed")

@@ -9,8 +9,11 @@ from riskloom.functions.sql import aggregate, listed, literal, literals, project
 from riskloom.session import materialize
 
 BROADCAST_BYTES = 32 << 20
-HOT_KEY_SHARE = 0.0005
-SALTS = 1024
+ROWS_PER_SALT = 50_000
+HOT_KEY_SAMPLE = 0.01
+
+_MAX_HOT_KEYS = 2000
+_MAX_SALTS = 4096
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -57,8 +60,13 @@ def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], size: int) -> Da
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), "left")
     key_hash = f"xxhash64({listed(on)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = f"IF({key_hash} IN ({literals(hot)}), {SALTS}, 1)" if hot else "1"
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
+    need = {"salts": f"ceil(count(*) / {HOT_KEY_SAMPLE * ROWS_PER_SALT})"}
+    crowded = aggregate(sample, ["key"], need).where("salts > 1")
+    hot = dict(crowded.orderBy("salts", ascending=False).take(_MAX_HOT_KEYS))
+    if not hot:
+        return rows.join(table.hint("merge"), list(on), "left")
+    salts = f"IF({key_hash} IN ({literals(hot)}), {min(_MAX_SALTS, max(hot.values()))}, 1)"
     spread = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return spread.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")

@@ -52,7 +52,8 @@ def _middles(
     counts = aggregate(cells.where("value IS NOT NULL"), ["name", "value"], {"n": "count(*)"})
     ranked = running_totals(counts, ["name"], "value", ["n"], at_most=inside)
     middle = ranked.where("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
-    return dict(aggregate(middle, ["name"], {"median": "min(value) / 2 + max(value) / 2"}).collect())
+    medians = aggregate(middle, ["name"], {"median": "min(value) / 2 + max(value) / 2"})
+    return dict(medians.collect())
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

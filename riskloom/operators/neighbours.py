@@ -26,7 +26,7 @@ from riskloom.operators.boxes import BoxTree, squared_length
 from riskloom.session import materialize, share
 
 DONORS_PER_CELL = 60_000
-VISITS_PER_TASK = 5_000
+VISITS_PER_TASK = 10_000
 MAX_CELLS = 1 << 17
 
 _SAMPLES_PER_CELL = 32
@@ -52,7 +52,7 @@ def nearest_neighbours(
     the smaller key. With fewer than ``k`` donors all of them are listed.
 
     A ``reach`` below 1 makes the search approximate and cheaper: it skips cells that only touch
-    the outer part of the radius, so no neighbour is over ``1 / reach`` times as far as the true one.
+    the outer part of the radius, so no neighbour is over ``1 / reach`` times as far as need be.
     """
     point = list(scales)
     rank = f"row_number() {window(point, quoted(key))} AS _rank"
@@ -126,8 +126,9 @@ def _visit(
 
     def search(visitors, residents):
         residents = residents.sort_by(payload[0][0]).combine_chunks()
+        radii = visitors["radius"].to_numpy()
         visitor, resident, squared = _nearest(
-            matrix(visitors, point), visitors["radius"].to_numpy(), matrix(residents, point), units, k
+            matrix(visitors, point), radii, matrix(residents, point), units, k
         )
         fields = {name: residents[name].chunk(0).take(resident) for name, _ in payload}
         found = pa.StructArray.from_arrays([squared, *fields.values()], ["squared", *fields])
@@ -138,7 +139,7 @@ def _visit(
     visits = materialize(project(visits, [*point, "radius", "cell"]))
     load = {"shards": f"int(ceil(count(*) / {VISITS_PER_TASK}))"}
     one_per_cell = F.broadcast(aggregate(visits, ["cell"], load))
-    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, cells)
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, 3 * cells)
 
     def sharded(rows: DataFrame, shard: str):
         rows = project(rows.join(one_per_cell, "cell"), rows.columns, {"shard": shard})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import aggregate, extend, listed, project, quoted
 from riskloom.functions.values import finite, or_else
+from riskloom.operators.lookup import lookup
 
 
 def project_columns(
@@ -115,7 +116,7 @@ def patch_gaps(
 ) -> DataFrame:
     """Write a patch with one row per key into the null cells of ``columns``, counting the fills."""
     offered = {f"_patch_{place}": quoted(name) for place, name in enumerate(columns)}
-    joined = rows.join(project(patch, [key], offered), key, "left")
+    joined = lookup(rows, project(patch, [key], offered), [key])
     filled = {name: f"coalesce({old}, {new})" for name, (new, old) in zip(columns, offered.items())}
     fills = " + ".join(f"int({old} IS NULL AND {new} IS NOT NULL)" for new, old in offered.items())
     return project(joined, rows.columns, filled | {count_as: fills})

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import aggregate, array_literal, project, quoted, window
+from riskloom.functions.sql import INFINITY, aggregate, array_literal, project, quoted, window
 from riskloom.functions.values import bucket_of
 from riskloom.operators.running import range_edges, running_totals
 from riskloom.session import materialize
@@ -25,9 +25,13 @@ def class_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(rows, by, CLASS_COUNTS)
 
 
+def _is_usable(score: str) -> str:
+    return f"label IN (0, 1) AND {quoted(score)} <= {INFINITY}"
+
+
 def roc_points(rows: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
     """For each distinct score as ``threshold``, the rows at or above it, as counts and rates."""
-    usable = rows.where(f"label IN (0, 1) AND {quoted(score)} IS NOT NULL")
+    usable = rows.where(_is_usable(score))
     counts = class_counts(usable, [*by, score])
     return project(
         running_totals(counts, by, score, ["positives", "negatives"], descending=True),
@@ -45,10 +49,10 @@ def roc_points(rows: DataFrame, by: Sequence[str] = (), score: str = "score") ->
 def roc_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
     """The exact ``auc`` of each group, with the ``positives`` and ``negatives`` it rests on.
 
-    Rows with a null score or another label than 0 or 1 count for nothing, but keep their group.
+    Rows with a null or NaN score or an unknown label count for nothing, but keep their group.
     """
-    value = quoted(score)
-    usable = project(rows, by, {"score": value, "label": f"IF({value} IS NULL, NULL, label)"})
+    kept = {"score": quoted(score), "label": "label"}
+    usable = project(rows, by, {k: f"IF({_is_usable(score)}, {v}, NULL)" for k, v in kept.items()})
     return auc_from_counts(class_counts(usable, [*by, "score"]), by)
 
 
@@ -93,7 +97,7 @@ def approximate_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score
     """
     shares = array_literal([(step + 0.5) / SUMMARY_QUANTILES for step in range(SUMMARY_QUANTILES)])
     quantiles = f"percentile_approx({quoted(score)}, {shares}, {_SUMMARY_ACCURACY})"
-    usable = rows.where(f"label IN (0, 1) AND {quoted(score)} IS NOT NULL")
+    usable = rows.where(_is_usable(score))
     summaries = aggregate(usable, [*by, "label"], {"size": "count(*)", "quantiles": quantiles})
     points = summaries.selectExpr(*map(quoted, by), "label", "size", "explode(quantiles) AS score")
     # Every quantile is weighted by its whole class, so that the counts stay whole numbers.

@@ -1,9 +1,10 @@
 """Putting columns on a common scale. Nulls stay null, and a constant column becomes 0."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.aggregates import deviation, mean
 from riskloom.functions.sql import aggregate, extend, literal, project, quoted
 from riskloom.functions.values import rescaled
 from riskloom.operators.lookup import lookup
@@ -11,27 +12,29 @@ from riskloom.operators.lookup import lookup
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Z-scores by each column's mean and population standard deviation."""
-    return _rescale(rows, columns, "struct(avg({0}), stddev_pop({0}))")
+    return _rescale(rows, columns, lambda value: f"{mean(value)}, {deviation(value)}")
 
 
 def minmax_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Stretch each column to the range 0 to 1."""
-    return _rescale(rows, columns, "struct(min({0}), max({0}) - min({0}))")
+    return _rescale(rows, columns, lambda value: f"min({value}), max({value}) - min({value})")
 
 
-def _rescale(rows: DataFrame, columns: Sequence[str], origin_and_unit: str) -> DataFrame:
-    fitted = rows.selectExpr(*(origin_and_unit.format(quoted(name)) for name in columns)).first()
+def _rescale(
+    rows: DataFrame, columns: Sequence[str], origin_and_unit: Callable[[str], str]
+) -> DataFrame:
+    fitted = rows.selectExpr(*(f"struct({origin_and_unit(quoted(name))})" for name in columns))
     scaled = {
         name: rescaled(name, literal(origin or 0.0), literal(unit or 0.0))
-        for name, (origin, unit) in zip(columns, fitted)
+        for name, (origin, unit) in zip(columns, fitted.first())
     }
     return extend(rows, scaled)
 
 
 def deviations(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Each column's population standard deviation, or 1 where there is none to divide by."""
-    found = rows.selectExpr(*(f"stddev_pop({quoted(name)})" for name in columns)).first()
-    return {name: deviation or 1.0 for name, deviation in zip(columns, found)}
+    found = rows.selectExpr(*(deviation(quoted(name)) for name in columns)).first()
+    return {name: unit or 1.0 for name, unit in zip(columns, found)}
 
 
 def extremes(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

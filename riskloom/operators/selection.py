@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import aggregate, literal, project
+from riskloom.functions.sql import INFINITY, aggregate, literal, project
 from riskloom.functions.values import is_finite
 from riskloom.operators.correlation import pearson_matrix
 from riskloom.operators.relational import melt
@@ -23,7 +23,7 @@ def low_variance_report(
     column's range, so one pass is enough.
     """
     cells = melt(rows, ["is_train"], columns, "column_name", "value").where(is_finite("value"))
-    width = "IF(max(value) > min(value), max(value) - min(value), 1)"
+    width = f"IF(max(value) > min(value), max(value) - min(value), {INFINITY})"
     measured = aggregate(
         cells,
         ["column_name"],

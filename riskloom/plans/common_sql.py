@@ -73,5 +73,6 @@ ENTERPRISES = cleaned(
 )
 NEWEST_FILINGS = f"""(
     FROM {cleaned("enterprise_filings")}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY filed_at DESC NULLS LAST, filing_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY filed_at DESC NULLS LAST, filing_id DESC) = 1
 )"""

@@ -24,7 +24,7 @@ def derived_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_train_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add scope count, total tax, ratios and labels to the training records; publish them as CSV."""
+    """Publish the training records as CSV, with scope count, total tax, ratios and labels added."""
     derived = derived_train(spark, data_dir)
     Outputs(spark, out_dir).publish_csv("train_derived_csv", derived)
     return derived

@@ -10,11 +10,9 @@ from riskloom.sources.inputs import read_input
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.store import KeyedTable
 
-_MONTH = "date_format(received_at, 'yyyy-MM')"
-
 
 def patch_amounts(records: DataFrame, filings: DataFrame) -> DataFrame:
-    """Fill gaps in capital and taxes from the newest filing that has each; count the ``patched``."""
+    """Fill gaps in capital and taxes from the newest filing with a value; count the ``patched``."""
     patch = newest_values(clean(filings), "id", CAPITAL_AND_TAXES, NEWEST_FILING)
     records = finite_only(records, CAPITAL_AND_TAXES)
     return patch_gaps(records, patch, "id", CAPITAL_AND_TAXES, "patched")
@@ -68,6 +66,9 @@ def upsert_filings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     filings = read_input(spark, data_dir, "enterprise_filings")
     register = Register(spark, Outputs(spark, out_dir).path("register"))
     register.start_from(read_input(spark, data_dir, "enterprise_test"))
-    for (month,) in sorted(filings.selectExpr(_MONTH).distinct().collect()):
-        register.merge(filings.where(f"{_MONTH} = '{month}'"))
+    months = filings.selectExpr("string(trunc(date(received_at), 'month'))").distinct()
+    for (first_day,) in sorted(months.collect()):
+        start = f"TIMESTAMP_NTZ '{first_day}'"
+        in_month = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
+        register.merge(filings.where(in_month))
     return register.read()

@@ -64,7 +64,7 @@ def _publish_imputed(
 
 
 def knn_impute_capital(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish train and test with missing capital set to the mean of the nearest donors by taxes."""
+    """Publish train and test with missing capital filled from the nearest donors by taxes."""
     filled = _publish_imputed(spark, data_dir, out_dir, "capital_imputed", ["capital"])
     return project(filled, ("id", "is_train", "capital"), {"imputed": "imputed > 0"})
 

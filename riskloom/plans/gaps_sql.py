@@ -32,7 +32,8 @@ WITH donors AS (FROM {_COMPLETE} WHERE id % 5 <> 0),
 held AS (FROM {_COMPLETE} WHERE id % 5 = 0),
 units AS (SELECT {_UNITS} FROM donors),
 errors AS (
-    SELECT estimate - capital AS by_donors, (SELECT median(capital) FROM donors) - capital AS by_median
+    SELECT estimate - capital AS by_donors,
+           (SELECT median(capital) FROM donors) - capital AS by_median
     FROM held LEFT JOIN (SELECT r.id, avg(donor_capital) AS estimate
                          FROM held r, {_NEAREST} GROUP BY r.id) USING (id)
 )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.features import clean
 from riskloom.functions.sql import project
 from riskloom.operators.derivation import add_ratios
-from riskloom.sources.deliveries import check_lines, rejected_lines, restore_files
+from riskloom.sources.deliveries import check_lines, rejected_lines
 from riskloom.sources.inputs import read_input
 from riskloom.sources.outputs import Outputs
 from riskloom.streaming.deliveries import DeliveryLoader
@@ -21,7 +21,7 @@ def ingest_enterprise_csv(
     """
     outputs = Outputs(spark, out_dir)
     loader = DeliveryLoader(spark, outputs.path("inbox"), outputs.folder)
-    restore_files(read_input(spark, data_dir, "csv_lines"), loader.inbox, "archive")
+    loader.deliver(read_input(spark, data_dir, "csv_lines"), "archive")
     loader.catch_up()
     return loader.accepted.read()
 

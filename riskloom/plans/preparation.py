@@ -73,7 +73,8 @@ def clean_and_derive(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def standardize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express capital and the taxes as z-scores over train and test together."""
-    amounts = project(clean(read_enterprises(spark, data_dir)), ("id", "is_train", *CAPITAL_AND_TAXES))
+    enterprises = clean(read_enterprises(spark, data_dir))
+    amounts = project(enterprises, ("id", "is_train", *CAPITAL_AND_TAXES))
     return standardize(amounts, CAPITAL_AND_TAXES)
 
 

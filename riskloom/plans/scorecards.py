@@ -96,7 +96,8 @@ def encode_filings(filings: DataFrame, scorecard: Scorecard) -> DataFrame:
     inputs = project(scorecard_inputs(derive(filings)), ("filing_id", "id", *TEXTS)).distinct()
     unseen = " + ".join(f"int({name} IS NULL)" for name in TEXTS)
     binned = extend(scorecard.assign_seen(inputs), {"unseen": unseen})
-    return project(scorecard.describe(binned, ["woe"]), ("filing_id", "id", *_WOE_COLUMNS, "unseen"))
+    encoded = scorecard.describe(binned, ["woe"])
+    return project(encoded, ("filing_id", "id", *_WOE_COLUMNS, "unseen"))
 
 
 def encode_new_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

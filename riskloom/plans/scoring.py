@@ -40,7 +40,8 @@ def validation_auc_by_round(
     spark: SparkSession, data_dir: str, patience: int = MAIN.patience
 ) -> DataFrame:
     """Trace each saved model's AUC tree by tree, to see where early stopping would cut it."""
-    return read_models(spark, data_dir).auc_by_round(clean(read_labelled(spark, data_dir)), patience)
+    labelled = clean(read_labelled(spark, data_dir))
+    return read_models(spark, data_dir).auc_by_round(labelled, patience)
 
 
 def saved_ensemble_submission(
@@ -69,8 +70,10 @@ def score_delivered_csv(
 ) -> DataFrame:
     """Score each delivered enterprise by its last good line, and quarantine the bad lines."""
     outputs, models = Outputs(spark, out_dir), read_models(spark, data_dir)
-    checked = materialize(check_lines(read_input(spark, data_dir, "csv_lines").where("line_no <> 1")))
+    lines = read_input(spark, data_dir, "csv_lines").where("line_no <> 1")
+    checked = materialize(check_lines(lines))
     outputs.publish("rejected_lines", rejected_lines(checked))
     accepted = project(checked.where("reason IS NULL"), ("id", "file_name", "line_no", *AMOUNTS))
     latest = newest_per_key(accepted, "id", ("file_name", "line_no"))
-    return outputs.publish_scores("delivered_scores", models.mean_probability(latest, ["id"], "label"))
+    scores = models.mean_probability(latest, ["id"], "label")
+    return outputs.publish_scores("delivered_scores", scores)

@@ -36,7 +36,8 @@ _VALIDATION_SCORES = f"""(
     FROM {margins(LABELLED)} JOIN train_labels USING (id))"""
 _LAST_LINES = f"""(
     SELECT {TYPED_RECORD} FROM {CHECKED_LINES} WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY id::BIGINT ORDER BY file_name DESC, line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY id::BIGINT ORDER BY file_name DESC, line_no DESC) = 1
+    )"""
 
 MODEL_SCORES = f"""
 SELECT id, model, total AS margin, 1 / (1 + exp(-total)) AS score,
@@ -60,7 +61,9 @@ QUALIFY coalesce(
 """
 
 SAVED_ENSEMBLE_SCORES = f"""
-WITH best AS (SELECT model, arg_max(best_round, round_no) AS cut FROM ({AUC_TRACES}) GROUP BY model),
+WITH best AS (
+    SELECT model, arg_max(best_round, round_no) AS cut FROM ({AUC_TRACES}) GROUP BY model
+),
 scores AS (
     SELECT id, model, 1 / (1 + exp(-margin)) AS score
     FROM {margins(cleaned("enterprise_test"))} JOIN best USING (model) WHERE round_no = cut

@@ -1,7 +1,15 @@
 """The results of the screening jobs that need no fitted bins, in DuckDB SQL."""
 
 from riskloom.enterprise import AMOUNTS, DERIVED
-from riskloom.plans.common_sql import ENTERPRISES, LABELLED, auc, cells, cleaned, correlation, derived
+from riskloom.plans.common_sql import (
+    ENTERPRISES,
+    LABELLED,
+    auc,
+    cells,
+    cleaned,
+    correlation,
+    derived,
+)
 
 
 def _padded(rows: str) -> str:

@@ -41,7 +41,8 @@ GROUP BY id
 MEMBER_CORRELATIONS = f"""
 WITH members AS {_MEMBERS}, models AS (SELECT DISTINCT model FROM member_scores)
 SELECT model_x, model_y, coalesce(n, 0) AS n, r
-FROM (SELECT x.model AS model_x, y.model AS model_y FROM models x JOIN models y ON x.model < y.model)
+FROM (SELECT x.model AS model_x, y.model AS model_y
+      FROM models x JOIN models y ON x.model < y.model)
 LEFT JOIN (SELECT x.model AS model_x, y.model AS model_y, {correlation("x.score", "y.score")}
            FROM members x JOIN members y USING (id) GROUP BY ALL) USING (model_x, model_y)
 """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans import training
 
 TRIAL_ROUNDS = 10
+TRIAL_SEARCH_ROUNDS = 5
 TRIAL_REPEATS = 8
 
 
@@ -44,7 +45,7 @@ def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate short models on the whole grid and name the best cell."""
-    return training.tune(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+    return training.tune(spark, data_dir, max_rounds=TRIAL_SEARCH_ROUNDS)
 
 
 def cross_validate_refit_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's CSV reader skips blank lines and forgives broken quoting, so deliveries are read as text
 and checked line by line with SQL expressions. Every line after a header is either accepted or
-rejected with a reason.
+rejected with a reason. The fields come in the order of ``source_header``, whose Chinese names are
+replaced with the table's.
 """
 
 import numpy as np
@@ -16,7 +17,7 @@ from riskloom.functions.sql import INFINITY, aggregate, literal, literals, proje
 from riskloom.sources.csv_files import present_text
 
 LINES_PER_PART = 50_000
-LINE_SCHEMA = "file_name STRING, position STRUCT<part INT, start BIGINT, number BIGINT>, line STRING"
+LINE_SCHEMA = "file_name STRING, position STRUCT<part INT, start LONG, number LONG>, line STRING"
 
 _FIELD = r"""r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'"""
 _INTEGER = r"r'\A[+-]?[0-9]++\z'"
@@ -34,11 +35,11 @@ def source_header() -> str:
     return ",".join(names[name] for name in ("id", *RECORD))
 
 
-def restore_files(archive: DataFrame, inbox: str, batch: str) -> None:
-    """Put archived ``(file_name, line_no, line)`` rows in an inbox as CSV files, once per batch.
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write archived ``(file_name, line_no, line)`` rows into a new folder as CSV files.
 
-    A delivery becomes ``BATCH/delivery=NAME/part=N/``. A long one is cut into parts with a header
-    each, so that no task has to write all of it.
+    A delivery becomes ``delivery=NAME/part=N/``. A long one is cut into parts with a header each,
+    so that no task has to write all of it.
     """
     place = ["delivery", "part"]
     lines = archive.selectExpr(
@@ -51,7 +52,7 @@ def restore_files(archive: DataFrame, inbox: str, batch: str) -> None:
     header = {"line_no": "1", "line": literal(source_header())}
     lines = lines.unionByName(project(parts.where("NOT has_header"), place, header))
     in_order = lines.repartition(*place).sortWithinPartitions(*place, "line_no").drop("line_no")
-    in_order.write.mode("ignore").partitionBy(*place).text(f"{inbox}/{batch}")
+    in_order.write.partitionBy(*place).text(folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on Hadoop paths."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -32,5 +35,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _locate(spark, path)[1]):
+    _rename(spark, f"{path}.draft", path)
+
+
+def create_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Unless the folder exists, let ``write`` fill a hidden draft, which then appears whole."""
+    if not matching(spark, folder):
+        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        _rename(spark, draft, folder)
+
+
+def _rename(spark: SparkSession, draft: str, path: str) -> None:
+    file_system, source = _locate(spark, draft)
+    if not file_system.rename(source, _locate(spark, path)[1]):
         raise OSError(f"could not create {path}")

@@ -11,7 +11,7 @@ from riskloom.sources.store import Table
 
 
 class Outputs:
-    """Publishes named results, each replacing its earlier version, and returns them as read back."""
+    """Publishes named results in place of their earlier versions, and returns them as read back."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.sql import aggregate
+from riskloom.operators.relational import union_all
 from riskloom.session import output_folder, small_table
 from riskloom.sources import deliveries
 from riskloom.sources.inputs import read_input
@@ -11,7 +12,7 @@ from riskloom.streaming.job import StreamJob
 
 
 class DeliveryLoader(StreamJob):
-    """Appends each new file's good lines to ``accepted``, typed, and its bad ones to ``quarantine``."""
+    """Appends each new file's good lines to ``accepted`` and its bad ones to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
@@ -31,19 +32,19 @@ class DeliveryLoader(StreamJob):
             nothing = small_table(self.spark, (), deliveries.LINE_SCHEMA)
             self.process(deliveries.check_lines(nothing), -1)
 
-    def deliver(self, rows: DataFrame, name: str) -> None:
-        deliveries.restore_files(rows, self.inbox, name)
+    def write_files(self, rows: DataFrame, folder: str) -> None:
+        deliveries.restore_files(rows, folder)
 
     def tally(self) -> DataFrame:
         """Per file, its accepted and its rejected lines, blank ones aside, and its distinct ids."""
         good = self.accepted.read().selectExpr("file_name", "id")
-        bad = self.quarantine.read().where("reason <> 'blank'").selectExpr("file_name", "NULL AS id")
+        bad = self.quarantine.read().where("reason <> 'blank'").select("file_name")
         counts = {
             "accepted": "count(id)",
             "rejected": "count_if(id IS NULL)",
             "distinct_ids": "count(DISTINCT id)",
         }
-        return aggregate(good.unionByName(bad), ["file_name"], counts)
+        return aggregate(union_all([good, bad]), ["file_name"], counts)
 
 
 def load_deliveries(spark: SparkSession, inbox: str, out_dir: str | None = None) -> DataFrame:

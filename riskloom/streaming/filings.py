@@ -33,7 +33,8 @@ class FilingFeatures(StreamJob):
     def stream(self, reader: DataStreamReader) -> DataFrame:
         filings = reader.schema(declared_schema("enterprise_filings")).parquet(self.inbox)
         derived = add_period_deltas(derive(filings))
-        return project(derived, ("filing_id", "id", *DERIVED, *DELTAS)).dropDuplicates(["filing_id"])
+        narrow = project(derived, ("filing_id", "id", *DERIVED, *DELTAS))
+        return narrow.dropDuplicates(["filing_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.table.append(batch, f"batch-{number}")
@@ -74,7 +75,8 @@ def stream_score_filings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Replay the filings through the saved models, and return each enterprise's current score."""
-    out_dir, models = output_folder(spark, out_dir), Models(read_input(spark, data_dir, "tree_nodes"))
+    out_dir = output_folder(spark, out_dir)
+    models = Models(read_input(spark, data_dir, "tree_nodes"))
     job = FilingScores(spark, f"{out_dir}/filing_inbox", out_dir, models)
     job.replay(read_input(spark, data_dir, "enterprise_filings"), _ARRIVAL)
     return project(job.table.read(), ("id", "filing_id", "score"))

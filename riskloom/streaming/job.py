@@ -1,10 +1,12 @@
 """What the streaming jobs share: an inbox of files, saved progress, and replay of stored rows."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from riskloom.sources import files
 from riskloom.sources.outputs import Outputs
 
 REPLAY_BATCHES = 3
@@ -54,7 +56,11 @@ class StreamJob(ABC):
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Put rows in the inbox, unless a delivery of that name is already there."""
-        rows.write.mode("ignore").parquet(f"{self.inbox}/{name}")
+        files.create_once(self.spark, f"{self.inbox}/{name}", partial(self.write_files, rows))
+
+    def write_files(self, rows: DataFrame, folder: str) -> None:
+        """Write rows in the form in which they arrive."""
+        rows.write.parquet(folder)
 
     def replay(self, rows: DataFrame, arrival: str) -> None:
         """Backfill from a stored table, stopping and resuming after each of a few deliveries.
@@ -62,7 +68,8 @@ class StreamJob(ABC):
         ``arrival`` is an integer expression; rows with the same value arrive together.
         """
         for batch in range(REPLAY_BATCHES):
-            self.deliver(rows.where(f"pmod({arrival}, {REPLAY_BATCHES}) = {batch}"), f"replay-{batch}")
+            arriving = rows.where(f"pmod({arrival}, {REPLAY_BATCHES}) = {batch}")
+            self.deliver(arriving, f"replay-{batch}")
             self.catch_up()
 
     def _process_whole(self, batch: DataFrame, number: int) -> None:

@@ -24,7 +24,8 @@ class IndustryEvidence(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str, records: DataFrame):
         super().__init__(spark, inbox, out_dir)
-        self.industries = as_categories(project(records, ("id", "industry_code")), ["industry_code"])
+        codes = project(records, ("id", "industry_code"))
+        self.industries = as_categories(codes, ["industry_code"])
         self.table = self.outputs.table("industry_evidence")
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
@@ -40,7 +41,8 @@ def stream_category_woe(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Replay the labels, and return the final statistics of every industry."""
-    out_dir, records = output_folder(spark, out_dir), read_input(spark, data_dir, "enterprise_train")
+    out_dir = output_folder(spark, out_dir)
+    records = read_input(spark, data_dir, "enterprise_train")
     job = IndustryEvidence(spark, f"{out_dir}/label_inbox", out_dir, records)
     job.replay(read_input(spark, data_dir, "train_labels"), "hash(id)")
     return job.table.read()

@@ -16,7 +16,8 @@ from riskloom.sources.inputs import INPUT_TYPES
 
 TEXTS = (
     *(None, "", " ", "nan", "NA", "-1", "012", "12.0", " 12", "12 ", "１２", "未知", "𠮟7", "a", "A"),
-    *("it's", 'say "so"', '"', "back\\slash\\", "${x}", "a,b", "#1", "`", "%2B+", "\N{LINE SEPARATOR}", "\0"),
+    *("it's", 'say "so"', '"', "back\\slash\\", "${x}", "a,b", "#1", "`", "%2B+", "\0"),
+    "\N{LINE SEPARATOR}",
 )
 SCOPES = (None, "", "[1]", "[1, 2]", "a，b", ",", 'x\n"y",z', "x\r\ny", "x\ry", "\n", "1," * 11)
 CLOCK_TEXTS = (
@@ -32,7 +33,8 @@ ODD_IDS = (
     *("+7", "-7", "007", '"8"', "9223372036854775807", "9223372036854775808", "7.0", " 7", ""),
     *("NA", "５", "1e3", "-9223372036854775808"),
 )
-ODD_FIELDS = ('a"b', '"a"b', '"a', ' "a"', '"a" ', '"a""', '""""', '"a\\"', '"' + 'x,""' * 5000 + '"')
+LONG_FIELD = '"' + 'x,""' * 5000 + '"'
+ODD_FIELDS = ('a"b', '"a"b', '"a', ' "a"', '"a" ', '"a""', '""""', '"a\\"', LONG_FIELD)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -224,5 +226,5 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "tree_nodes": _tree_nodes(draw),
     }
     for name, rows in tables.items():
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUT_TYPES[name].items()})
+        schema = pa.schema((field, _ARROW_TYPES[kind]) for field, kind in INPUT_TYPES[name].items())
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

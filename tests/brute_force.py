@@ -78,7 +78,8 @@ def evidence(positives, negatives) -> list[dict]:
         positive = 100 * (p + 1) / (sum(positives) + len(positives))
         negative = 100 * (n + 1) / (sum(negatives) + len(negatives))
         gap, woe = positive - negative, math.log(positive / negative)
-        found.append({"efficiency": gap, "rate": (p + 1) / (p + n + 2), "woe": woe, "iv": woe * gap})
+        rate = (p + 1) / (p + n + 2)
+        found.append({"efficiency": gap, "rate": rate, "woe": woe, "iv": woe * gap})
     return found
 
 
@@ -111,8 +112,8 @@ class PlainScorecard:
         }
         labelled = [row for row in fitted if row["label"] in (0, 1)]
         self.bins = {
-            name: grow_bins([(self.number(r, name), r["label"]) for r in labelled], BIN_CAPS[name], 9)
-            for name in TEXTS
+            name: grow_bins([(self.number(row, name), row["label"]) for row in labelled], cap, 9)
+            for name, cap in BIN_CAPS.items()
         }
         self.evidence = {name: evidence(*bins[1:]) for name, bins in self.bins.items()}
 

@@ -15,7 +15,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Many short queries on small tables: keep the heap compact and compile quickly.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xmn400m -XX:TieredStopAtLevel=1 "
+        "-XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -63,12 +67,13 @@ def tight_limits(monkeypatch, set_conf):
     """Shrink every size limit, so that small tables take the paths meant for large ones."""
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 60)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "HOT_KEY_SHARE", 0.1)
-    monkeypatch.setattr(lookup, "SALTS", 4)
+    monkeypatch.setattr(lookup, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(neighbours, "DONORS_PER_CELL", 70)
     monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 10)
     monkeypatch.setattr(deliveries, "LINES_PER_PART", 7)
     monkeypatch.setattr(forest, "NODES_PER_PASS", 40)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
     monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 100)
     monkeypatch.setattr(training, "FAN_IN", 3)
     monkeypatch.setattr(training, "ROUNDS_PER_LEG", 2)

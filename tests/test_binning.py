@@ -60,7 +60,8 @@ def test_ties_zero_gains_and_pure_bins(spark, tight_limits):
     counts = [("flat", float(value), 1, 1) for value in range(300)]
     counts += [("pure", float(value), 0, 5) for value in range(300)]
     counts += [("even", float(v), int(v // 100 == 1), int(v // 100 != 1)) for v in range(300)]
-    bins = bins_from_counts(small_table(spark, counts, COUNTS), {"flat": 3, "pure": 5, "even": 2}, 9)
+    caps = {"flat": 3, "pure": 5, "even": 2}
+    bins = bins_from_counts(small_table(spark, counts, COUNTS), caps, 9)
     assert bins["flat"].cuts == (4.5, 9.5)
     assert bins["pure"] == Bins((), (0,), (1500,))
     assert bins["even"].cuts == (99.5,)
@@ -95,7 +96,8 @@ def test_tree_bins(spark, data_dir):
 
 
 def test_tree_bins_amounts(spark, data_dir):
-    expected = [r for name, (_, bins) in plain_amounts(data_dir).items() for r in bin_rows(name, *bins)]
+    fitted = plain_amounts(data_dir)
+    expected = [row for name, (_, bins) in fitted.items() for row in bin_rows(name, *bins)]
     assert_same(scorecards.tree_bins_amounts(spark, data_dir), expected)
 
 
@@ -123,7 +125,8 @@ def test_binned_woe(spark, data_dir):
     for name, (_, positives, negatives) in card.bins.items():
         tested = Counter(card.bin(row, name) for row in rows if not row["is_train"])
         for at, statistics in enumerate(card.evidence[name]):
-            counts = {"positives": positives[at], "negatives": negatives[at], "test_rows": tested[at]}
+            counts = {"positives": positives[at], "negatives": negatives[at]}
+            counts["test_rows"] = tested[at]
             expected.append({"feature": name, "bin": at} | counts | statistics)
     assert_same(scorecards.binned_woe(spark, data_dir), expected)
 

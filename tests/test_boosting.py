@@ -83,7 +83,7 @@ def exhaustive_margins(values, labels, learns, params):
     for _ in range(params.max_rounds):
         chances = 1 / (1 + np.exp(-margins))
         slopes, bends = (chances - labels) * learns, chances * (1 - chances) * learns
-        margins = margins + params.learning_rate * grow(np.ones(len(labels), bool), params.max_depth)
+        margins += params.learning_rate * grow(np.ones(len(labels), bool), params.max_depth)
     return margins
 
 
@@ -99,13 +99,15 @@ def test_models_fitted_together_equal_exhaustive_boosting(table, sample):
     learns = np.arange(len(labels)) % 4 > 0
     for params, model in zip(variants, fit_models(table, fits, track_training=True)):
         margins = margins_of(model, table)
-        assert margins == pytest.approx(exhaustive_margins(values, labels, learns, params), abs=1e-5)
+        expected = exhaustive_margins(values, labels, learns, params)
+        assert margins == pytest.approx(expected, abs=1e-5)
         areas = [auc(margins[part], labels[part]) for part in (learns, ~learns)]
         assert model.history[-1] == pytest.approx((params.max_rounds, *areas), abs=1e-12)
 
 
 def test_a_model_does_not_depend_on_how_the_work_is_divided(table, request):
-    params = replace(PLAIN, max_rounds=5, max_bin=6, tree_feature_share=0.8, level_feature_share=0.7)
+    shares = {"tree_feature_share": 0.8, "level_feature_share": 0.7}
+    params = replace(PLAIN, max_rounds=5, max_bin=6, **shares)
     fits = [Fit(params, FEATURES, HELD_OUT), Fit(params, FEATURES[:2], "id % 3 = 0", "id > 200")]
     whole = [fit_models(table, [fit])[0] for fit in fits]
     request.getfixturevalue("tight_limits")
@@ -184,7 +186,8 @@ def stumps(spark, signs):
 def test_a_saved_models_trace_ends_when_patience_runs_out(spark):
     rows = spark.range(10).selectExpr("double(id) AS x", "int(id >= 5) AS label")
     trace = Models(stumps(spark, [1, 1, 0, 0, 1])).auc_by_round(rows, patience=2)
-    assert sorted(trace.collect()) == [(1, 1, 0.6, 1), (1, 2, 0.7, 2), (1, 3, 0.7, 2), (1, 4, 0.7, 2)]
+    expected = [(1, 0.6, 1), (2, 0.7, 2), (3, 0.7, 2), (4, 0.7, 2)]
+    assert sorted(trace.drop("model").collect()) == expected
 
 
 def test_scoring_refuses_absent_features_and_broken_trees(spark):

@@ -50,7 +50,8 @@ def test_approximate_medians_are_close_in_rank(spark, data_root, tmp_path):
     rows = brute_force.enterprises(data_dir)
     report = gaps.approx_fill_median(spark, data_dir, str(tmp_path)).collect()
     assert [line.column_name for line in report] == list(AMOUNTS)
-    filled = {row["id"]: row for row in records(Table(spark, f"{tmp_path}/median_filled_test").read())}
+    published = Table(spark, f"{tmp_path}/median_filled_test").read()
+    filled = {row["id"]: row for row in records(published)}
     for name, count, missing, fill in report:
         values = np.array([row[name] for row in rows if present(row[name])])
         assert (count, missing) == (len(values), len(rows) - len(values))
@@ -66,7 +67,8 @@ def test_neighbours_equal_exhaustive_search(spark, monkeypatch, donors_per_cell,
     monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 100)
     random, scales = np.random.default_rng(3), {"x": 1.0, "y": 0.3, "z": 7.0}
     if shape == "lattice":
-        donors, queries = random.integers(0, 9, (3000, 3)) * 1.0, random.integers(-2, 11, (400, 3)) * 1.0
+        donors = random.integers(0, 9, (3000, 3)).astype(float)
+        queries = random.integers(-2, 11, (400, 3)).astype(float)
     else:
         donors = random.lognormal(0, 2, (3000, 1)) * [1, 2, 3] + random.normal(0, 0.01, (3000, 3))
         queries = random.lognormal(0, 3, (400, 3))
@@ -132,5 +134,6 @@ def test_knn_impute_all(spark, data_dir, tmp_path):
         published = Table(spark, f"{tmp_path}/all_imputed_{side}").read()
         original = read_input(spark, data_dir, f"enterprise_{side}")
         assert published.columns == original.columns and published.count() == original.count()
-        assert published.drop(*CAPITAL_AND_TAXES).exceptAll(original.drop(*CAPITAL_AND_TAXES)).isEmpty()
+        untouched = published.drop(*CAPITAL_AND_TAXES)
+        assert untouched.exceptAll(original.select(untouched.columns)).isEmpty()
         assert published.dropna(subset=CAPITAL_AND_TAXES).count() == original.count()

@@ -21,7 +21,8 @@ def plan_of(rows) -> str:
 
 
 def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    partitions = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in partitions.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -48,6 +49,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, set_co
     table = spark.range(50_000).selectExpr("id AS key", "-id AS found")
     small = lookup.lookup(rows, table, ["key"])
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1 << 20)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 500)
     large = lookup.lookup(rows, table, ["key"])
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert largest_share(large) < 0.2
@@ -71,7 +73,8 @@ def empty_dir(small_dir, tmp_path_factory):
 TABLE_JOBS = [
     job
     for job in cli.jobs().values()
-    if "data_dir" in job.__annotations__ and not any("rounds" in name for name in job.__annotations__)
+    if "data_dir" in job.__annotations__
+    and not {"max_rounds", "main_rounds"} & job.__annotations__.keys()
 ]
 
 

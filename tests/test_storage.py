@@ -89,7 +89,8 @@ def test_csv_is_read_with_or_without_a_byte_order_mark(spark, tmp_path, encoding
 
 
 def test_inputs_may_be_csv_files_with_source_names_in_any_order(spark, small_dir, tmp_path):
-    rows = [row | {"status": "NA", "scope": 'a,\n"b"'} for row in stored(small_dir, "enterprise_test")]
+    odd_texts = {"status": "NA", "scope": 'a,\n"b"'}
+    rows = [row | odd_texts for row in stored(small_dir, "enterprise_test")]
     columns = dict(zip(source_header().split(","), ("id", *RECORD)))
     with open(tmp_path / "enterprise_test.csv", "w", encoding="utf-8-sig", newline="") as file:
         writer = csv.DictWriter(file, sorted(columns, reverse=True))
@@ -151,7 +152,10 @@ def test_each_subset_has_a_folder_of_whole_records(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "job, name",
-    [(screening.low_variance_filter, "varied_test"), (screening.collinear_filter, "independent_train")],
+    [
+        (screening.low_variance_filter, "varied_test"),
+        (screening.collinear_filter, "independent_train"),
+    ],
 )
 def test_dropped_columns_are_left_out(spark, awkward_dir, tmp_path, job, name):
     report = job(spark, awkward_dir, str(tmp_path))
@@ -194,7 +198,8 @@ def test_a_stopped_run_reuses_only_complete_stages(spark, awkward_dir, tmp_path,
     assert complete.items() <= snapshot(tmp_path).items()
     unbroken = build_feature_table(spark, awkward_dir)
     for stage, side in (("train_ready", "is_train"), ("test_ready", "NOT is_train")):
-        assert_same(Table(spark, f"{tmp_path}/{stage}").read(), unbroken.where(side).drop("is_train"))
+        resumed = Table(spark, f"{tmp_path}/{stage}").read()
+        assert_same(resumed, unbroken.where(side).drop("is_train"))
 
 
 def test_the_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path, capsys):

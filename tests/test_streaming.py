@@ -57,7 +57,8 @@ def test_averages_are_rebuilt_only_when_a_range_widens(spark, tmp_path):
 
 
 def test_loading_the_same_files_again_adds_no_rows(spark, awkward_dir, tmp_path):
-    first, second = (ingestion.ingest_enterprise_csv(spark, awkward_dir, str(tmp_path)) for _ in "12")
+    first = ingestion.ingest_enterprise_csv(spark, awkward_dir, str(tmp_path))
+    second = ingestion.ingest_enterprise_csv(spark, awkward_dir, str(tmp_path))
     assert_same(second, first)
     rejected = Table(spark, f"{tmp_path}/quarantine").read().count()
     lines = [row for row in stored(awkward_dir, "csv_lines") if row["line_no"] != 1]
