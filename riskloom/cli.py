@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from riskloom.plans import (
     derivation,
     evaluation,
+    experiments,
     filings,
     gaps,
     ingestion,
@@ -18,6 +19,7 @@ from riskloom.plans import (
     scorecards,
     scoring,
     screening,
+    splitting,
     stages,
     submissions,
     training,
@@ -30,7 +32,7 @@ from riskloom.streaming import filings as filing_streams
 
 _JOB_MODULES = (
     *(ingestion, quality, preparation, filings, derivation, gaps, scorecards, screening, stages),
-    *(training, trials, scoring, evaluation, submissions),
+    *(splitting, training, experiments, trials, scoring, evaluation, submissions),
     *(deliveries, filing_streams, labels, ensemble),
 )
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from riskloom import enterprise
 from riskloom.enterprise import AMOUNTS, BIN_CAPS, CLOCKS, CODES, MIN_BIN_ROWS, MISSING_TEXT, TEXTS
@@ -10,6 +11,7 @@ from riskloom.functions.splits import key_fold
 from riskloom.functions.sql import extend, literal, project, quoted
 from riskloom.functions.values import comma_count, row_total
 from riskloom.operators.derivation import add_period_deltas, add_ratios, clocks_as_numbers
+from riskloom.operators.duplicates import without_negative_copies
 from riskloom.operators.encoding import STATISTICS
 from riskloom.operators.relational import finite_only
 from riskloom.operators.scorecard import Scorecard, fit_scorecard, fit_scorecards
@@ -25,11 +27,27 @@ FOLDS = 5
 FOLD_OF_ID = key_fold("id", FOLDS)
 
 
+def record_columns(rows: DataFrame) -> list[str]:
+    """The columns that describe an enterprise, as opposed to its key, origin and label."""
+    return [name for name in rows.columns if name not in ("id", "is_train", "label")]
+
+
+def feature_columns(table: DataFrame) -> tuple[str, ...]:
+    """What a model may learn from: the ``FEATURES``, and any further numbers the records carry."""
+    numeric = {field.name for field in table.schema if isinstance(field.dataType, NumericType)}
+    return tuple(name for name in record_columns(table) if name in numeric)
+
+
 def clean(records: DataFrame) -> DataFrame:
     """Turn NaN and infinite amounts into null."""
     return finite_only(records, AMOUNTS)
 
 
+def deduplicate(training: DataFrame) -> DataFrame:
+    """Cleaned training rows and their ``group_size``, without the negatives that have a copy."""
+    return without_negative_copies(clean(training), record_columns(training))
+
+
 def derive(records: DataFrame) -> DataFrame:
     """Clean the amounts, replace ``scope`` with its comma count, and add the totals and ratios."""
     lines = comma_count("scope")

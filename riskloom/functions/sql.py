@@ -63,7 +63,10 @@ def window(partition: Sequence[str], order: str | None = None) -> str:
 def project(
     rows: DataFrame, keep: Iterable[str], computed: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Select the ``keep`` columns and then the ``computed`` ones, which replace their namesakes."""
+    """Select the ``keep`` columns and then the ``computed`` ones, which replace their namesakes.
+
+    A name that comes twice keeps its first place.
+    """
     columns = {name: quoted(name) for name in keep}
     columns |= {name: f"{text} AS {quoted(name)}" for name, text in (computed or {}).items()}
     return rows.selectExpr(*columns.values())

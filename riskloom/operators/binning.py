@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from riskloom.functions.sql import aggregate, array_literal, literal, literals, project, quoted
 from riskloom.functions.values import bucket_of
 from riskloom.operators import running
-from riskloom.operators.relational import labelled_only, melt
+from riskloom.operators.relational import for_sketching, labelled_only, melt
 from riskloom.operators.roc import CLASS_SUMS, class_counts
 from riskloom.session import materialize, small_table
 
@@ -288,7 +288,7 @@ def approximate_tree_bins(
     """
     shares = array_literal([step / SUMMARY_BUCKETS for step in range(1, SUMMARY_BUCKETS)])
     sketch = {"edges": f"percentile_approx(value, {shares}, {SUMMARY_BUCKETS})"}
-    sketches = aggregate(_cells(rows, list(caps)), ["feature"], sketch).collect()
+    sketches = aggregate(_cells(for_sketching(rows), list(caps)), ["feature"], sketch).collect()
     edges = {feature: sorted(set(quantiles)) for feature, quantiles in sketches}
     if not edges:
         return {}

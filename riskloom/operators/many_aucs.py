@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.batches import matrix
 from riskloom.functions.sql import aggregate, array_literal, literals, project
 from riskloom.operators import running
-from riskloom.operators.relational import labelled_only
+from riskloom.operators.relational import for_sketching, labelled_only
 from riskloom.operators.roc import auc_from_parts
 from riskloom.session import materialize, share
 
@@ -105,7 +105,8 @@ def _edges(runs: DataFrame, parts: int) -> dict[tuple, np.ndarray]:
                            _at -> scores[pmod(hash(_at, scores[0], size(scores)), size(scores))])"""
     shares = array_literal([part / parts for part in range(1, parts)])
     sketch = {"edges": f"percentile_approx(probe, {shares}, {4 * parts})"}
-    found = aggregate(runs.selectExpr("key", f"explode({probes}) AS probe"), ["key"], sketch)
+    probed = for_sketching(runs).selectExpr("key", f"explode({probes}) AS probe")
+    found = aggregate(probed, ["key"], sketch)
     return {tuple(key): np.unique(edges) for key, edges in found.collect()}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import INFINITY, aggregate, extend, literal, project, quoted
 from riskloom.functions.values import or_else
-from riskloom.operators.relational import melt
+from riskloom.operators.relational import for_sketching, melt
 from riskloom.operators.running import running_totals
 
 # A sketched quantile is off by at most one part in this many rows.
@@ -22,14 +22,15 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     middle, and a second pass counts what lies on either side and ranks only the values inside.
     """
     around = f"array({0.5 - _BRACKET}, {0.5 + _BRACKET}), {SKETCH_ACCURACY}"
-    sketches = rows.selectExpr(
+    sketches = for_sketching(rows).selectExpr(
         *(
             f"struct(count({name}), percentile_approx(double({name}), {around}))"
             for name in map(quoted, columns)
         )
-    ).first()
-    brackets = {name: bracket for name, (count, bracket) in zip(columns, sketches) if count}
-    inside = sum(math.ceil(3 * _BRACKET * count) + 4 for count, _ in sketches)
+    )
+    found = sketches.first()
+    brackets = {name: bracket for name, (count, bracket) in zip(columns, found) if count}
+    inside = sum(math.ceil(3 * _BRACKET * count) + 4 for count, _ in found)
     medians = _middles(rows, brackets, inside)
     missed = [name for name, median in medians.items() if not math.isfinite(median)]
     medians |= _middles(rows, dict.fromkeys(missed, (-math.inf, math.inf)), None)
@@ -64,7 +65,8 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                    percentile_approx(double({quoted(name)}), 0.5, {SKETCH_ACCURACY}) AS median)"""
         for name in columns
     )
-    return aggregate(rows, (), {"columns": f"array({summaries})"}).selectExpr("inline(columns)")
+    sketched = aggregate(for_sketching(rows), (), {"columns": f"array({summaries})"})
+    return sketched.selectExpr("inline(columns)")
 
 
 def fill_with(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:

@@ -9,6 +9,8 @@ from riskloom.functions.sql import aggregate, extend, listed, project, quoted
 from riskloom.functions.values import finite, or_else
 from riskloom.operators.lookup import lookup
 
+MAX_SKETCH_TASKS = 4096
+
 
 def project_columns(
     rows: DataFrame,
@@ -41,6 +43,11 @@ def melt(
     return rows.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), name, value)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of tasks, since one task has to merge all their sketches."""
+    return rows.coalesce(MAX_SKETCH_TASKS)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

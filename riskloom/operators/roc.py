@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import INFINITY, aggregate, array_literal, project, quoted, window
 from riskloom.functions.values import bucket_of
+from riskloom.operators.relational import for_sketching
 from riskloom.operators.running import range_edges, running_totals
 from riskloom.session import materialize
 
@@ -97,7 +98,7 @@ def approximate_auc(rows: DataFrame, by: Sequence[str] = (), score: str = "score
     """
     shares = array_literal([(step + 0.5) / SUMMARY_QUANTILES for step in range(SUMMARY_QUANTILES)])
     quantiles = f"percentile_approx({quoted(score)}, {shares}, {_SUMMARY_ACCURACY})"
-    usable = rows.where(_is_usable(score))
+    usable = for_sketching(rows.where(_is_usable(score)))
     summaries = aggregate(usable, [*by, "label"], {"size": "count(*)", "quantiles": quantiles})
     points = summaries.selectExpr(*map(quoted, by), "label", "size", "explode(quantiles) AS score")
     # Every quantile is weighted by its whole class, so that the counts stay whole numbers.

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.enterprise import CLOCKS, DELTAS
-from riskloom.features import derive
+from riskloom.enterprise import CLOCKS
+from riskloom.features import derive, record_columns
 from riskloom.functions.sql import project
 from riskloom.operators.derivation import add_period_deltas, clocks_as_numbers
+from riskloom.operators.relational import project_columns
 from riskloom.sources.inputs import read_enterprises, read_input, read_training
 from riskloom.sources.outputs import Outputs
 
@@ -46,6 +47,6 @@ def clock_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute how much each balance changed over the year."""
-    changes = add_period_deltas(read_enterprises(spark, data_dir))
-    return project(changes, ("id", "is_train", *DELTAS))
+    """Find the balances by their column names, and compute how much each changed over the year."""
+    enterprises = read_enterprises(spark, data_dir)
+    return project_columns(add_period_deltas(enterprises), drop=record_columns(enterprises))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.enterprise import CAPITAL_AND_TAXES, NEWEST_FILING, RECORD
 from riskloom.features import clean
-from riskloom.functions.sql import extend, project
+from riskloom.functions.sql import project
 from riskloom.operators.relational import finite_only, newest_per_key, newest_values, patch_gaps
 from riskloom.sources.inputs import read_input
 from riskloom.sources.outputs import Outputs
@@ -46,7 +46,7 @@ class Register:
                 "filed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
                 "outcome": "'kept'",
             }
-            self.table.replace(extend(clean(records), unfiled))
+            self.table.replace(project(clean(records), ("id", *RECORD), unfiled))
 
     def merge(self, filings: DataFrame) -> None:
         """Merge in a batch. Filings that are late or seen before lose to what is stored."""

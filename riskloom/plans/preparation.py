@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.enterprise import AMOUNTS, CAPITAL_AND_TAXES, DERIVED, RECORD
-from riskloom.features import clean, derive
+from riskloom.enterprise import AMOUNTS, CAPITAL_AND_TAXES, DERIVED
+from riskloom.features import clean, deduplicate, derive, record_columns
 from riskloom.functions.sql import extend, project
 from riskloom.functions.values import finite
-from riskloom.operators.duplicates import consistent_groups, without_negative_copies
+from riskloom.operators.duplicates import consistent_groups
 from riskloom.operators.medians import fill_with_medians
 from riskloom.operators.relational import fill_constant, records_for_labels
 from riskloom.operators.scaling import minmax_scale, standardize
@@ -29,8 +29,9 @@ def stack_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def labelled_rows_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every label its training record, with -1 in the record's gaps."""
-    records = fill_constant(clean(read_input(spark, data_dir, "enterprise_train")), RECORD)
-    return records_for_labels(read_input(spark, data_dir, "train_labels"), records)
+    records = clean(read_input(spark, data_dir, "enterprise_train"))
+    filled = fill_constant(records, record_columns(records))
+    return records_for_labels(read_input(spark, data_dir, "train_labels"), filled)
 
 
 def split_by_completeness(
@@ -53,19 +54,21 @@ def drop_negative_duplicates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the training rows without the negatives whose record recurs under another id."""
-    remaining = without_negative_copies(clean(read_training(spark, data_dir)), RECORD)
+    remaining = deduplicate(read_training(spark, data_dir))
     stored = Outputs(spark, out_dir).publish("train_deduplicated", remaining)
     return project(stored, ("id", "label", "group_size"))
 
 
 def consistent_label_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse equal training records, gaps reading -1, and discard those labelled both ways."""
-    return consistent_groups(fill_constant(clean(read_labelled(spark, data_dir)), RECORD), RECORD)
+    labelled = clean(read_labelled(spark, data_dir))
+    record = record_columns(labelled)
+    return consistent_groups(fill_constant(labelled, record), record)
 
 
 def clean_and_derive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop duplicated negatives, fill capital and taxes with medians, then derive the ratios."""
-    remaining = without_negative_copies(clean(read_training(spark, data_dir)), RECORD)
+    remaining = deduplicate(read_training(spark, data_dir))
     filled = fill_with_medians(materialize(remaining.drop("group_size")), CAPITAL_AND_TAXES)
     stored = Outputs(spark, out_dir).publish("train_cleaned", derive(filled))
     return project(stored, ("id", "label", *CAPITAL_AND_TAXES, *DERIVED))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.enterprise import AMOUNTS, MAX_BINS, RECORD, TEXTS
 from riskloom.features import as_categories, clean
 from riskloom.functions.sql import aggregate, extend
-from riskloom.operators.relational import melt, union_all
+from riskloom.operators.relational import for_sketching, melt, union_all
 from riskloom.session import small_table
 from riskloom.sources.inputs import read_enterprises, read_input
 from riskloom.sources.outputs import Outputs
@@ -90,7 +90,7 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         name: f"hll_sketch_estimate(hll_sketch_agg(xxhash64({name}), {_SKETCH_BITS}))"
         for name in TEXTS
     }
-    estimates = aggregate(texts, (), {"row_count": "count(*)"} | sketches)
+    estimates = aggregate(for_sketching(texts), (), {"row_count": "count(*)"} | sketches)
     return melt(estimates, ["row_count"], TEXTS, "feature", "distinct_estimate").selectExpr(
         "feature",
         "row_count",

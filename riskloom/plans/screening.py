@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import enterprise
 from riskloom.enterprise import AMOUNTS, DERIVED, SCREENED
-from riskloom.features import FEATURES, as_categories, derive
+from riskloom.features import as_categories, derive, feature_columns
 from riskloom.functions.sql import INFINITY, aggregate, literal, project
 from riskloom.operators import correlation, selection
 from riskloom.operators.many_aucs import column_aucs
@@ -107,7 +107,7 @@ def select_model_features(
     """
     outputs = Outputs(spark, out_dir)
     table = build_feature_table(spark, data_dir, outputs.folder)
-    outcomes = selection.select_features(table, FEATURES)
+    outcomes = selection.select_features(table, feature_columns(table))
     removed = [name for name, outcome in outcomes.items() if outcome != "kept"]
     outputs.publish_apart("selected", project_columns(table, drop=removed))
     return small_table(spark, outcomes.items(), "feature STRING, outcome STRING")

@@ -6,7 +6,7 @@ new data goes through and carries signal.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans import training
+from riskloom.plans import experiments, training
 
 TRIAL_ROUNDS = 10
 TRIAL_SEARCH_ROUNDS = 5
@@ -45,12 +45,12 @@ def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate short models on the whole grid and name the best cell."""
-    return training.tune(spark, data_dir, max_rounds=TRIAL_SEARCH_ROUNDS)
+    return experiments.tune(spark, data_dir, max_rounds=TRIAL_SEARCH_ROUNDS)
 
 
 def cross_validate_refit_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every labelled row with a scorecard and a short model refitted without its fold."""
-    return training.cross_validate(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+    return experiments.cross_validate(spark, data_dir, max_rounds=TRIAL_ROUNDS)
 
 
 def two_learner_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def two_learner_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_preparations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ways of preparing the records by the validation AUC of short models."""
-    return training.try_preparations(spark, data_dir, max_rounds=TRIAL_ROUNDS)
+    return experiments.try_preparations(spark, data_dir, max_rounds=TRIAL_ROUNDS)

@@ -68,7 +68,10 @@ def require_columns(rows: DataFrame, types: Mapping[str, str], table: str) -> No
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the declared columns of ``TABLE.parquet``, or of ``TABLE.csv`` if there is none."""
+    """Read ``TABLE.parquet``, or ``TABLE.csv`` if there is none, in the declared column order.
+
+    A table of records may have further columns, such as more balances, and keeps them at the end.
+    """
     types = INPUT_TYPES[table]
     stored = files.matching(spark, f"{data_dir}/{table}.{{parquet,csv}}")
     if len(stored) == 1 and stored[0].endswith(".csv"):
@@ -78,7 +81,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if zoned := [name for name, kind in rows.dtypes if kind == "timestamp"]:
         rows = extend(rows, {name: f"CAST({quoted(name)} AS TIMESTAMP_NTZ)" for name in zoned})
     require_columns(rows, types, table)
-    return rows if rows.columns == list(types) else project(rows, types)
+    further = rows.columns if RECORD_TYPES.keys() <= types.keys() else []
+    return rows if rows.columns == list(types) else project(rows, [*types, *further])
 
 
 def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +105,4 @@ def read_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_enterprises_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test records together, with a ``label`` that is null on every test row."""
     stacked = stack(read_training(spark, data_dir), read_input(spark, data_dir, "enterprise_test"))
-    return project(stacked, ("id", "is_train", "label", *RECORD_TYPES))
+    return project(stacked, ("id", "is_train", "label", *stacked.columns))

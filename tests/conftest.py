@@ -1,13 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from riskloom.boosting import blocks, forest, training
 from riskloom.operators import lookup, neighbours, running
 from riskloom.session import build_session
 from riskloom.sources import deliveries
+from riskloom.sources.inputs import INPUT_TYPES
 from tests import awkward
+from tests.support import altered_copy
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +54,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory) -> str:
+    emptied = dict.fromkeys(INPUT_TYPES, lambda rows: [])
+    return altered_copy(small_dir, tmp_path_factory.mktemp("empty") / "data", **emptied)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
@@ -80,9 +92,38 @@ def tight_limits(monkeypatch, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward with tight limits"])
-def data_dir(request) -> str:
-    """The sample tables, and made-up awkward ones through both the small and the large paths."""
-    if request.param.endswith("tight limits"):
-        request.getfixturevalue("tight_limits")
-    return request.getfixturevalue("medium_dir" if request.param == "sample" else "awkward_dir")
+class Run(NamedTuple):
+    data_dir: str
+    out_dir: str
+    result: pa.Table
+
+
+@pytest.fixture(scope="session")
+def finished_runs() -> dict:
+    return {}
+
+
+@pytest.fixture(params=["medium", "awkward", "awkward with tight limits"])
+def run(request, job, spark, finished_runs, tmp_path_factory) -> Run:
+    """A job's run on the sample, or on made-up awkward tables by the small or the large paths.
+
+    A job on small tables leaves most cores idle, so the first test to need some tables runs the
+    jobs of all selected tests on them side by side.
+    """
+    tables = request.param
+    if tables not in finished_runs:
+        data_dir = request.getfixturevalue(f"{tables.split()[0]}_dir")
+        if tables.endswith("tight limits"):
+            request.getfixturevalue("tight_limits")
+
+        def run_job(job, out_dir):
+            outputs = {"out_dir": out_dir} if "out_dir" in signature(job).parameters else {}
+            return Run(data_dir, out_dir, job(spark, data_dir, **outputs).toArrow())
+
+        tests = (test.callspec for test in request.session.items if "run" in test.fixturenames)
+        jobs = {test.params["job"] for test in tests if test.params["run"] == tables}
+        with ThreadPoolExecutor(6) as pool:
+            finished_runs[tables] = {
+                job: pool.submit(run_job, job, str(tmp_path_factory.mktemp("out"))) for job in jobs
+            }
+    return finished_runs[tables][job].result()

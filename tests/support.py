@@ -6,11 +6,22 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from riskloom.sources.inputs import INPUT_TYPES
 
 
+def of_jobs(*jobs):
+    """Give a test the ``run`` of each of these jobs."""
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: getattr(job, "func", job).__name__)
+
+
+def only_on(tables: str):
+    """Limit a test's ``run`` to one set of tables."""
+    return pytest.mark.parametrize("run", [tables], indirect=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TYPES:

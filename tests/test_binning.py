@@ -18,7 +18,7 @@ from riskloom.session import small_table
 from riskloom.sources.store import Table
 from tests import brute_force
 from tests.brute_force import PlainScorecard, bin_rows, binned_auc, grow_bins, present
-from tests.support import altered_copy, assert_same, records, run_sql, stored
+from tests.support import altered_copy, assert_same, of_jobs, records, run_sql, stored
 
 COUNTS = "feature STRING, value DOUBLE, positives BIGINT, negatives BIGINT"
 
@@ -89,16 +89,18 @@ def test_scorecard_takes_any_column_name_and_survives_saving(spark, tmp_path):
     assert set(loaded.assign_seen(rows).collect()) == {(1, 1, 0), (0, 1, 1), (0, 2, 1), (1, 0, 0)}
 
 
-def test_tree_bins(spark, data_dir):
-    bins = plain(data_dir)[1].bins
+@of_jobs(scorecards.tree_bins)
+def test_tree_bins(run):
+    bins = plain(run.data_dir)[1].bins
     expected = [row for name in TEXTS for row in bin_rows(name, *bins[name])]
-    assert_same(scorecards.tree_bins(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_tree_bins_amounts(spark, data_dir):
-    fitted = plain_amounts(data_dir)
+@of_jobs(scorecards.tree_bins_amounts)
+def test_tree_bins_amounts(run):
+    fitted = plain_amounts(run.data_dir)
     expected = [row for name, (_, bins) in fitted.items() for row in bin_rows(name, *bins)]
-    assert_same(scorecards.tree_bins_amounts(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
 def test_approximate_bins_are_counted_exactly_and_nearly_as_pure(spark, data_root):
@@ -119,8 +121,9 @@ def test_approximate_bins_are_counted_exactly_and_nearly_as_pure(spark, data_roo
         assert impurity(bins) <= 1.02 * impurity(exact[exact.feature == name])
 
 
-def test_binned_woe(spark, data_dir):
-    rows, card = plain(data_dir)
+@of_jobs(scorecards.binned_woe)
+def test_binned_woe(run):
+    rows, card = plain(run.data_dir)
     expected = []
     for name, (_, positives, negatives) in card.bins.items():
         tested = Counter(card.bin(row, name) for row in rows if not row["is_train"])
@@ -128,11 +131,12 @@ def test_binned_woe(spark, data_dir):
             counts = {"positives": positives[at], "negatives": negatives[at]}
             counts["test_rows"] = tested[at]
             expected.append({"feature": name, "bin": at} | counts | statistics)
-    assert_same(scorecards.binned_woe(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_feature_strength(spark, data_dir):
-    card = plain(data_dir)[1]
+@of_jobs(scorecards.feature_strength)
+def test_feature_strength(run):
+    card = plain(run.data_dir)[1]
     expected = [
         {
             "feature": name,
@@ -142,34 +146,37 @@ def test_feature_strength(spark, data_dir):
         }
         for name, (_, positives, negatives) in card.bins.items()
     ]
-    assert_same(scorecards.feature_strength(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_build_feature_table(spark, data_dir):
-    rows, card = plain(data_dir)
+@of_jobs(scorecards.build_feature_table)
+def test_build_feature_table(run):
+    rows, card = plain(run.data_dir)
     values = {row["id"]: row | card.encode(row, STATISTICS) for row in rows}
     sql = derivation_sql
     for query in (sql.DERIVED_TRAIN, sql.DERIVED_TEST, sql.YEARLY_CHANGES):
-        for row in records(run_sql(data_dir, query)):
+        for row in records(run_sql(run.data_dir, query)):
             values[row["id"]] |= row
     columns = ("id", "is_train", "label", *FEATURES)
     assert len(FEATURES) == 100
     expected = [{name: row[name] for name in columns} for row in values.values()]
-    assert_same(scorecards.build_feature_table(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_encode_new_filings(spark, data_dir):
+@of_jobs(scorecards.encode_new_filings)
+def test_encode_new_filings(run):
     expected = {}
-    for filing in stored(data_dir, "enterprise_filings"):
-        woes = plain(data_dir)[1].encode(filing)
+    for filing in stored(run.data_dir, "enterprise_filings"):
+        woes = plain(run.data_dir)[1].encode(filing)
         keys = {"filing_id": filing["filing_id"], "id": filing["id"]}
         expected[filing["filing_id"]] = keys | woes | {"unseen": list(woes.values()).count(None)}
     assert any(row["unseen"] for row in expected.values())
-    assert_same(scorecards.encode_new_filings(spark, data_dir), expected.values())
+    assert_same(run.result, expected.values())
 
 
-def test_woe_out_of_fold(spark, data_dir):
-    rows, expected = plain(data_dir)[0], []
+@of_jobs(scorecards.woe_out_of_fold)
+def test_woe_out_of_fold(run):
+    rows, expected = plain(run.data_dir)[0], []
     for fold in range(5):
         card = PlainScorecard(rows, [row for row in rows if row["id"] % 5 != fold])
         expected += [
@@ -177,7 +184,7 @@ def test_woe_out_of_fold(spark, data_dir):
             for row in rows
             if row["id"] % 5 == fold and row["label"] in (0, 1)
         ]
-    assert_same(scorecards.woe_out_of_fold(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
 def test_a_fold_with_no_labels_outside_it_has_no_evidence(spark, small_dir, tmp_path):
@@ -187,16 +194,18 @@ def test_a_fold_with_no_labels_outside_it_has_no_evidence(spark, small_dir, tmp_
     assert {row[f"{name}_woe"] for row in rows for name in TEXTS} == {None}
 
 
-def test_screen_features(spark, data_dir):
+@of_jobs(screening.screen_features)
+def test_screen_features(run):
     expected = []
-    for name, (_, positives, negatives) in plain_screening(data_dir)[1].items():
+    for name, (_, positives, negatives) in plain_screening(run.data_dir)[1].items():
         area = binned_auc(positives, negatives)
         expected.append({"feature": name, "bins": len(positives), "auc": area, "keep": area > 0.55})
-    assert_same(screening.screen_features(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_risk_rank_encode(spark, data_dir, tmp_path):
-    expected, fitted = plain_screening(data_dir)
+@of_jobs(screening.risk_rank_encode)
+def test_risk_rank_encode(spark, run):
+    expected, fitted = plain_screening(run.data_dir)
     kept = [name for name, (_, *counts) in fitted.items() if binned_auc(*counts) > 0.55]
     for name, (bins, positives, negatives) in fitted.items():
         gaps = [p * sum(negatives) - n * sum(positives) for p, n in zip(positives, negatives)]
@@ -204,13 +213,14 @@ def test_risk_rank_encode(spark, data_dir, tmp_path):
         for row, number in zip(expected, bins):
             row[name] = int(ranks[number]) - 1 if name in kept else None
     assert 0 < len(kept) < len(fitted)
-    assert_same(screening.risk_rank_encode(spark, data_dir, str(tmp_path)), expected)
-    assert Table(spark, f"{tmp_path}/risk_ranks").read().columns == ["id", "label", *kept]
+    assert_same(run.result, expected)
+    assert Table(spark, f"{run.out_dir}/risk_ranks").read().columns == ["id", "label", *kept]
 
 
-def test_select_model_features(spark, data_dir, tmp_path):
-    found = dict(screening.select_model_features(spark, data_dir, str(tmp_path)).collect())
-    table = Table(spark, f"{tmp_path}/features").read().toPandas()
+@of_jobs(screening.select_model_features)
+def test_select_model_features(spark, run):
+    found = {row["feature"]: row["outcome"] for row in records(run.result)}
+    table = Table(spark, f"{run.out_dir}/features").read().toPandas()
     values = table[sorted(FEATURES)].replace([math.inf, -math.inf], math.nan)
     scaled = (values - values.min()) / (values.max() - values.min()).replace(0, 1)
     flat = (scaled.groupby(table.is_train).std(ddof=0) <= 0.01).all()
@@ -221,4 +231,5 @@ def test_select_model_features(spark, data_dir, tmp_path):
     assert found == expected and len(set(found.values())) == 3
     kept = [name for name in FEATURES if found[name] == "kept"]
     for side in ("train", "test"):
-        assert Table(spark, f"{tmp_path}/selected_{side}").read().columns == ["id", "label", *kept]
+        published = Table(spark, f"{run.out_dir}/selected_{side}").read()
+        assert published.columns == ["id", "label", *kept]

@@ -14,7 +14,7 @@ from riskloom.sources.inputs import read_input
 from riskloom.sources.store import Table
 from tests import brute_force
 from tests.brute_force import present
-from tests.support import assert_same, records, run_sql
+from tests.support import assert_same, of_jobs, records, run_sql
 
 TWO_PREDICTORS = "id BIGINT, target DOUBLE, a DOUBLE, b DOUBLE"
 
@@ -117,11 +117,12 @@ def test_imputing_with_little_to_go_on(spark, rows, fills):
     assert set(filled.collect()) == expected
 
 
-def test_knn_impute_all(spark, data_dir, tmp_path):
+@of_jobs(gaps.knn_impute_all)
+def test_knn_impute_all(spark, run):
     before = rows = [
         {"id": row["id"], "is_train": row["is_train"]}
         | {name: row[name] if present(row[name]) else None for name in CAPITAL_AND_TAXES}
-        for row in brute_force.enterprises(data_dir)
+        for row in brute_force.enterprises(run.data_dir)
     ]
     for target in IMPUTATION_ORDER:
         rows = brute_force.impute(rows, target, [n for n in CAPITAL_AND_TAXES if n != target], 35)
@@ -129,10 +130,10 @@ def test_knn_impute_all(spark, data_dir, tmp_path):
         new | {"imputed": sum(new[name] != old[name] for name in new)}
         for old, new in zip(before, rows)
     ]
-    assert_same(gaps.knn_impute_all(spark, data_dir, str(tmp_path)), expected)
+    assert_same(run.result, expected)
     for side in ("train", "test"):
-        published = Table(spark, f"{tmp_path}/all_imputed_{side}").read()
-        original = read_input(spark, data_dir, f"enterprise_{side}")
+        published = Table(spark, f"{run.out_dir}/all_imputed_{side}").read()
+        original = read_input(spark, run.data_dir, f"enterprise_{side}")
         assert published.columns == original.columns and published.count() == original.count()
         untouched = published.drop(*CAPITAL_AND_TAXES)
         assert untouched.exceptAll(original.select(untouched.columns)).isEmpty()

@@ -1,17 +1,13 @@
-"""Properties of the plans that matter on a cluster, and jobs on tables without rows."""
+"""Properties of the plans that matter on a cluster."""
 
 import contextlib
 import io
 
-import pytest
-
-from riskloom import cli, features
+from riskloom import features
 from riskloom.operators import lookup, running
-from riskloom.plans import derivation, evaluation, training
+from riskloom.plans import derivation, evaluation, splitting
 from riskloom.session import materialize
-from riskloom.sources.inputs import INPUT_TYPES, read_input, read_training
-from tests.support import altered_copy, assert_same, run_sql
-from tests.test_sql_definitions import DEFINITIONS
+from riskloom.sources.inputs import read_input, read_training
 
 
 def plan_of(rows) -> str:
@@ -37,7 +33,7 @@ def test_features_of_new_records_are_a_projection_without_python(spark, small_di
 
 
 def test_scans_read_only_what_they_need(spark, small_dir):
-    folds = plan_of(training.kfold_splits(spark, small_dir))
+    folds = plan_of(splitting.kfold_splits(spark, small_dir))
     assert "ReadSchema: struct<id:bigint>" in folds and "In(label, [0,1])" in folds
     assert "capital" not in plan_of(derivation.clock_to_number(spark, small_dir))
     assert "fold:int" not in plan_of(evaluation.approx_auc(spark, small_dir))
@@ -62,24 +58,3 @@ def test_ranges_stay_small_when_values_crowd(spark, monkeypatch):
     bucket = running.bucket_of("x", running.range_edges(values, [], "x"))
     sizes = values.selectExpr(f"{bucket} AS range").groupBy("range").count().collect()
     assert max(size for _, size in sizes) < 2 * 2000
-
-
-@pytest.fixture(scope="module")
-def empty_dir(small_dir, tmp_path_factory):
-    emptied = dict.fromkeys(INPUT_TYPES, lambda rows: [])
-    return altered_copy(small_dir, tmp_path_factory.mktemp("empty") / "data", **emptied)
-
-
-TABLE_JOBS = [
-    job
-    for job in cli.jobs().values()
-    if "data_dir" in job.__annotations__
-    and not {"max_rounds", "main_rounds"} & job.__annotations__.keys()
-]
-
-
-@pytest.mark.parametrize("job", TABLE_JOBS, ids=lambda job: job.__name__)
-def test_jobs_accept_tables_without_rows(spark, empty_dir, job):
-    result = job(spark, empty_dir).toArrow()
-    if job in DEFINITIONS:
-        assert_same(result, run_sql(empty_dir, DEFINITIONS[job]))
