@@ -178,6 +178,8 @@ class Models:
             many_aucs(labelled, _stage_scorer(self._forests(names), features), _MODEL_AND_ROUND)
             for names in self._passes
         )
+        every_tree = self.nodes.where("node = 0").selectExpr("model", "tree AS round_no")
+        areas = aggregate(union_all([every_tree, areas]), _MODEL_AND_ROUND, {"auc": "max(auc)"})
         best = f"max_by(round_no, struct(auc, -round_no)) {window(['model'], 'round_no')}"
         traced = project(areas, (*_MODEL_AND_ROUND, "auc"), {"best_round": best})
         stop = f"min(IF(round_no - best_round >= {patience}, round_no, NULL)) {window(['model'])}"

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -89,6 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} has no setting {', '.join(unknown)}")
     if "out_dir" in accepted:
         settings["out_dir"] = options.output
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session()
     table = Outputs(spark, options.output).table(f"results/{options.job}")
     table.replace(job(spark, options.input, **settings)).read().show()

@@ -55,7 +55,7 @@ def saved_ensemble_submission(
     trace = models.auc_by_round(clean(read_labelled(spark, data_dir)), patience)
     best = aggregate(trace, ["model"], {"best_round": "max(best_round)", "valid_auc": "max(auc)"})
     members = outputs.publish("saved_members", extend(best, {"mean_auc": "avg(valid_auc) OVER ()"}))
-    cut = dict.fromkeys(models.names, 1) | {row.model: row.best_round for row in members.collect()}
+    cut = {row.model: row.best_round for row in members.collect()}
     scores = models.scaled_mean(clean(read_input(spark, data_dir, "enterprise_test")), cut)
     return outputs.publish_scores("submission", scores)
 

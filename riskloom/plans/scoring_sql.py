@@ -50,7 +50,8 @@ FROM (SELECT id, model, arg_max(margin, round_no) AS total,
 AUC_TRACES = f"""
 WITH areas AS (
     SELECT *, max(auc) OVER (PARTITION BY model ORDER BY round_no) AS peak
-    FROM {auc(_VALIDATION_SCORES, "model, round_no")}
+    FROM (SELECT DISTINCT model, tree AS round_no FROM tree_nodes)
+    LEFT JOIN {auc(_VALIDATION_SCORES, "model, round_no")} USING (model, round_no)
 ), traces AS (
     SELECT model, round_no, auc, min(round_no) OVER (PARTITION BY model, peak) AS best_round
     FROM areas

@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from riskloom import enterprise
-from riskloom.enterprise import AMOUNTS, RECORD, TEXTS
+from riskloom.enterprise import AMOUNTS, RECORD, SOURCE_NAMES, SOURCE_PERIODS, SOURCE_STEMS, TEXTS
 from riskloom.functions.sql import INFINITY, aggregate, literal, literals, project
-from riskloom.sources.csv_files import present_text
+from riskloom.sources.csv_files import present_text, table_name
 
 LINES_PER_PART = 50_000
 LINE_SCHEMA = "file_name STRING, position STRUCT<part INT, start LONG, number LONG>, line STRING"
@@ -28,11 +27,9 @@ _NAMELESS = "'__HIVE_DEFAULT_PARTITION__'"
 
 def source_header() -> str:
     """The header line of a delivery: the source's names of the id and the record's columns."""
-    names = {name: source for source, name in enterprise.SOURCE_NAMES.items()}
-    for source_stem, stem in enterprise.SOURCE_STEMS.items():
-        for marker, suffix in enterprise.SOURCE_PERIODS.items():
-            names[stem + suffix] = source_stem + marker
-    return ",".join(names[name] for name in ("id", *RECORD))
+    named = (source for source, name in SOURCE_NAMES.items() if name != "label")
+    balances = (stem + period for stem in SOURCE_STEMS for period in SOURCE_PERIODS)
+    return ",".join([*named, *balances])
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -126,9 +123,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "column_name": f"IF({key} IS NOT NULL, get(array({literals(AMOUNTS)}), _bad - 1), NULL)",
         "id": key,
     }
+    _, *names = map(table_name, source_header().split(","))
     record = {
         name: f"try_cast(_values[{place}] AS DOUBLE)" if name in AMOUNTS else f"_values[{place}]"
-        for place, name in enumerate(RECORD, start=1)
+        for place, name in enumerate(names, start=1)
     }
     return project(parsed, lines.columns, verdict | record)
 

@@ -10,6 +10,9 @@ from riskloom.sources import deliveries
 from riskloom.sources.inputs import read_input
 from riskloom.streaming.job import StreamJob
 
+# A delivery arrives whole. Numbered ones take turns, so that even a few fill several batches.
+_ARRIVAL = "coalesce(try_cast(regexp_replace(file_name, '[^0-9]+', '') AS LONG), hash(file_name))"
+
 
 class DeliveryLoader(StreamJob):
     """Appends each new file's good lines to ``accepted`` and its bad ones to ``quarantine``."""
@@ -58,5 +61,5 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replay the archived deliveries through the loader, and tally each file."""
     out_dir = output_folder(spark, out_dir)
     loader = DeliveryLoader(spark, f"{out_dir}/inbox", out_dir)
-    loader.replay(read_input(spark, data_dir, "csv_lines"), "crc32(file_name)")
+    loader.replay(read_input(spark, data_dir, "csv_lines"), _ARRIVAL)
     return loader.tally()

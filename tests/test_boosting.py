@@ -154,24 +154,27 @@ def test_levels_draw_from_their_trees_features():
 def test_a_stopped_run_refits_only_what_is_unfinished(spark, table, tmp_path, monkeypatch):
     quick = replace(PLAIN, max_rounds=1, max_depth=1)
     fits = {at: Fit(quick, FEATURES, f"id % 3 = {at}") for at in range(3)}
+    fits[3] = Fit(replace(quick, max_rounds=2), FEATURES, HELD_OUT)
     fitted = []
 
     def fit_until_stopped(rows, wave, **options):
         fitted.append(wave)
-        if len(fitted) == 2:
-            raise InterruptedError
-        return fit_models(rows, wave, **options)
-
-    monkeypatch.setattr(log, "TREES_PER_WAVE", 2)
-    monkeypatch.setattr(log, "fit_models", fit_until_stopped)
+        for finished in training.models_as_finished(rows, wave, **options):
+            yield finished
+            if len(fitted) == 2:
+                raise InterruptedError
+
+    monkeypatch.setattr(log, "TREES_PER_WAVE", 4)
+    monkeypatch.setattr(training, "ROUNDS_PER_LEG", 1)
+    monkeypatch.setattr(log, "models_as_finished", fit_until_stopped)
     with pytest.raises(InterruptedError):
         log.FitLog(spark, str(tmp_path)).complete(table, fits)
     entries = log.FitLog(spark, str(tmp_path)).complete(table, fits)
-    assert fitted == [[fits[0], fits[1]], [fits[2]], [fits[2]]]
-    assert log.logged_models(entries).names == [0, 1, 2]
+    assert fitted == [[fits[0], fits[1]], [fits[2], fits[3]], [fits[3]]]
+    assert log.logged_models(entries).names == [0, 1, 2, 3]
 
     fits[1] = replace(fits[1], params=replace(quick, l2=9.0))
-    assert log.FitLog(spark, str(tmp_path)).complete(table, fits).count() == 3
+    assert log.FitLog(spark, str(tmp_path)).complete(table, fits).count() == 4
     assert fitted[3:] == [[fits[1]]]
 
 
