@@ -37,6 +37,10 @@ _BIN_SCHEMA = (
     "feature STRING, bin INT, lower_cut DOUBLE, upper_cut DOUBLE, "
     "positives BIGINT, negatives BIGINT"
 )
+_CHUNK_SCHEMA = (
+    "feature STRING, chunk INT, "
+    "value ARRAY<DOUBLE>, positives ARRAY<BIGINT>, negatives ARRAY<BIGINT>"
+)
 _PROPOSALS = pa.schema(
     {
         "feature": pa.string(),
@@ -123,21 +127,27 @@ class _Tree(NamedTuple):
 class _Chunk:
     """Consecutive values of one feature, with the mark after each of them."""
 
-    def __init__(self, counts: pa.Table, tree: _Tree, number: int):
-        counts = counts.sort_by("value")
-        positives, negatives = (counts[name].to_numpy() for name in ("positives", "negatives"))
+    def __init__(self, tree: _Tree, number: int, lists: Sequence[pa.ListScalar]):
+        values, positives, negatives = (cell.values.to_numpy() for cell in lists)
         self.start = tree.starts[number]
-        self.min_rows = tree.min_rows
-        self.values = np.append(counts["value"].to_numpy(), tree.next_values[number])
+        self.tree = tree
+        self.values = np.append(values, tree.next_values[number])
         self.rows = self.start.rows + np.cumsum(positives + negatives)
         self.positives = self.start.positives + np.cumsum(positives)
 
-    def holds(self, segment: _Segment) -> bool:
-        return self.start.rows <= segment.low.rows and segment.high.rows <= self.rows[-1]
+    def propose(self, wanted: Sequence[_Segment]) -> dict[_Segment, _Cut | None]:
+        """The best cut here of each wanted bin, and of its descendants if it lies wholly here."""
+        proposals = {}
+        for segment in wanted:
+            if self.start.rows <= segment.low.rows and segment.high.rows <= self.rows[-1]:
+                self.tree.grow(segment, lambda s: proposals.setdefault(s, self._best_cut(s)))
+            elif cut := self._best_cut(segment):
+                proposals[segment] = cut
+        return proposals
 
-    def best_cut(self, segment: _Segment) -> _Cut | None:
-        first = np.searchsorted(self.rows, segment.low.rows + self.min_rows)
-        stop = np.searchsorted(self.rows, segment.high.rows - self.min_rows, "right")
+    def _best_cut(self, segment: _Segment) -> _Cut | None:
+        first = np.searchsorted(self.rows, segment.low.rows + self.tree.min_rows)
+        stop = np.searchsorted(self.rows, segment.high.rows - self.tree.min_rows, "right")
         if first >= stop:
             return None
         # Floats shortlist every cut that could be the best within rounding; fractions then decide.
@@ -163,15 +173,14 @@ def bins_from_counts(
     ``min_rows`` is the least size of a bin, as a number of rows or as a share of them. A feature
     without rows is left out. ``counts`` is read several times, so it should be a stored table.
     """
-    chunks, summary = _divide(counts)
+    divided, summary = _divide(counts)
     trees = {
         feature: _describe(list(parts), caps[feature], min_rows)
         for feature, parts in groupby(sorted(summary), key=lambda part: part.feature)
     }
+    chunks = divided.groupBy("feature", "chunk").applyInArrow(_as_one_row, _CHUNK_SCHEMA)
     if len(summary) > len(trees):
-        tasks = max(counts.sparkSession.sparkContext.defaultParallelism, len(summary) // len(trees))
-        chunks = chunks.repartition(tasks, "feature", "chunk")
-        chunks = chunks.sortWithinPartitions("feature", "chunk", "value").persist()
+        chunks.persist()
     known = {feature: {} for feature in trees}
     while True:
         grown = {feature: _grow_known(tree, known[feature]) for feature, tree in trees.items()}
@@ -196,6 +205,16 @@ def _divide(counts: DataFrame) -> tuple[DataFrame, list[Row]]:
     return chunks, summary
 
 
+def _as_one_row(counts):
+    """A chunk as sorted arrays, which later passes read far faster than its rows."""
+    counts = counts.sort_by("value").combine_chunks()
+    lists = {
+        name: pa.ListArray.from_arrays([0, counts.num_rows], counts[name].chunk(0))
+        for name in ("value", "positives", "negatives")
+    }
+    return pa.table({"feature": counts["feature"][:1], "chunk": counts["chunk"][:1], **lists})
+
+
 def _describe(parts: Sequence[Row], cap: int, min_rows: int | Fraction) -> _Tree:
     starts, next_values, mark = {}, {}, _Mark(0, 0)
     for part, following in zip_longest(parts, parts[1:]):
@@ -225,28 +244,25 @@ def _search(
 ) -> dict[str, dict[_Segment, _Cut | None]]:
     """One pass: the best cut of every wanted bin, and of its descendants if one chunk holds it."""
 
-    def propose(key, counts):
-        feature, number = (part.as_py() for part in key)
-        chunk, proposals = _Chunk(counts, trees[feature], number), {}
-        for segment in wanted[feature]:
-            if chunk.holds(segment):
-                trees[feature].grow(segment, lambda s: proposals.setdefault(s, chunk.best_cut(s)))
-            elif cut := chunk.best_cut(segment):
-                proposals[segment] = cut
-        records = [
-            {"feature": feature, **segment._asdict(), **(cut._asdict() if cut else {})}
-            for segment, cut in proposals.items()
-        ]
-        return pa.Table.from_pylist(records, _PROPOSALS)
+    def propose(batches):
+        for batch in batches:
+            for name, number, *lists in zip(*batch.columns):
+                feature = name.as_py()
+                proposals = _Chunk(trees[feature], number.as_py(), lists).propose(wanted[feature])
+                records = [
+                    {"feature": feature, **segment._asdict(), **(cut._asdict() if cut else {})}
+                    for segment, cut in proposals.items()
+                ]
+                yield pa.RecordBatch.from_pylist(records, _PROPOSALS)
 
     needed = [f"feature IN ({literals(wanted)})"] + [
         f"(feature <> {literal(feature)} OR {trees[feature].chunks_of(segments)})"
         for feature, segments in wanted.items()
         if len(trees[feature].starts) > 1
     ]
-    groups = chunks.where(" AND ".join(needed)).groupBy("feature", "chunk")
+    proposed = chunks.where(" AND ".join(needed)).mapInArrow(propose, from_arrow_schema(_PROPOSALS))
     best = {feature: dict.fromkeys(segments) for feature, segments in wanted.items()}
-    for row in groups.applyInArrow(propose, from_arrow_schema(_PROPOSALS)).collect():
+    for row in proposed.collect():
         segment = _Segment(_Mark(*row.low), _Mark(*row.high))
         rival = best[row.feature].setdefault(segment)
         if row.mark:

@@ -2,7 +2,7 @@
 
 Donors have the target and every predictor. Recipients lack the target; a predictor that they lack
 takes its median among the recipients, or is left out if they all lack it. Differences are measured
-in standard deviations. Missing values must be null.
+in standard deviations. Null, NaN and infinite values are missing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,20 +19,28 @@ from riskloom.operators.scaling import deviations
 from riskloom.session import materialize
 
 
-def _place(
-    rows: DataFrame, target: str, predictors: Sequence[str]
-) -> tuple[DataFrame, DataFrame, dict[str, float]]:
-    """Recipients and donors with coordinates added, and the scale of each coordinate."""
-    _, recipients = null_split(rows, target)
-    units, medians = deviations(rows, predictors), exact_medians(recipients, predictors)
-    asking, offering, scales = {}, {}, {}
-    for place, name in enumerate(predictors):
-        axis, used = f"_axis_{place}", medians[name] is not None
-        asking[axis] = f"double({or_else(name, medians[name])})" if used else "0D"
-        offering[axis] = f"double({quoted(name)})" if used else "0D"
-        scales[axis] = units[name]
-    donors = complete_cases(rows, [target, *predictors])
-    return extend(recipients, asking), extend(donors, offering), scales
+class _Space:
+    """The coordinates in which the recipients of one target are compared with its donors."""
+
+    def __init__(self, rows: DataFrame, target: str, predictors: Sequence[str]):
+        _, recipients = null_split(rows, target)
+        units, medians = deviations(rows, predictors), exact_medians(recipients, predictors)
+        self.scales, self._asking, offering = {}, {}, {}
+        for place, name in enumerate(predictors):
+            axis, used = f"_axis_{place}", medians[name] is not None
+            asked = or_else(name, medians[name]) if used else "0"
+            self.scales[axis] = units[name]
+            self._asking[axis] = f"nvl2({quoted(target)}, NULL, double({asked}))"
+            offering[axis] = f"double({quoted(name) if used else 0})"
+        self.donors = extend(complete_cases(rows, [target, *predictors]), offering)
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the coordinates of the recipients; those of other rows are null."""
+        return extend(rows, self._asking)
+
+
+def _numbers(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return project(rows, [key], {name: finite(name) for name in columns})
 
 
 def donor_pairs(
@@ -44,9 +52,11 @@ def donor_pairs(
     reach: float = 1.0,
 ) -> DataFrame:
     """Each recipient's key with the ``donor_id`` and ``distance`` of its ``k`` nearest donors."""
-    recipients, donors, scales = _place(rows, target, predictors)
-    found = nearest_neighbours(recipients, donors, scales, k, key, reach=reach)
-    matched = lookup(project(recipients, [key, *scales]), found, list(scales))
+    numbers = _numbers(rows, key, [target, *predictors])
+    space = _Space(numbers, target, predictors)
+    _, recipients = null_split(space.locate(numbers), target)
+    found = nearest_neighbours(recipients, space.donors, space.scales, k, key, reach=reach)
+    matched = lookup(project(recipients, [key, *space.scales]), found, list(space.scales))
     pairs = project(matched, [key], {"donor": "explode(neighbours)"})
     return project(
         pairs, [key], {"donor_id": f"donor.{quoted(key)}", "distance": "sqrt(donor.squared)"}
@@ -73,17 +83,16 @@ def impute(
 ) -> DataFrame:
     """Fill the ``targets`` in turn from the other ``columns``; earlier fills count as present.
 
-    NaN and infinite values count as missing here. The passes work on the key and ``columns`` alone,
-    and only rows that had a gap are joined back to the full table. ``imputed`` is added as the
-    number of cells filled in each row.
+    The passes read the key and ``columns`` alone, and rewrite only the rows that had a gap.
+    ``imputed`` is added as the number of cells filled in each row.
     """
-    has_gap = " OR ".join(f"{finite(name)} IS NULL" for name in targets)
-    narrow = project(rows, [key], {name: finite(name) for name in columns} | {"_had_gap": has_gap})
+    numbers = materialize(_numbers(rows, key, columns))
+    settled = complete_cases(numbers, targets)
+    patch = numbers.where(" OR ".join(f"{quoted(name)} IS NULL" for name in targets))
     for target in targets:
-        narrow = materialize(narrow)
+        patch = materialize(patch)
         predictors = [name for name in columns if name != target]
-        recipients, donors, scales = _place(narrow, target, predictors)
-        filled = neighbour_estimates(recipients, donors, target, scales, k, key)
-        present, _ = null_split(narrow, target)
-        narrow = present.unionByName(project(filled, narrow.columns, {target: "estimate"}))
-    return patch_gaps(finite_only(rows, targets), narrow.where("_had_gap"), key, targets, "imputed")
+        space = _Space(settled.unionByName(patch), target, predictors)
+        found = neighbour_estimates(space.locate(patch), space.donors, target, space.scales, k, key)
+        patch = project(found, numbers.columns, {target: f"coalesce({quoted(target)}, estimate)"})
+    return patch_gaps(finite_only(rows, targets), patch, key, targets, "imputed")

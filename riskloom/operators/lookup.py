@@ -1,4 +1,4 @@
-"""Left joins to lookup tables of unknown size, from rows that may crowd on a few keys."""
+"""Joins that hold up when a table is of unknown size or its rows crowd on a few keys."""
 
 from collections.abc import Mapping, Sequence
 
@@ -36,7 +36,7 @@ def lookup_values(
     null for a text that is not listed. Each feature is measured and joined on its own, so one
     with millions of values does not keep the others from being broadcast.
     """
-    wanted = dictionary.where(f"feature IN ({literals(outputs)})")
+    wanted = dictionary.where(f"feature IN ({literals(outputs) or 'NULL'})")
     sizes = dict(aggregate(wanted, ["feature"], {"size": _bytes(wanted)}).collect())
     for name, output in outputs.items():
         entries = dictionary.where(f"feature = {literal(name)}")
@@ -45,6 +45,25 @@ def lookup_values(
     return rows
 
 
+def match_all(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join on keys without nulls, which either side may repeat any number of times.
+
+    Each side's frequent keys are spread over several tasks, and the other side's rows of those keys
+    are copied to all of them.
+    """
+    row_salts, other_salts = _salts(rows, on), _salts(others, on)
+    if not (row_salts or other_salts):
+        return rows.join(others, list(on), "left")
+    row_salts, other_salts = row_salts or "1", other_salts or "1"
+    rows = _copied(_spread(rows, row_salts, "_row_salt"), other_salts, "_other_salt")
+    others = _copied(_spread(others, other_salts, "_other_salt"), row_salts, "_row_salt")
+    marked = others.selectExpr("*", "true AS _is_match")
+    joined = rows.join(marked, [*on, "_row_salt", "_other_salt"], "left")
+    # A key that is frequent in ``others`` has a match, even if one of its copies finds none.
+    kept = joined.where(f"_is_match OR {other_salts} = 1")
+    return kept.drop("_row_salt", "_other_salt", "_is_match")
+
+
 def _bytes(table: DataFrame) -> str:
     """An aggregate for the size of a table, including its texts and arrays of numbers."""
     sizes = [f"{32 + 8 * len(table.columns)}L"]
@@ -59,14 +78,31 @@ def _bytes(table: DataFrame) -> str:
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], size: int) -> DataFrame:
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), "left")
+    if salts := _salts(rows, on):
+        rows, table = _spread(rows, salts, "_salt"), _copied(table, salts, "_salt")
+        on = [*on, "_salt"]
+    return rows.join(table.hint("merge"), list(on), "left").drop("_salt")
+
+
+def _salts(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """An expression for the number of tasks that share a key; None if no key is frequent.
+
+    Frequent keys are found in a sample. One that is missed is still joined, only in a single task.
+    """
     key_hash = f"xxhash64({listed(on)})"
     sample = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
     need = {"salts": f"ceil(count(*) / {HOT_KEY_SAMPLE * ROWS_PER_SALT})"}
     crowded = aggregate(sample, ["key"], need).where("salts > 1")
     hot = dict(crowded.orderBy("salts", ascending=False).take(_MAX_HOT_KEYS))
     if not hot:
-        return rows.join(table.hint("merge"), list(on), "left")
-    salts = f"IF({key_hash} IN ({literals(hot)}), {min(_MAX_SALTS, max(hot.values()))}, 1)"
-    spread = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return spread.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+        return None
+    return f"IF({key_hash} IN ({literals(hot)}), {min(_MAX_SALTS, max(hot.values()))}, 1)"
+
+
+def _spread(rows: DataFrame, salts: str, name: str) -> DataFrame:
+    # The partition tells exact copies apart and, unlike a random number, survives a retry.
+    return rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {salts}) AS {name}")
+
+
+def _copied(rows: DataFrame, salts: str, name: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {name}")

@@ -21,8 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.functions.batches import matrix
-from riskloom.functions.sql import INFINITY, aggregate, listed, literal, project, quoted, window
+from riskloom.functions.sql import (
+    INFINITY,
+    aggregate,
+    extend,
+    listed,
+    literal,
+    project,
+    quoted,
+    window,
+)
 from riskloom.operators.boxes import BoxTree, squared_length
+from riskloom.operators.relational import complete_cases
 from riskloom.session import materialize, share
 
 DONORS_PER_CELL = 60_000
@@ -49,7 +59,8 @@ def nearest_neighbours(
 
     The coordinates are the finite columns named in ``scales``; each difference is divided by its
     scale. A neighbour holds its ``squared`` distance, its key and its ``carry`` columns. Ties go to
-    the smaller key. With fewer than ``k`` donors all of them are listed.
+    the smaller key. With fewer than ``k`` donors all of them are listed. Queries with a null
+    coordinate are left out.
 
     A ``reach`` below 1 makes the search approximate and cheaper: it skips cells that only touch
     the outer part of the radius, so no neighbour is over ``1 / reach`` times as far as need be.
@@ -59,7 +70,8 @@ def nearest_neighbours(
     eligible = project(donors, [*point, key, *carry]).selectExpr("*", rank).where(f"_rank <= {k}")
     donors = materialize(eligible.drop("_rank"))
     coordinates = {name: f"double({quoted(name)})" for name in point}
-    queries = project(queries, (), coordinates | {"radius": INFINITY}).distinct()
+    queries = project(complete_cases(queries, point), (), coordinates).distinct()
+    queries = extend(queries, {"radius": INFINITY})
     size = donors.count()
     if size <= DONORS_PER_CELL:
         queries, donors = (rows.selectExpr("*", "0L AS cell") for rows in (queries, donors))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.functions.sql import aggregate
+from riskloom.operators.duplicates import first_arrivals
 from riskloom.operators.relational import filter_by_keys, finite_only
 from riskloom.operators.scaling import extremes
 from riskloom.operators.scores import scaled_mean
@@ -28,7 +29,7 @@ class EnsembleAverage(StreamJob):
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
         predictions = reader.schema(declared_schema("member_scores")).parquet(self.inbox)
-        return finite_only(predictions, ["score"]).dropDuplicates(["id", "model"])
+        return first_arrivals(finite_only(predictions, ["score"]), ["id", "model"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         tag, stamp = f"batch-{number}", f"{number}L AS batch"

@@ -11,6 +11,7 @@ from riskloom.enterprise import AMOUNTS, DELTAS, DERIVED, NEWEST_FILING
 from riskloom.features import clean, derive
 from riskloom.functions.sql import project
 from riskloom.operators.derivation import add_period_deltas
+from riskloom.operators.duplicates import first_arrivals
 from riskloom.operators.relational import newest_per_key
 from riskloom.session import output_folder
 from riskloom.sources.inputs import declared_schema, read_input
@@ -34,7 +35,7 @@ class FilingFeatures(StreamJob):
         filings = reader.schema(declared_schema("enterprise_filings")).parquet(self.inbox)
         derived = add_period_deltas(derive(filings))
         narrow = project(derived, ("filing_id", "id", *DERIVED, *DELTAS))
-        return narrow.dropDuplicates(["filing_id"])
+        return first_arrivals(narrow, ["filing_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.table.append(batch, f"batch-{number}")

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+from collections import Counter
 
 from riskloom import features
 from riskloom.operators import lookup, running
@@ -52,6 +53,17 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, set_co
     assert sorted(large.collect()) == sorted(small.collect())
 
 
+def test_a_key_that_is_frequent_on_either_side_is_spread(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 500)
+    rows = spark.range(0, 60_000, 1, 32).selectExpr("IF(id % 3 = 0, 1, id) AS key")
+    others = spark.range(0, 50_000, 1, 32).selectExpr("IF(id % 2 = 0, 2, id) AS key", "7 AS found")
+    matched = lookup.match_all(rows, others, ["key"])
+    assert largest_share(matched) < 0.25
+    assert Counter(matched.collect()) == Counter(rows.join(others, "key", "left").collect())
+
+
 def test_ranges_stay_small_when_values_crowd(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 2000)
     values = materialize(spark.range(60_000).selectExpr("IF(id < 10, id, 0.5 + id * 1e-13) AS x"))
