@@ -35,9 +35,10 @@ from riskloom.operators.boxes import BoxTree, squared_length
 from riskloom.operators.relational import complete_cases
 from riskloom.session import materialize, share
 
+# Cells grow beyond this size only once there are ``MAX_CELLS``, which bounds what is broadcast.
 DONORS_PER_CELL = 60_000
-VISITS_PER_TASK = 10_000
 MAX_CELLS = 1 << 17
+VISITS_PER_TASK = 10_000
 
 _SAMPLES_PER_CELL = 32
 _LEAF_SIZE = 64

@@ -63,7 +63,7 @@ def dropped_columns(report: DataFrame) -> set[str]:
 
 
 def select_features(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Judge each column of a stacked table ``low_variance``, ``collinear`` or ``kept``.
+    """Mark each column of a stacked table ``low_variance``, ``collinear`` or ``kept``.
 
     Collinearity is measured on the train rows, among the columns that vary, in order of name.
     """

@@ -1,4 +1,4 @@
-"""Judging the settings of a finished search by their stored out-of-fold predictions."""
+"""Evaluating the settings of a finished search by their stored out-of-fold predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -76,7 +76,7 @@ def knn_impute_all(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def knn_impute_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge neighbours against the median by predicting the known capital of a held-out fold."""
+    """Compare neighbours with the median by predicting the known capital of a held-out fold."""
     complete = complete_cases(_read_amounts(spark, data_dir, CAPITAL_AND_TAXES), CAPITAL_AND_TAXES)
     held_out, donors = complete.where(f"{FOLD_OF_ID} = 0"), complete.where(f"{FOLD_OF_ID} <> 0")
     estimated = neighbour_estimates(held_out, donors, "capital", deviations(donors, TAXES), DONORS)

@@ -27,7 +27,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-Xmn400m -XX:TieredStopAtLevel=1 "
         "-XX:ReservedCodeCacheSize=400m",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,12 +3,17 @@
 import contextlib
 import io
 from collections import Counter
+from functools import partial
+
+import pytest
+from pyspark import TaskContext
 
 from riskloom import features
 from riskloom.operators import lookup, running
-from riskloom.plans import derivation, evaluation, splitting
+from riskloom.plans import derivation, evaluation, gaps, screening, splitting, training
 from riskloom.session import materialize
 from riskloom.sources.inputs import read_input, read_training
+from tests.support import assert_same
 
 
 def plan_of(rows) -> str:
@@ -64,6 +69,36 @@ def test_a_key_that_is_frequent_on_either_side_is_spread(spark, monkeypatch, set
     assert Counter(matched.collect()) == Counter(rows.join(others, "key", "left").collect())
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        gaps.nearest_donors,
+        screening.derived_feature_auc,
+        partial(training.train_main_model, max_rounds=1),
+    ],
+    ids=["neighbours", "auc", "boosting"],
+)
+def test_results_are_the_same_when_tasks_fail_halfway(
+    spark, awkward_dir, tight_limits, monkeypatch, job
+):
+    undisturbed = job(spark, awkward_dir).toArrow()
+    frame_class = type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def map_with_failures(rows, function, schema):
+        def fail_first_attempt(batches):
+            task = TaskContext.get()
+            for batch in function(batches):
+                yield batch
+                if task.partitionId() == 0 and task.attemptNumber() == 0:
+                    raise InterruptedError("lost for the test")
+
+        return map_in_arrow(rows, fail_first_attempt, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_with_failures)
+    assert_same(job(spark, awkward_dir), undisturbed)
+
+
 def test_ranges_stay_small_when_values_crowd(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 2000)
     values = materialize(spark.range(60_000).selectExpr("IF(id < 10, id, 0.5 + id * 1e-13) AS x"))
