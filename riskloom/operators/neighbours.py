@@ -69,17 +69,17 @@ def nearest_neighbours(
     point = list(scales)
     rank = f"row_number() {window(point, quoted(key))} AS _rank"
     eligible = project(donors, [*point, key, *carry]).selectExpr("*", rank).where(f"_rank <= {k}")
-    donors = materialize(eligible.drop("_rank"))
+    donors = materialize(extend(eligible.drop("_rank"), {"cell": "0L"}))
     coordinates = {name: f"double({quoted(name)})" for name in point}
     queries = project(complete_cases(queries, point), (), coordinates).distinct()
     queries = extend(queries, {"radius": INFINITY})
     size = donors.count()
     if size <= DONORS_PER_CELL:
-        queries, donors = (rows.selectExpr("*", "0L AS cell") for rows in (queries, donors))
-        return _visit(queries.where(f"{size} > 0"), donors, scales, k, cells=1).drop("cell")
+        visits = extend(queries if size else queries.where("false"), {"cell": "0L"})
+        return _visit(visits, donors, scales, k, cells=1).drop("cell")
 
     cells = min(MAX_CELLS, math.ceil(size / DONORS_PER_CELL))
-    donors, tree = _divide(donors, scales, size, cells)
+    donors, tree = _divide(donors.drop("cell"), scales, size, cells)
     home = _route(queries, point, tree, _closest_cell)
     first = materialize(_visit(home, donors, scales, k, cells))
     radius = f"coalesce(try_element_at(neighbours, {k}).squared, {INFINITY})"

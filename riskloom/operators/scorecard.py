@@ -63,9 +63,12 @@ class Scorecard:
         return project(totals.join(areas, "feature"), ("feature", "bins", "auc", "total_iv"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Replace each feature with its bin. A new text falls where it sorts."""
-        edges = {name: self.text_cuts.get(name, bins.cuts) for name, bins in self.bins.items()}
-        return extend(rows, {name: bucket_of(name, cuts) for name, cuts in edges.items()})
+        """Replace each feature with its bin. A new text falls where it sorts; null has no bin."""
+        assigned = {}
+        for name, bins in self.bins.items():
+            bucket = bucket_of(name, self.text_cuts.get(name, bins.cuts))
+            assigned[name] = f"nvl2({quoted(name)}, {bucket}, NULL)"
+        return extend(rows, assigned)
 
     def assign_seen(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, but a text that did not occur when fitting has no bin."""
@@ -130,7 +133,7 @@ class Scorecard:
 
 
 def fit_scorecard(rows: DataFrame, caps: Mapping[str, int], min_rows: int | Fraction) -> Scorecard:
-    """Fit bins for the columns in ``caps``, which must hold no nulls.
+    """Fit bins for the columns in ``caps``. Nulls are ignored; fill them to make them a category.
 
     Texts are numbered over all rows; bins are fitted on those whose ``label`` is 0 or 1.
     """
@@ -146,6 +149,7 @@ def fit_scorecards(
     labels = {f"_label_{at}": f"IF({subset}, label, NULL)" for at, subset in enumerate(subsets)}
     as_text = {name: f"string({quoted(name)}{'' if name in texts else ' + 0'})" for name in caps}
     cells = melt(project(rows, (), labels | as_text), list(labels), list(caps), "feature", "text")
+    cells = cells.where("text IS NOT NULL")
     tallies = (
         f"struct(count_if({label} = 1) AS positives, count_if({label} = 0) AS negatives)"
         for label in labels

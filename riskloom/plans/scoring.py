@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.boosting.forest import Models, probability, split_counts
 from riskloom.boosting.params import MAIN
+from riskloom.boosting.search import with_mean_auc
 from riskloom.enterprise import AMOUNTS
 from riskloom.features import clean
-from riskloom.functions.sql import aggregate, extend, literals, project
+from riskloom.functions.sql import aggregate, literals, project
 from riskloom.operators.relational import newest_per_key
 from riskloom.session import materialize
 from riskloom.sources.deliveries import check_lines, rejected_lines
@@ -53,8 +54,8 @@ def saved_ensemble_submission(
     """
     outputs, models = Outputs(spark, out_dir), read_models(spark, data_dir)
     trace = models.auc_by_round(clean(read_labelled(spark, data_dir)), patience)
-    best = aggregate(trace, ["model"], {"best_round": "max(best_round)", "valid_auc": "max(auc)"})
-    members = outputs.publish("saved_members", extend(best, {"mean_auc": "avg(valid_auc) OVER ()"}))
+    best = aggregate(trace, ["model"], {"best_round": "max(best_round)", "auc": "max(auc)"})
+    members = outputs.publish("saved_members", with_mean_auc(materialize(best)))
     cut = {row.model: row.best_round for row in members.collect()}
     scores = models.scaled_mean(clean(read_input(spark, data_dir, "enterprise_test")), cut)
     return outputs.publish_scores("submission", scores)

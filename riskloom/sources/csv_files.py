@@ -82,7 +82,8 @@ def read_source_csv(spark: SparkSession, path: str, types: dict[str, str]) -> Da
     """Read a CSV table by its header, in any column order, and give the columns table names.
 
     Columns that ``types`` does not name are amounts. A value that is neither of its type nor a
-    word for "missing" is an error; ``deliveries`` is the reader that sets such lines aside.
+    word for "missing" is an error. Text may hold line breaks, so each file is read by one task;
+    ``deliveries`` is the reader that splits large files and sets bad lines aside.
     """
     texts = spark.read.options(**_DIALECT, multiLine="string" in types.values()).csv(path)
     texts = texts.toDF(*map(table_name, texts.columns))

@@ -12,6 +12,7 @@ from riskloom.enterprise import AMOUNTS, SCREENED, TEXTS
 from riskloom.features import FEATURES
 from riskloom.operators.binning import Bins, bins_from_counts, tree_bins
 from riskloom.operators.encoding import STATISTICS
+from riskloom.operators.roc import roc_auc
 from riskloom.operators.scorecard import Scorecard, fit_scorecard
 from riskloom.plans import derivation_sql, scorecards, screening
 from riskloom.session import small_table
@@ -56,6 +57,15 @@ def test_the_greatest_gain_is_cut_first(spark, cap, cuts):
     assert bins_from_counts(small_table(spark, counts, COUNTS), {"x": cap}, 9)["x"].cuts == cuts
 
 
+def test_a_scorecard_ignores_nulls_and_its_auc_is_that_of_its_evidence(spark):
+    ages = [(age, int(row < p)) for age, p in enumerate((0, 2, 9, 5)) for row in range(10)]
+    rows = small_table(spark, [*ages, (None, 1)], "age INT, label INT")
+    scorecard = fit_scorecard(rows, caps={"age": 3}, min_rows=9)
+    area = pytest.approx(0.864583, abs=1e-6)
+    assert scorecard.strength().first().auc == area
+    assert roc_auc(scorecard.encode(rows), score="age_woe").collect() == [(16, 24, area)]
+
+
 def test_ties_zero_gains_and_pure_bins(spark, tight_limits):
     counts = [("flat", float(value), 1, 1) for value in range(300)]
     counts += [("pure", float(value), 0, 5) for value in range(300)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from riskloom import features
-from riskloom.operators import lookup, running
+from riskloom.operators import lookup, neighbours, running
 from riskloom.plans import derivation, evaluation, gaps, screening, splitting, training
 from riskloom.session import materialize
 from riskloom.sources.inputs import read_input, read_training
@@ -38,6 +38,14 @@ def test_features_of_new_records_are_a_projection_without_python(spark, small_di
     assert not any(node in plan for node in ("Exchange", "Join", "Python", "Arrow"))
 
 
+@pytest.mark.parametrize("donors_per_cell", [50, 1000], ids=["many cells", "one cell"])
+def test_neighbours_are_found_by_equi_joins(spark, monkeypatch, donors_per_cell):
+    monkeypatch.setattr(neighbours, "DONORS_PER_CELL", donors_per_cell)
+    points = spark.range(400).selectExpr("id", "sqrt(id) AS x")
+    plan = plan_of(neighbours.nearest_neighbours(points, points, {"x": 1.0}, k=3))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_scans_read_only_what_they_need(spark, small_dir):
     folds = plan_of(splitting.kfold_splits(spark, small_dir))
     assert "ReadSchema: struct<id:bigint>" in folds and "In(label, [0,1])" in folds
