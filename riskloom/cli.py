@@ -5,9 +5,11 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
+from riskloom.boosting.params import BoostParams
 from riskloom.plans import (
     derivation,
     evaluation,
@@ -85,7 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     job, settings = jobs()[options.job], dict(options.settings)
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = inspect.getfullargspec(job).args[2:]
+    if inspect.getfullargspec(job).varkw:
+        accepted += [field.name for field in fields(BoostParams)]
     if unknown := sorted(settings.keys() - set(accepted)):
         parser.error(f"{options.job} has no setting {', '.join(unknown)}")
     if "out_dir" in accepted:

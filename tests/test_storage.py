@@ -208,3 +208,9 @@ def test_the_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path, c
     assert {row.fold for row in result.collect()} == {0, 1}
     with pytest.raises(SystemExit):
         cli.main(["kfold_splits", small_dir, str(tmp_path), "depth=2"])
+
+
+def test_the_command_line_passes_model_settings_to_training(spark, small_dir, tmp_path):
+    cli.main(["rank_trained_features", small_dir, str(tmp_path), "max_rounds=1", "max_depth=1"])
+    (only_split,) = Table(spark, f"{tmp_path}/results/rank_trained_features").read().collect()
+    assert only_split.splits == 1
