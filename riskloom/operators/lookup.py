@@ -22,9 +22,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     The table is measured first. A small one is broadcast; a large one is joined by a shuffle in
     which the rows of every frequent key are spread over many tasks.
     """
-    table = materialize(table)
-    size = table.selectExpr(_bytes(table)).first()[0]
-    return _join(rows, table, on, size or 0)
+    return lookup_stored(rows, materialize(table), on)
+
+
+def lookup_stored(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``lookup`` for a table that is already stored."""
+    return _join(rows, table, on, table_bytes(table))
+
+
+def table_bytes(table: DataFrame) -> int:
+    """Measure the memory that a table would take in a join."""
+    return table.selectExpr(_bytes(table)).first()[0] or 0
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast if it measures small and for a shuffle otherwise."""
+    return F.broadcast(table) if table_bytes(table) <= BROADCAST_BYTES else table.hint("merge")
 
 
 def lookup_values(
