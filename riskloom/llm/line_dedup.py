@@ -195,7 +195,8 @@ def _verified(texts: DataFrame, pairs: DataFrame, limit: Fraction, store: Store)
 
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    rows = packed(docs, "doc_id").join(sized(kept), "doc_id", "left")
+    """``kept`` has a row for nearly every document, so it is never worth broadcasting."""
+    rows = packed(docs, "doc_id").join(kept.hint("merge"), "doc_id", "left")
     rows = rows.withColumn("lines", F.split("original.text", "\n"))
     numbers = "sequence(0, size(lines) - 1)"
     blank = f"filter({numbers}, n -> btrim(lines[n], {literal(_BLANKS + ' ')}) = '')"

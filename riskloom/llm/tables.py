@@ -13,6 +13,7 @@ from riskloom.session import output_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _SLOTS_PER_PAGE = 4096
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,8 +41,15 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Shuffle files that led to the table are freed at once, not at a later garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shared_array(cells: DataFrame, length: int, merged: str, store: Store) -> Column:
