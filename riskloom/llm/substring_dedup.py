@@ -1,8 +1,8 @@
 """Removing long passages that repeat an earlier document, by seeding and extending.
 
-Documents are joined on winnowed anchors. Only around anchors that several documents share is any
-text shuffled; there matches are extended both ways, word for word, and then chained into maximal
-repeats. Words are parted by ASCII white space and compared unchanged.
+Documents are joined on winnowed anchors. The words around an anchor that several documents share
+meet in a task, where matches are extended both ways, word for word; these are then chained into
+maximal repeats. Words are parted by ASCII white space and compared unchanged.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from riskloom.functions.sql import aggregate, extend
 from riskloom.llm import seeds
 from riskloom.llm.tables import Store, packed, scratch, stored, unpacked
 from riskloom.llm.words import WHITE_SPACE, Words, chunk_slices, chunks
-from riskloom.operators.lookup import lookup_stored, sized
+from riskloom.operators.lookup import lookup_stored
 
 MIN_WORDS = 50
 # The sites of a seed meet in one task only if there are no more than this.
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[rows], spans[rows]) for rows in chunk_slices(texts)])
 
-    rows = packed(docs, "doc_id").join(sized(cuts), "doc_id", "left")
+    rows = packed(docs, "doc_id").join(cuts.hint("merge"), "doc_id", "left")
     results = {name: f"rest.{name}" for name in ("text", "n_words", "n_removed")}
     return unpacked(rows.withColumn("rest", cut("original.text", "spans")), results)
 
@@ -90,7 +90,8 @@ def _shared_sites(texts: DataFrame, window: int, store: Store) -> DataFrame:
     spread = aggregate(anchors, ["seed"], {"is_shared": "min(doc_id) < max(doc_id)"})
     shared = lookup_stored(anchors, store(spread.where("is_shared")), ["seed"]).where("is_shared")
     pivots = store(aggregate(shared, ["doc_id"], {"pivots": "collect_set(at)"}))
-    return texts.join(sized(pivots), "doc_id").mapInArrow(cut_sites, from_arrow_schema(_SITES))
+    seeded = texts.join(pivots.hint("merge"), "doc_id")
+    return seeded.mapInArrow(cut_sites, from_arrow_schema(_SITES))
 
 
 def _site_rows(words: Words, sites: np.ndarray, window: int) -> pa.RecordBatch:
@@ -112,59 +113,49 @@ def _read_sites(rows: pa.RecordBatch, window: int) -> tuple[Words, np.ndarray]:
 def _extended(sites: DataFrame, window: int, store: Store) -> DataFrame:
     """The matches of all sites.
 
-    The sites of a crowded seed stay where they are and are each handed the earliest one. What is
-    left of them has longer seeds, and returns here until all groups are small enough to gather.
+    The sites of a crowded seed are dealt into parts, which each get the earliest one. What is left
+    of them after one step has longer seeds, and is dealt again until no seed is crowded.
     """
-    extend_groups = partial(_extend_groups, window)
-    schema, outcomes, small = from_arrow_schema(_OUTCOMES), [], []
+    extend_groups, outcomes = partial(_extend_groups, window), []
     while True:
-        sizes = aggregate(sites, ["seed"], {"size": "count(*)"})
-        crowds = store(sizes.where(f"size > {SITES_PER_SEED}"))
-        if crowds.isEmpty():
-            break
-        crowded = lookup_stored(sites, crowds, ["seed"]).where("size IS NOT NULL")
+        sizes = aggregate(sites, ["seed"], {"parts": f"ceil(count(*) / {SITES_PER_SEED})"})
+        crowds = store(sizes.where("parts > 1"))
+        counted = lookup_stored(sites, crowds, ["seed"])
         earliest = {"site": f"min(struct({', '.join(_SITES.names[1:])}))"}
-        leaders = aggregate(crowded, ["seed"], earliest).selectExpr(
-            "seed", *(f"site.{name} AS leader_{name}" for name in _SITES.names[1:])
+        leaders = aggregate(counted.dropna(), ["seed", "parts"], earliest)
+        dealt = counted.selectExpr(*_SITES.names, "pmod(hash(doc_id, start), parts) AS part").union(
+            leaders.selectExpr("seed", "site.*", "explode(sequence(0, parts - 1))")
         )
-        led = lookup_stored(sites, store(leaders), ["seed"])
-        small.append(led.where("leader_doc_id IS NULL").select(*_SITES.names))
-        outcomes.append(store(led.dropna().mapInArrow(partial(extend_groups, False), schema)))
+        groups = extend(dealt, {"group": "xxhash64(seed, part)"}).repartition("group")
+        in_order = groups.sortWithinPartitions("group")
+        outcomes.append(store(in_order.mapInArrow(extend_groups, from_arrow_schema(_OUTCOMES))))
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, outcomes).select(*seeds.MATCH_FIELDS).dropna()
         sites = outcomes[-1].where("source_id IS NULL").select(*_SITES.names)
-    groups = reduce(DataFrame.union, small, sites).repartition("seed").sortWithinPartitions("seed")
-    outcomes.append(groups.mapInArrow(partial(extend_groups, True), schema))
-    return reduce(DataFrame.union, outcomes).select(*seeds.MATCH_FIELDS).dropna()
 
 
-def _extend_groups(
-    window: int, are_whole: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Resolve whole groups to the end, or take one step with parts of groups and their leaders."""
-    for rows in _whole_groups(batches) if are_whole else map(_with_leaders, chunks(batches)):
-        words, sites = _read_sites(rows, window)
+def _extend_groups(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Resolve whole seeds to the end, and take one step with the parts of crowded ones."""
+    for rows in _whole_groups(batches):
+        words, sites = _read_sites(rows.filter(rows["part"].is_null()), window)
         while len(sites):
             matches, sites = seeds.extend(words, sites, window)
             yield _as_outcomes(pa.record_batch(list(matches), seeds.MATCH_FIELDS))
-            if not are_whole:
-                yield _as_outcomes(_site_rows(words, sites, window))
-                break
+        words, sites = _read_sites(rows.filter(rows["part"].is_valid()), window)
+        matches, sites = seeds.extend(words, sites, window)
+        yield _as_outcomes(pa.record_batch(list(matches), seeds.MATCH_FIELDS))
+        yield _as_outcomes(_site_rows(words, sites, window))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by seed, in chunks that never part the rows of a seed."""
-    waiting = pa.RecordBatch.from_pylist([], _SITES)
+    """Rows sorted by ``group``, in chunks that never divide one."""
+    waiting = []
     for chunk in chunks(batches):
-        rows = pa.concat_batches([waiting, chunk.cast(_SITES)])
-        last_group = int(rows["seed"].to_numpy().searchsorted(rows["seed"][-1].as_py()))
+        rows = pa.concat_batches([*waiting, chunk])
+        last_group = int(rows["group"].to_numpy().searchsorted(rows["group"][-1].as_py()))
         yield rows[:last_group]
-        waiting = rows[last_group:]
-    yield waiting
-
-
-def _with_leaders(rows: pa.RecordBatch) -> pa.RecordBatch:
-    _, once = np.unique(rows["seed"].to_numpy(), return_index=True)
-    leaders = rows.drop_columns(_SITES.names[1:]).take(once).rename_columns(_SITES.names)
-    return pa.concat_batches([leaders.cast(_SITES), rows.select(_SITES.names).cast(_SITES)])
+        waiting = [rows[last_group:]]
+    yield from waiting
 
 
 def _as_outcomes(rows: pa.RecordBatch) -> pa.RecordBatch:
