@@ -16,6 +16,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from itertools import groupby, pairwise, zip_longest
 from typing import NamedTuple
 
@@ -24,15 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.functions.sql import aggregate, array_literal, literal, literals, project, quoted
+from riskloom.functions.batches import gathered, matrix
+from riskloom.functions.sql import aggregate, literal, literals, project
 from riskloom.functions.values import bucket_of
 from riskloom.operators import running
-from riskloom.operators.relational import for_sketching, labelled_only, melt
+from riskloom.operators.relational import labelled_only, melt
 from riskloom.operators.roc import CLASS_SUMS, class_counts
+from riskloom.operators.summaries import Summary, summarize
 from riskloom.session import materialize, small_table
 
-SUMMARY_BUCKETS = 4096
+# Approximate bins start from this many buckets per feature. A further pass divides at most
+# DIVIDED_PER_PASS of them, each into BUCKET_PARTS.
+SUMMARY_BUCKETS = 16_384
+DIVIDED_PER_PASS = 256
+BUCKET_PARTS = 64
 
+_ROWS_PER_STEP = 200_000
 _BIN_SCHEMA = (
     "feature STRING, bin INT, lower_cut DOUBLE, upper_cut DOUBLE, "
     "positives BIGINT, negatives BIGINT"
@@ -127,8 +135,8 @@ class _Tree(NamedTuple):
 class _Chunk:
     """Consecutive values of one feature, with the mark after each of them."""
 
-    def __init__(self, tree: _Tree, number: int, lists: Sequence[pa.ListScalar]):
-        values, positives, negatives = (cell.values.to_numpy() for cell in lists)
+    def __init__(self, tree: _Tree, number: int, counts: Sequence[np.ndarray]):
+        values, positives, negatives = counts
         self.start = tree.starts[number]
         self.tree = tree
         self.values = np.append(values, tree.next_values[number])
@@ -247,8 +255,8 @@ def _search(
     def propose(batches):
         for batch in batches:
             for name, number, *lists in zip(*batch.columns):
-                feature = name.as_py()
-                proposals = _Chunk(trees[feature], number.as_py(), lists).propose(wanted[feature])
+                feature, counts = name.as_py(), [cell.values.to_numpy() for cell in lists]
+                proposals = _Chunk(trees[feature], number.as_py(), counts).propose(wanted[feature])
                 records = [
                     {"feature": feature, **segment._asdict(), **(cut._asdict() if cut else {})}
                     for segment, cut in proposals.items()
@@ -296,27 +304,59 @@ def tree_bins(
 
 
 def approximate_tree_bins(
-    rows: DataFrame, caps: Mapping[str, int], min_rows: int | Fraction
+    rows: DataFrame, caps: Mapping[str, int], min_rows: int | Fraction, tolerance: float = 0.02
 ) -> dict[str, Bins]:
-    """Bins that cut only at sketched quantiles, so that no shuffle grows with the distinct values.
+    """Bins that cut between the buckets of a summary, so that no shuffle grows with the values.
 
-    The class counts of the bins are exact.
+    Buckets are divided in further passes while cuts inside them could still lower the impurity by
+    more than a share ``tolerance``, which finds narrow bands of one class. All counts are exact.
     """
-    shares = array_literal([step / SUMMARY_BUCKETS for step in range(1, SUMMARY_BUCKETS)])
-    sketch = {"edges": f"percentile_approx(value, {shares}, {SUMMARY_BUCKETS})"}
-    sketches = aggregate(_cells(for_sketching(rows), list(caps)), ["feature"], sketch).collect()
-    edges = {feature: sorted(set(quantiles)) for feature, quantiles in sketches}
-    if not edges:
-        return {}
-    buckets = {
-        name: f"nvl2({quoted(name)}, double({bucket_of(name, edges[name])}), NULL)"
-        for name in edges
-    }
-    usable = {name: cap for name, cap in caps.items() if name in edges}
-    return {
-        name: replace(bins, cuts=tuple(edges[name][int(cut)] for cut in bins.cuts))
-        for name, bins in tree_bins(project(rows, ["label"], buckets), usable, min_rows).items()
-    }
+    names, bins = list(caps), {}
+    labelled = project(labelled_only(rows), ["label", *names])
+    everything = np.array([[-math.inf], [math.inf], [0], [0]])
+    coarse, fine = dict.fromkeys(names, everything), dict.fromkeys(names, everything[:, :0])
+    capacity = SUMMARY_BUCKETS
+    while coarse:
+        found = summarize(labelled, partial(_values_in, coarse), capacity)
+        divided, coarse, capacity = list(coarse), {}, BUCKET_PARTS
+        for place, keys in groupby(sorted(found), key=lambda key: key[0]):
+            name = divided[place]
+            buckets = np.hstack([fine[name], *(found[key] for key in keys)])
+            buckets = buckets[:, buckets[0].argsort()]
+            bins[name] = _summary_bins(Summary(*buckets), caps[name], min_rows)
+            if len(worst := _too_coarse(Summary(*buckets), bins[name], caps[name], tolerance)):
+                coarse[name], fine[name] = buckets[:, worst], np.delete(buckets, worst, axis=1)
+    return bins
+
+
+def _values_in(buckets: Mapping[str, np.ndarray], batches):
+    """The labelled values of each feature that lie in each of its ascending buckets."""
+    for table in gathered(batches, _ROWS_PER_STEP):
+        for place, (name, (least, greatest, *_)) in enumerate(buckets.items()):
+            cells = matrix(table, [name, "label"])
+            values, labels = cells[:, cells[0].argsort()]
+            spans = zip(values.searchsorted(least), values.searchsorted(greatest, "right"))
+            for number, (start, stop) in enumerate(spans):
+                yield (place, number), values[start:stop], labels[start:stop]
+
+
+def _summary_bins(summary: Summary, cap: int, min_rows: int | Fraction) -> Bins:
+    positives, negatives = summary.positives.astype(int), summary.negatives.astype(int)
+    whole = Row(chunk=0, positives=int(positives.sum()), negatives=int(negatives.sum()))
+    tree = _describe([whole], cap, min_rows)
+    chunk = _Chunk(tree, 0, [np.arange(len(positives)), positives, negatives])
+    bins = _bins(tree.root, tree.grow(tree.root, chunk.propose([tree.root]).get))
+    return replace(bins, cuts=tuple(float(summary.greatest[int(cut)]) for cut in bins.cuts))
+
+
+def _too_coarse(summary: Summary, bins: Bins, cap: int, tolerance: float) -> np.ndarray:
+    """The buckets to divide. A cut inside one can at best set the rows of its rarer class apart."""
+    impurity = sum(p * n / (p + n) for p, n in zip(bins.positives, bins.negatives))
+    hidden = np.minimum(summary.positives, summary.negatives) * (summary.least < summary.greatest)
+    worst = np.argsort(-hidden, kind="stable")[:DIVIDED_PER_PASS]
+    if hidden[worst[: cap - 1]].sum() <= tolerance * impurity:
+        return worst[:0]
+    return np.sort(worst[hidden[worst] > 0])
 
 
 def bin_table(spark: SparkSession, bins: Mapping[str, Bins]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from riskloom.enterprise import AMOUNTS, SCREENED, TEXTS
 from riskloom.features import FEATURES
-from riskloom.operators.binning import Bins, bins_from_counts, tree_bins
+from riskloom.operators.binning import Bins, approximate_tree_bins, bins_from_counts, tree_bins
 from riskloom.operators.encoding import STATISTICS
 from riskloom.operators.roc import roc_auc
 from riskloom.operators.scorecard import Scorecard, fit_scorecard
@@ -131,6 +131,18 @@ def test_approximate_bins_are_counted_exactly_and_nearly_as_pure(spark, data_roo
         assert impurity(bins) <= 1.02 * impurity(exact[exact.feature == name])
 
 
+@pytest.mark.parametrize("noise", ["false", "id % 1700 = 0"], ids=["alone", "among others"])
+def test_approximate_bins_find_a_narrow_band_of_positives(spark, noise):
+    label = f"int(id BETWEEN 150007 AND 150126 OR {noise}) AS label"
+    rows = spark.range(200_000).selectExpr("sqrt(id) AS x", "double(NULL) AS empty", label)
+    fitted = [fit(rows, {"x": 25, "empty": 25}, 9) for fit in (tree_bins, approximate_tree_bins)]
+    exact, found = (
+        sum(p * n / (p + n) for p, n in zip(bins["x"].positives, bins["x"].negatives))
+        for bins in fitted
+    )
+    assert found <= 1.02 * exact and list(fitted[1]) == ["x"]
+
+
 @of_jobs(scorecards.binned_woe)
 def test_binned_woe(run):
     rows, card = plain(run.data_dir)
