@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from riskloom.functions.sql import INFINITY, array_literal, literal, literals, quoted
 
 _CLOCK = r"r'\A *[+-]?[0-9]+ *: *[+-]?[0-9]+ *\z'"
+# Up to this many edges are compiled into comparisons; more are searched in an array.
+_MAX_INLINE_EDGES = 32
 
 
 def is_finite(column: str) -> str:
@@ -67,8 +69,15 @@ def bucket_of(column: str, edges: Sequence[str | float | int]) -> str:
 
     A value equal to an edge falls in the bucket that the edge closes. Null falls in bucket 0.
     """
-    if not edges:
-        return "0"
+
+    def between(low: int, high: int) -> str:
+        if (middle := (low + high) // 2) == high:
+            return str(low)
+        is_above = f"{quoted(column)} > {literal(edges[middle])}"
+        return f"IF({is_above}, {between(middle + 1, high)}, {between(low, middle)})"
+
+    if len(edges) <= _MAX_INLINE_EDGES:
+        return between(0, len(edges))
     steps = [1 << power for power in reversed(range(len(edges).bit_length()))]
     is_below = f"try_element_at({array_literal(edges)}, _found + _step) < {quoted(column)}"
     advance = f"(_found, _step) -> IF({is_below}, _found + _step, _found)"
