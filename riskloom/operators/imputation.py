@@ -49,13 +49,16 @@ def donor_pairs(
     predictors: Sequence[str],
     k: int,
     key: str = "id",
-    reach: float = 1.0,
+    certain: int | None = None,
 ) -> DataFrame:
-    """Each recipient's key with the ``donor_id`` and ``distance`` of its ``k`` nearest donors."""
+    """Each recipient's key with the ``donor_id`` and ``distance`` of its ``k`` nearest donors.
+
+    Given ``certain``, only that many are sure to be the very nearest.
+    """
     numbers = _numbers(rows, key, [target, *predictors])
     space = _Space(numbers, target, predictors)
     _, recipients = null_split(space.locate(numbers), target)
-    found = nearest_neighbours(recipients, space.donors, space.scales, k, key, reach=reach)
+    found = nearest_neighbours(recipients, space.donors, space.scales, k, key, certain=certain)
     matched = lookup(project(recipients, [key, *space.scales]), found, list(space.scales))
     pairs = project(matched, [key], {"donor": "explode(neighbours)"})
     return project(

@@ -21,16 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.functions.batches import matrix
-from riskloom.functions.sql import (
-    INFINITY,
-    aggregate,
-    extend,
-    listed,
-    literal,
-    project,
-    quoted,
-    window,
-)
+from riskloom.functions.sql import INFINITY, aggregate, extend, listed, project, quoted, window
 from riskloom.operators.boxes import BoxTree, squared_length
 from riskloom.operators.relational import complete_cases
 from riskloom.session import materialize, share
@@ -54,7 +45,7 @@ def nearest_neighbours(
     k: int,
     key: str = "id",
     carry: Sequence[str] = (),
-    reach: float = 1.0,
+    certain: int | None = None,
 ) -> DataFrame:
     """One row per distinct query point, with its ``neighbours``, nearest first.
 
@@ -63,10 +54,10 @@ def nearest_neighbours(
     the smaller key. With fewer than ``k`` donors all of them are listed. Queries with a null
     coordinate are left out.
 
-    A ``reach`` below 1 makes the search approximate and cheaper: it skips cells that only touch
-    the outer part of the radius, so no neighbour is over ``1 / reach`` times as far as need be.
+    With ``certain`` below ``k`` the search is approximate and cheaper. It looks only as far as it
+    takes to prove that many of the nearest, and fills up with the best donors met on the way.
     """
-    point = list(scales)
+    point, certain = list(scales), certain or k
     rank = f"row_number() {window(point, quoted(key))} AS _rank"
     eligible = project(donors, [*point, key, *carry]).selectExpr("*", rank).where(f"_rank <= {k}")
     donors = materialize(extend(eligible.drop("_rank"), {"cell": "0L"}))
@@ -76,16 +67,16 @@ def nearest_neighbours(
     size = donors.count()
     if size <= DONORS_PER_CELL:
         visits = extend(queries if size else queries.where("false"), {"cell": "0L"})
-        return _visit(visits, donors, scales, k, cells=1).drop("cell")
+        return _visit(visits, donors, scales, k, certain, cells=1).drop("cell")
 
     cells = min(MAX_CELLS, math.ceil(size / DONORS_PER_CELL))
     donors, tree = _divide(donors.drop("cell"), scales, size, cells)
     home = _route(queries, point, tree, _closest_cell)
-    first = materialize(_visit(home, donors, scales, k, cells))
-    radius = f"coalesce(try_element_at(neighbours, {k}).squared, {INFINITY})"
-    limits = {"radius": radius, "reach": f"{radius} * {literal(float(reach) ** 2)}", "home": "cell"}
+    first = materialize(_visit(home, donors, scales, k, certain, cells))
+    squared = f"IF(size(neighbours) < {k}, {INFINITY}, neighbours[{{}} - 1].squared)".format
+    limits = {"radius": squared(k), "reach": squared(certain), "home": "cell"}
     onward = _route(project(first, point, limits), point, tree, _cells_in_reach)
-    second = _visit(onward.where("cell <> home"), donors, scales, k, cells)
+    second = _visit(onward.where("cell <> home"), donors, scales, k, certain, cells)
     best = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
     return aggregate(first.unionByName(second), point, {"neighbours": best})
 
@@ -131,7 +122,12 @@ def _route(rows: DataFrame, point: Sequence[str], tree: Broadcast, choose: _Choi
 
 
 def _visit(
-    visits: DataFrame, donors: DataFrame, scales: Mapping[str, float], k: int, cells: int
+    visits: DataFrame,
+    donors: DataFrame,
+    scales: Mapping[str, float],
+    k: int,
+    certain: int,
+    cells: int,
 ) -> DataFrame:
     """For each visit that finds any, the cell's nearest donors within the visit's ``radius``."""
     point, units = list(scales), np.array(list(scales.values()))
@@ -141,7 +137,7 @@ def _visit(
         residents = residents.sort_by(payload[0][0]).combine_chunks()
         radii = visitors["radius"].to_numpy()
         visitor, resident, squared = _nearest(
-            matrix(visitors, point), radii, matrix(residents, point), units, k
+            matrix(visitors, point), radii, matrix(residents, point), units, k, certain
         )
         fields = {name: residents[name].chunk(0).take(resident) for name, _ in payload}
         found = pa.StructArray.from_arrays([squared, *fields.values()], ["squared", *fields])
@@ -169,27 +165,41 @@ def _visit(
 
 
 def _nearest(
-    queries: np.ndarray, radii: np.ndarray, donors: np.ndarray, scales: np.ndarray, k: int
+    queries: np.ndarray,
+    radii: np.ndarray,
+    donors: np.ndarray,
+    scales: np.ndarray,
+    k: int,
+    certain: int,
 ) -> tuple[np.ndarray, ...]:
     """Query, donor and distance of each query's best ``k`` donors; ties go to the earlier donor."""
     tree, order, (starts, stops) = BoxTree.build(donors, scales, _LEAF_SIZE)
     donors, found = donors.take(order, axis=1), []
+    width = min(len(order), 2 * (k + _LEAF_SIZE))
     for first in range(0, queries.shape[1], _QUERIES_AT_ONCE):
         asked = slice(first, first + _QUERIES_AT_ONCE)
         points, radius = queries[:, asked], radii[asked]
-        if len(order) >= k:
-            width = min(len(order), 2 * (k + _LEAF_SIZE))
-            left = np.clip(starts[tree.closest_leaf(points)] - width // 3, 0, len(order) - width)
-            nearby = donors.take(left[:, None] + np.arange(width), axis=1)
-            squared = squared_length(points[:, :, None] - nearby, scales)
-            radius = np.minimum(radius, np.partition(squared, k - 1)[:, k - 1])
-        query, leaves, _ = tree.leaves_within(points, radius)
+        # The donors around a query's closest leaf come first, and limit the search for others.
+        left = np.clip(starts[tree.closest_leaf(points)] - width // 3, 0, len(order) - width)
+        nearby = donors.take(left[:, None] + np.arange(width), axis=1)
+        around, reach = squared_length(points[:, :, None] - nearby, scales), radius
+        if width >= k:
+            ranks = [certain - 1, k - 1]
+            reach, radius = np.minimum(radius, np.partition(around, ranks)[:, ranks].T)
+        query, offset = np.nonzero(around <= radius[:, None])
+        close = query, left[query] + offset, around[query, offset]
+
+        query, leaves, _ = tree.leaves_within(points, reach)
         sizes = stops[leaves] - starts[leaves]
         query = np.repeat(query, sizes)
         donor = np.arange(len(query)) + np.repeat(stops[leaves] - np.cumsum(sizes), sizes)
+        is_new = (donor < left[query]) | (donor >= left[query] + width)
+        query, donor = query[is_new], donor[is_new]
         squared = squared_length((a[query] - b[donor] for a, b in zip(points, donors)), scales)
-        near = np.flatnonzero(squared <= radius[query])
-        near = near[np.lexsort((order[donor[near]], squared[near], query[near]))]
+        further = (line[squared <= radius[query]] for line in (query, donor, squared))
+
+        query, donor, squared = map(np.concatenate, zip(close, further))
+        near = np.lexsort((order[donor], squared, query))
         near = near[np.arange(len(near)) - np.searchsorted(query[near], query[near]) < k]
         found.append((first + query[near], order[donor[near]], squared[near]))
     return tuple(map(np.concatenate, zip(*found)))

@@ -1,5 +1,6 @@
 """Filling missing amounts with medians, or from the most similar enterprises."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,10 @@ from riskloom.operators.medians import (
 )
 from riskloom.operators.relational import complete_cases
 from riskloom.operators.scaling import deviations
+from riskloom.session import materialize
 from riskloom.sources.inputs import read_enterprises
 from riskloom.sources.outputs import Outputs
 
-# The share of its search radius within which the approximate search looks into other cells.
-_APPROXIMATE_REACH = 0.6
-
 
 def _read_amounts(spark: SparkSession, data_dir: str, amounts: Sequence[str]) -> DataFrame:
     cleaned = {name: finite(name) for name in amounts}
@@ -49,18 +48,19 @@ def nearest_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return donor_pairs(_read_amounts(spark, data_dir, CAPITAL_AND_TAXES), "capital", TAXES, DONORS)
 
 
-def approx_nearest_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List near donors with a shorter search, which misses a few at the edge of its radius."""
+def approx_nearest_donors(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
+    """List near donors by a shorter search; a share ``recall`` of each list is sure to be right."""
     amounts = _read_amounts(spark, data_dir, CAPITAL_AND_TAXES)
-    return donor_pairs(amounts, "capital", TAXES, DONORS, reach=_APPROXIMATE_REACH)
+    return donor_pairs(amounts, "capital", TAXES, DONORS, certain=math.ceil(recall * DONORS))
 
 
 def _publish_imputed(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str, targets: Sequence[str]
 ) -> DataFrame:
     filled = impute(read_enterprises(spark, data_dir), targets, CAPITAL_AND_TAXES, DONORS)
-    Outputs(spark, out_dir).publish_apart(name, filled.drop("imputed"))
-    return filled
+    stored = materialize(filled)
+    Outputs(spark, out_dir).publish_apart(name, stored.drop("imputed"))
+    return stored
 
 
 def knn_impute_capital(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

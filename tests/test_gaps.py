@@ -1,6 +1,7 @@
 """Medians, the nearest-neighbour join and imputation."""
 
 import statistics
+from functools import partial
 
 import numpy as np
 import pytest
@@ -87,13 +88,25 @@ def test_neighbours_equal_exhaustive_search(spark, monkeypatch, donors_per_cell,
         assert [tuple(donor) for donor in nearest] == list(zip(squared[best], keys[best]))
 
 
-def test_approximate_donors_are_nearly_all_true_ones(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "DONORS_PER_CELL", 300)
+def test_a_shorter_search_is_right_about_the_nearest_and_misses_some_others(spark):
+    points = spark.range(3000).selectExpr("id", *(f"double(hash(id, {n})) AS x{n}" for n in (1, 2)))
+    search = partial(neighbours.nearest_neighbours, points, points, {"x1": 1.0, "x2": 1.0}, 35)
+    exact, short = (
+        np.array([[donor.id for donor in row.neighbours] for row in sorted(found.collect())])
+        for found in (search(), search(certain=20))
+    )
+    assert (short[:, :20] == exact[:, :20]).all() and (short != exact).any()
+
+
+@pytest.mark.parametrize("many_cells", [False, True], ids=["as shipped", "many cells"])
+def test_approximate_donors_are_nearly_all_true_ones(spark, medium_dir, monkeypatch, many_cells):
+    if many_cells:
+        monkeypatch.setattr(neighbours, "DONORS_PER_CELL", 300)
     exact = run_sql(medium_dir, gaps_sql.NEAREST_DONORS).to_pandas()
     found = gaps.approx_nearest_donors(spark, medium_dir).toPandas()
     assert found.groupby("id").donor_id.nunique().equals(exact.groupby("id").donor_id.nunique())
     radius = found.id.map(exact.groupby("id").distance.max())
-    assert (found.distance <= radius * (1 + 1e-9)).mean() >= 0.9
+    assert (found.distance <= radius * (1 + 1e-9)).groupby(found.id).mean().min() >= 0.9
     shared = found.merge(exact, on=["id", "donor_id"])
     assert np.allclose(shared.distance_x, shared.distance_y, rtol=1e-9, atol=0)
 
