@@ -1,5 +1,6 @@
 """Joins that hold up when a table is of unknown size or its rows crowd on a few keys."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ HOT_KEY_SAMPLE = 0.01
 
 _MAX_HOT_KEYS = 2000
 _MAX_SALTS = 4096
+_UNHASHABLE = re.compile("map<|variant")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -61,20 +63,42 @@ def lookup_values(
 def match_all(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join on keys without nulls, which either side may repeat any number of times.
 
-    Each side's frequent keys are spread over several tasks, and the other side's rows of those keys
-    are copied to all of them.
+    A key with many combinations is joined in a grid: each side's rows are dealt along one axis and
+    copied along the other, so that every cell makes a small and equal share of the result.
     """
-    row_salts, other_salts = _salts(rows, on), _salts(others, on)
-    if not (row_salts or other_salts):
-        return rows.join(others, list(on), "left")
-    row_salts, other_salts = row_salts or "1", other_salts or "1"
-    rows = _copied(_spread(rows, row_salts, "_row_salt"), other_salts, "_other_salt")
-    others = _copied(_spread(others, other_salts, "_other_salt"), row_salts, "_row_salt")
-    marked = others.selectExpr("*", "true AS _is_match")
-    joined = rows.join(marked, [*on, "_row_salt", "_other_salt"], "left")
-    # A key that is frequent in ``others`` has a match, even if one of its copies finds none.
-    kept = joined.where(f"_is_match OR {other_salts} = 1")
-    return kept.drop("_row_salt", "_other_salt", "_is_match")
+    on, spark = list(on), rows.sparkSession
+    grids = materialize(_grids(rows, others, on))
+    (cells,) = grids.selectExpr("sum(_height * _width)").first()
+    if not cells:
+        return rows.join(others, on, "left")
+    grids, cell = sized(grids), [*on, "_y", "_x"]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(cells, max(partitions, 4 * spark.sparkContext.defaultParallelism))
+
+    def in_cells(side: DataFrame, axis: str, length: str, across: str, copies: str) -> DataFrame:
+        turn = f"int(pmod(xxhash64(monotonically_increasing_id()), {length})) AS {axis}"
+        # Turns tell exact copies apart. They are stored, as a retried task might give others.
+        dealt = materialize(side.join(grids, on).selectExpr("*", turn))
+        return _copied(dealt, copies, across).repartition(tasks, *cell)
+
+    marked = in_cells(others.selectExpr("*", "true AS _is_match"), "_x", "_width", "_y", "_height")
+    crowded = in_cells(rows, "_y", "_height", "_x", "_width").join(
+        marked.drop("_height", "_width").hint("merge"), cell, "left"
+    )
+    plain = rows.join(grids, on, "left_anti").join(others.join(grids, on, "left_anti"), on, "left")
+    # A key that is divided in ``others`` has a match, even if one of its cells is empty.
+    return plain.union(project(crowded.where("_is_match OR _width = 1"), plain.columns))
+
+
+def _grids(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``_height`` and ``_width`` of each key that is too much for one task."""
+    sides = project(rows, on, {"_is_row": "true"}).union(project(others, on, {"_is_row": "false"}))
+    sizes = {"_rows": "count_if(_is_row)", "_others": "count_if(NOT _is_row)"}
+    counts = aggregate(sides, on, {name: f"greatest({size}, 1D)" for name, size in sizes.items()})
+    cells = f"least(ceil(_rows * _others / {ROWS_PER_SALT}), {_MAX_SALTS})"
+    height = f"least({cells}, ceil(sqrt({cells} * _rows / _others)))"
+    shape = {"_height": f"int({height})", "_width": f"int(ceil({cells} / {height}))"}
+    return project(counts.where(f"{cells} > 1"), on, shape)
 
 
 def _bytes(table: DataFrame) -> str:
@@ -114,7 +138,8 @@ def _salts(rows: DataFrame, on: Sequence[str]) -> str | None:
 
 def _spread(rows: DataFrame, salts: str, name: str) -> DataFrame:
     # The partition tells exact copies apart and, unlike a random number, survives a retry.
-    return rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {salts}) AS {name}")
+    hashable = listed(column for column, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    return rows.selectExpr("*", f"pmod(hash({hashable}, spark_partition_id()), {salts}) AS {name}")
 
 
 def _copied(rows: DataFrame, salts: str, name: str) -> DataFrame:

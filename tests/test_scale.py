@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from riskloom import features
-from riskloom.operators import lookup, neighbours, running
+from riskloom.operators import lookup, neighbours, running, scores
 from riskloom.plans import derivation, evaluation, gaps, screening, splitting, training
 from riskloom.session import materialize
 from riskloom.sources.inputs import read_input, read_training
@@ -77,6 +77,13 @@ def test_a_key_that_is_frequent_on_either_side_is_spread(spark, monkeypatch, set
     assert Counter(matched.collect()) == Counter(rows.join(others, "key", "left").collect())
 
 
+def test_the_combinations_of_a_repeated_id_are_spread(spark):
+    once = spark.range(100).selectExpr("id", "0.5D AS label")
+    repeated = once.union(spark.range(0, 4999, 1, 1).selectExpr("7L", "0.5D"))
+    aligned = scores.align({"a": once, "b": repeated, "c": repeated})
+    assert aligned.count() == 5000**2 + 99 and largest_share(aligned) < 0.25
+
+
 @pytest.mark.parametrize(
     "job",
     [
