@@ -6,19 +6,24 @@ with their spread, and are exactly zero for a constant column, whose correlation
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.batches import matrix
-from riskloom.functions.sql import aggregate, literals, project
-from riskloom.session import materialize, small_table
+from riskloom.functions.sql import aggregate, literals, project, quoted
+from riskloom.functions.values import is_finite
+from riskloom.operators import lookup
+from riskloom.session import materialize
 
+# A task works on the pairs between two sets of at most this many series at a time.
+SERIES_PER_TILE = 512
+
+_BYTES_PER_PAIR = 64
 _MOMENT_SCHEMA = (
     "x INT, y INT, n BIGINT, mean_x DOUBLE, mean_y DOUBLE, "
     "spread_x DOUBLE, spread_y DOUBLE, joint DOUBLE"
@@ -73,20 +78,41 @@ def _merge(first: _Moments, second: _Moments) -> _Moments:
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (_measure(matrix(batch, range(batch.num_columns))) for batch in batches)
     if first := next(parts, None):
-        n, mean, spread, joint = reduce(_merge, parts, first)
-        x, y = (index.astype(np.int32) for index in np.nonzero(np.triu(n)))
-        yield pa.record_batch(
-            {
-                "x": x,
-                "y": y,
-                "n": n[x, y].astype(np.int64),
-                "mean_x": mean[x, y],
-                "mean_y": mean[y, x],
-                "spread_x": spread[x, y],
-                "spread_y": spread[y, x],
-                "joint": joint[x, y],
-            }
-        )
+        yield _pair_rows(reduce(_merge, parts, first), np.arange(len(first.n)))
+
+
+def _pair_rows(moments: _Moments, places: np.ndarray, wanted=True) -> pa.RecordBatch:
+    """A row for each ``wanted`` pair that has values, named by its ``places``."""
+    n, mean, spread, joint = moments
+    x, y = np.nonzero(np.triu(n * wanted))
+    return pa.record_batch(
+        {
+            "x": places[x].astype(np.int32),
+            "y": places[y].astype(np.int32),
+            "n": n[x, y].astype(np.int64),
+            "mean_x": mean[x, y],
+            "mean_y": mean[y, x],
+            "spread_x": spread[x, y],
+            "spread_y": spread[y, x],
+            "joint": joint[x, y],
+        }
+    )
+
+
+def _tile_moments(names: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of rows that each list some series with their values."""
+    for (cells,) in (batch.columns for batch in batches):
+        series, values = (field.to_numpy() for field in cells.flatten().flatten())
+        rows = np.arange(len(cells)).repeat(cells.value_lengths().to_numpy())
+        places = names.searchsorted(series)
+        tiles = places // SERIES_PER_TILE
+        for first, second in combinations_with_replacement(np.unique(tiles), 2):
+            chosen = (tiles == first) | (tiles == second)
+            present = np.unique(places[chosen])
+            lines = np.full((len(present), len(cells)), np.nan)
+            lines[present.searchsorted(places[chosen]), rows[chosen]] = values[chosen]
+            across = np.outer(*(present // SERIES_PER_TILE == tile for tile in (first, second)))
+            yield _pair_rows(_measure(lines), present, across)
 
 
 def pool_moments(parts: DataFrame, names: Sequence[str | int]) -> DataFrame:
@@ -95,22 +121,24 @@ def pool_moments(parts: DataFrame, names: Sequence[str | int]) -> DataFrame:
     Each part describes some rows of a pair of places ``x <= y`` in ``names``. The result has a row
     for every ordered pair: its places, ``column_x``, ``column_y``, ``n`` and ``r``.
     """
-    parts = parts.where("n > 0")
+    parts, count = parts.where("n > 0"), len(names)
+    strategy = "broadcast" if _BYTES_PER_PAIR * count**2 / 2 <= lookup.BROADCAST_BYTES else "merge"
     centres = {
         f"centre_{side}": f"""IF(min(mean_{side}) = max(mean_{side}), min(mean_{side}),
                                  sum(n * mean_{side}) / sum(n))"""
         for side in "xy"
     }
-    one_per_pair = F.broadcast(aggregate(parts, ["x", "y"], centres))
+    one_per_pair = aggregate(parts, ["x", "y"], centres).hint(strategy)
     step_x, step_y = "(mean_x - centre_x)", "(mean_y - centre_y)"
     r = f"""try_divide(sum(joint + n * {step_x} * {step_y}),
                        sqrt(sum(spread_x + n * {step_x} * {step_x}))
                        * sqrt(sum(spread_y + n * {step_y} * {step_y})))"""
     pooled = aggregate(parts.join(one_per_pair, ["x", "y"]), ["x", "y"], {"n": "sum(n)", "r": r})
-    ordered = ((x, y, min(x, y), max(x, y)) for x, y in product(range(len(names)), repeat=2))
-    pairs = small_table(parts.sparkSession, ordered, "x INT, y INT, low INT, high INT")
+    places = {"x": f"int(id DIV {count})", "y": f"int(id % {count})"}
+    ordered = project(parts.sparkSession.range(count**2), (), places)
+    pairs = ordered.selectExpr("*", "least(x, y) AS low", "greatest(x, y) AS high")
     return project(
-        pairs.join(F.broadcast(pooled.toDF("low", "high", "n", "r")), ["low", "high"], "left"),
+        pairs.join(pooled.toDF("low", "high", "n", "r").hint(strategy), ["low", "high"], "left"),
         ("x", "y"),
         {
             "column_x": f"array({literals(names)})[x]",
@@ -125,3 +153,16 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` of every ordered pair of columns, ignoring null, NaN and infinite values."""
     parts = project(rows, columns).mapInArrow(_task_moments, _MOMENT_SCHEMA)
     return pool_moments(materialize(parts), columns)
+
+
+def pearson_of_series(rows: DataFrame, key: str, series: str, value: str) -> DataFrame:
+    """``pearson_matrix`` for a table with a row per ``key`` and numbered ``series``.
+
+    Each key's values are gathered once, as a list, so that no row is made per key and pair. Copies
+    of a row merge on the way.
+    """
+    names = sorted(name for (name,) in project(rows, [series]).distinct().collect())
+    cells = {"cells": f"collect_set(struct({quoted(series)}, {quoted(value)}))"}
+    lists = aggregate(rows.where(is_finite(value)), [key], cells).select("cells")
+    parts = lists.mapInArrow(partial(_tile_moments, np.array(names)), _MOMENT_SCHEMA)
+    return pool_moments(materialize(parts), names)

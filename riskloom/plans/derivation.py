@@ -7,6 +7,7 @@ from riskloom.features import derive, record_columns
 from riskloom.functions.sql import project
 from riskloom.operators.derivation import add_period_deltas, clocks_as_numbers
 from riskloom.operators.relational import project_columns
+from riskloom.session import materialize
 from riskloom.sources.inputs import read_enterprises, read_input, read_training
 from riskloom.sources.outputs import Outputs
 
@@ -26,7 +27,7 @@ def derive_train_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the training records as CSV, with scope count, total tax, ratios and labels added."""
-    derived = derived_train(spark, data_dir)
+    derived = materialize(derived_train(spark, data_dir))
     Outputs(spark, out_dir).publish_csv("train_derived_csv", derived)
     return derived
 

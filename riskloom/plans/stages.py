@@ -8,6 +8,7 @@ from riskloom.features import enterprise_scorecard, model_ready, scorecard_input
 from riskloom.functions.sql import project
 from riskloom.operators.relational import stack, table_shape, union_all, unstack
 from riskloom.plans.derivation import derived_test, derived_train
+from riskloom.sources.inputs import input_version
 from riskloom.sources.outputs import Outputs
 
 STAGES = ("train_derived", "test_derived", "train_ready", "test_ready")
@@ -18,11 +19,12 @@ def run_stages(
 ) -> DataFrame:
     """Store the stages up to ``last_stage``, reusing those that an earlier run completed.
 
-    Returns the shape of each stored stage, its number of labelled rows and whether it was reused.
+    A stage that was made from other input files is built again. Returns the shape of each stored
+    stage, its number of labelled rows and whether it was reused.
     """
     if last_stage not in STAGES:
         raise ValueError(f"unknown stage {last_stage!r}; the stages are {', '.join(STAGES)}")
-    outputs = Outputs(spark, out_dir)
+    outputs, version = Outputs(spark, out_dir), input_version(spark, data_dir)
 
     @cache
     def ready() -> tuple[DataFrame, DataFrame]:
@@ -39,9 +41,7 @@ def run_stages(
     reports = []
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         table = outputs.table(stage)
-        reused = table.exists()
-        if not reused:
-            table.replace(builders[stage]())
+        reused = table.ensure(version, builders[stage])
         reports.append(_report(stage, table.read(), reused))
     return union_all(reports)
 

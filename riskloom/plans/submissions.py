@@ -1,11 +1,16 @@
 """Comparing, blending and exporting the scores of finished models."""
 
+import posixpath
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.enterprise import BLEND_WEIGHTS
-from riskloom.functions.sql import project
+from riskloom.functions.sql import extend, literal, literals, project
 from riskloom.operators import scores
+from riskloom.operators.correlation import pearson_matrix
 from riskloom.session import materialize
+from riskloom.sources.csv_files import read_score_file
 from riskloom.sources.inputs import read_input
 from riskloom.sources.outputs import Outputs
 
@@ -46,6 +51,39 @@ def blend_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Outputs(spark, out_dir).publish_scores("blend", blended)
 
 
+def blend_submissions(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    paths: Sequence[str] = (),
+    weights: Sequence[float] | None = None,
+) -> DataFrame:
+    """Compare any two or more ``ID,Label`` files or folders, and publish their weighted ``blend``.
+
+    Relative ``paths`` start at ``base_dir``, and the weights are equal unless given. The last file
+    fixes the ids. Returns the scores side by side with the blend as ``label`` and the correlation
+    of each pair as ``r_12`` and so on, which is also published as ``blend_correlations``.
+    """
+    if len(paths) < 2 or len(weights or paths) != len(paths):
+        raise ValueError("name two or more score files, and a weight for each or for none")
+    places = (path if "://" in path else posixpath.join(base_dir, path) for path in paths)
+    files = [read_score_file(spark, place) for place in places]
+    blended = materialize(scores.blend(files, weights or [1 / len(paths)] * len(paths)))
+    outputs, named = Outputs(spark, out_dir), f"array({literals(paths)})"
+    outputs.publish_scores("blend", blended)
+
+    pairs = pearson_matrix(blended, blended.drop("id", "label").columns).where("x < y")
+    files_of_pair = {"path_x": f"{named}[x]", "path_y": f"{named}[y]"}
+    report = project(pairs, ("x", "y", "n", "r"), files_of_pair)
+    report = outputs.publish("blend_correlations", report)
+    digits = len(str(len(paths)))
+    correlations = {
+        f"r_{pair.x + 1:0{digits}}{pair.y + 1:0{digits}}": f"double({literal(pair.r)})"
+        for pair in sorted(report.collect())
+    }
+    return extend(blended, correlations)
+
+
 def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the first model's scores in id order, with exactly one row per test enterprise.
 

@@ -1,13 +1,12 @@
 """UTF-8 CSV with a header: stored stages, score files and tables under their source names."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom import enterprise
 from riskloom.functions.sql import literals, project, quoted
-from riskloom.sources.store import Table
+from riskloom.sources import files
+from riskloom.sources.store import MARKER, mark_complete, marked_schema
 
 # Words that stand for a missing value in delivered files.
 MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
@@ -44,28 +43,42 @@ def read_csv(
     return reader.options(**options).csv(paths, struct)
 
 
-class CsvTable(Table):
-    """A table stored as CSV files."""
+class CsvTable:
+    """A folder of CSV files in which any reader finds the rows of the last complete write only."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def read(self) -> DataFrame:
+        """The rows, with the types that they were written with."""
+        schema = marked_schema(self.spark, self.path)
+        return read_csv(self.spark, self.path, schema, lineSep=_LINE_END)
+
+    def replace(self, rows: DataFrame) -> "CsvTable":
+        """Make ``rows`` the whole table. A folder that holds anyone else's files is refused."""
+        names = {path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.path}/*")}
+        is_own = MARKER in names and all(name.startswith(("part-", "_", ".")) for name in names)
+        if names and not is_own:
+            raise FileExistsError(f"{self.path} holds files that were not published there")
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        if partition_by:
-            raise ValueError("a CSV table cannot be partitioned")
-        write_csv(rows, folder)
+        def write(draft: str) -> None:
+            write_csv(rows, draft)
+            mark_complete(rows, draft)
 
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, folders, schema, lineSep=_LINE_END)
+        files.supersede(self.spark, self.path, write)
+        return self
 
 
 def read_score_file(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read ``ID,Label`` files as ``(id, label)``."""
-    return read_csv(spark, paths, SCORE_FILE_SCHEMA).toDF("id", "label")
+    """Read ``ID,Label`` files as ``(id, label)``. Any other header is an error."""
+    return read_csv(spark, paths, SCORE_FILE_SCHEMA, enforceSchema=False).toDF("id", "label")
 
 
 def publish_scores(scores: DataFrame, path: str) -> DataFrame:
     """Publish ``(id, label)`` as ``ID,Label`` files and return the rows as read back."""
-    spark = scores.sparkSession
-    table = CsvTable(spark, path).replace(scores.selectExpr("id AS ID", "label AS Label"))
-    return read_score_file(spark, table.folders())
+    CsvTable(scores.sparkSession, path).replace(scores.selectExpr("id AS ID", "label AS Label"))
+    return read_score_file(scores.sparkSession, path)
 
 
 def table_name(source_name: str) -> str:
@@ -82,10 +95,12 @@ def read_source_csv(spark: SparkSession, path: str, types: dict[str, str]) -> Da
     """Read a CSV table by its header, in any column order, and give the columns table names.
 
     Columns that ``types`` does not name are amounts. A value that is neither of its type nor a
-    word for "missing" is an error. Text may hold line breaks, so each file is read by one task;
-    ``deliveries`` is the reader that splits large files and sets bad lines aside.
+    word for "missing" is an error, and so is a file whose header differs from the others'. Large
+    files are split among tasks, unless a first pass finds a line break inside quotes.
     """
-    texts = spark.read.options(**_DIALECT, multiLine="string" in types.values()).csv(path)
+    is_left_open = """regexp_count(value, '"') % 2 = 1"""
+    has_breaks = not spark.read.text(path).where(is_left_open).isEmpty()
+    texts = spark.read.options(**_DIALECT, multiLine=has_breaks, enforceSchema=False).csv(path)
     texts = texts.toDF(*map(table_name, texts.columns))
     typed = {
         name: f"CAST({present_text(quoted(name))} AS {types.get(name, 'double')})"

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on Hadoop paths."""
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -38,12 +39,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     _rename(spark, f"{path}.draft", path)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under the paths; none is opened."""
+    found = spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
+    return found.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def create_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Unless the folder exists, let ``write`` fill a hidden draft, which then appears whole."""
     if not matching(spark, folder):
-        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        write(draft)
-        _rename(spark, draft, folder)
+        supersede(spark, folder, write)
+
+
+def supersede(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a hidden draft, which then takes the folder's name.
+
+    An earlier folder of that name is kept beside it, as ``_earlier-NAME-TIME``.
+    """
+    parent, slash, name = folder.rpartition("/")
+    draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+    write(draft)
+    if matching(spark, folder):
+        _rename(spark, folder, f"{parent}{slash}_earlier-{name}-{time.time_ns()}")
+    _rename(spark, draft, folder)
 
 
 def _rename(spark: SparkSession, draft: str, path: str) -> None:

@@ -85,6 +85,12 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows if rows.columns == list(types) else project(rows, [*types, *further])
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present state of the records and labels, which changes when a file does."""
+    tables = f"{data_dir}/{{enterprise_train,enterprise_test,train_labels}}.{{parquet,csv}}"
+    return files.fingerprint(spark, [tables])
+
+
 def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training record with its label as it stands, null if it has none."""
     labels = read_input(spark, data_dir, "train_labels")

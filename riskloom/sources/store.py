@@ -7,7 +7,7 @@ contents, and nothing is ever deleted: ``superseded`` names the folders that are
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from riskloom.operators.relational import newest_per_key
 from riskloom.sources import files
 
-_MARKER = "_schema.json"
+MARKER = "_schema.json"
 _TAG = re.compile(r"[\w-]*")
 _FOLDER = re.compile(r"(\d+)-(full|part)(?:-([\w-]+))?")
 
@@ -28,6 +28,16 @@ class _Write(NamedTuple):
     folder: str
 
 
+def mark_complete(rows: DataFrame, folder: str) -> None:
+    """Record that all of ``rows`` have been written to a folder, and with which schema."""
+    files.write_text(rows.sparkSession, f"{folder}/{MARKER}", rows.schema.json())
+
+
+def marked_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema that ``mark_complete`` recorded."""
+    return StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{MARKER}")))
+
+
 class Table:
     """A Parquet table: its last complete ``replace`` and the complete ``append`` calls since."""
 
@@ -57,37 +67,37 @@ class Table:
         folders = self.folders()
         if not folders:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        stored = files.read_text(self.spark, f"{folders[-1]}/{_MARKER}")
-        return self._load(folders, StructType.fromJson(json.loads(stored)))
+        schema = marked_schema(self.spark, folders[-1])
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
     ) -> "Table":
         """Make ``rows`` the whole table. A write whose tag has already completed is skipped."""
-        return self._write(rows, "full", tag, partition_by)
+        return self if tag and self.has(tag) else self._write(rows, "full", tag, partition_by)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Add ``rows``. A write whose tag has already completed is skipped."""
-        return self._write(rows, "part", tag, ())
+        return self if tag and self.has(tag) else self._write(rows, "part", tag)
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        rows.write.partitionBy(*partition_by).parquet(folder)
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+    def ensure(self, tag: str, build: Callable[[], DataFrame]) -> bool:
+        """Replace the rows with ``build()``, unless the current ones have this tag; true if so."""
+        is_current = [write.tag for write in self._current()] == [tag]
+        if not is_current:
+            self._write(build(), "full", tag)
+        return is_current
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str]
+        self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()
     ) -> "Table":
         if not _TAG.fullmatch(tag or ""):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        if not (tag and self.has(tag)):
-            started = self._writes(files.matching(self.spark, f"{self.path}/*"))
-            number = started[-1].number + 1 if started else 1
-            folder = f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
-            self._save(rows, folder, partition_by)
-            files.write_text(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
+        started = self._writes(files.matching(self.spark, f"{self.path}/*"))
+        number = started[-1].number + 1 if started else 1
+        folder = f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        mark_complete(rows, folder)
         return self
 
     def _writes(self, folders: list[str]) -> list[_Write]:
@@ -99,7 +109,7 @@ class Table:
         )
 
     def _completed(self) -> list[_Write]:
-        markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
+        markers = files.matching(self.spark, f"{self.path}/*/{MARKER}")
         return self._writes([marker.rpartition("/")[0] for marker in markers])
 
     def _current(self) -> list[_Write]:
@@ -137,9 +147,11 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        if len(self.folders()) == 1:
-            return self.history()
-        return newest_per_key(self.history(), self.key, self.newest_by)
+        return self.history() if len(self.folders()) == 1 else self.resolve(self.history())
+
+    def resolve(self, history: DataFrame) -> DataFrame:
+        """One row per key from all of its stored ones."""
+        return newest_per_key(history, self.key, self.newest_by)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> "KeyedTable":
         """Merge in a batch that has at most one row per key."""

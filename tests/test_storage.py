@@ -12,14 +12,26 @@ from hypothesis import strategies as st
 
 from riskloom import cli
 from riskloom.enterprise import AMOUNTS, RECORD
-from riskloom.plans import derivation, filings, preparation, quality, screening, stages, submissions
+from riskloom.plans import (
+    derivation,
+    filings,
+    ingestion_sql,
+    preparation,
+    quality,
+    scoring,
+    scoring_sql,
+    screening,
+    stages,
+    submissions,
+    submissions_sql,
+)
 from riskloom.plans.scorecards import build_feature_table
 from riskloom.session import shared_folder, small_table
 from riskloom.sources.csv_files import CsvTable, read_csv, read_score_file
 from riskloom.sources.deliveries import source_header
 from riskloom.sources.inputs import SchemaError, read_input
 from riskloom.sources.store import KeyedTable, Table
-from tests.support import assert_same, stored
+from tests.support import assert_same, run_sql, stored
 
 
 def ids(table):
@@ -102,6 +114,16 @@ def test_inputs_may_be_csv_files_with_source_names_in_any_order(spark, small_dir
     assert_same(found.select("id", *AMOUNTS), original.select("id", *AMOUNTS))
 
 
+def test_one_large_csv_input_is_read_by_many_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "8192")
+    lines = [source_header(), *(f'{key},"a, ""b"""' + "," * 32 for key in range(2000))]
+    (tmp_path / "enterprise_test.csv").write_text("\r\n".join(lines), "utf-8-sig")
+    rows = read_input(spark, str(tmp_path), "enterprise_test")
+    found = rows.selectExpr("id", "enterprise_type", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(key, 'a, "b"') for key in range(2000)]
+    assert len({row.task for row in found}) > 5
+
+
 def test_absent_and_mistyped_columns_are_all_named(spark, small_dir, tmp_path):
     rows = read_input(spark, small_dir, "enterprise_test").drop("vat", "postcode")
     rows.selectExpr("*", "1 AS postcode").write.parquet(f"{tmp_path}/enterprise_test.parquet")
@@ -122,10 +144,61 @@ def test_a_rerun_replaces_the_earlier_output(spark, small_dir, awkward_dir, tmp_
     assert_same(published, derived.replace("", None))
 
 
+def test_any_reader_finds_only_the_newest_csv(spark, tmp_path):
+    table = CsvTable(spark, f"{tmp_path}/out").replace(spark.range(0, 9, 1, 3))
+    table.replace(table.read().where("id > 6"))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(spark.range(9).where("id < 8 OR raise_error('stopped') IS NULL"))
+    found = spark.read.csv(table.path, header=True, recursiveFileLookup=True)
+    assert sorted(found.collect()) == [("7",), ("8",)]
+
+
+def test_a_folder_with_someone_elses_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        CsvTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_any_score_files_are_compared_and_blended(spark, tmp_path):
+    scores = {"a.csv": "1,1\n2,3\n3,5", "b.csv": "1,8\n2,4\n9,0", "c.csv": "1,2\n2,2\n3,2\n4,"}
+    for name, lines in scores.items():
+        (tmp_path / name).write_text(f"ID,Label\n{lines}")
+    folder, paths = str(tmp_path), ["a.csv", "b.csv", f"{tmp_path}/c.csv"]
+    submissions.blend_submissions(spark, folder, folder, paths[:2])
+    found = submissions.blend_submissions(spark, folder, folder, paths, [0.5, 0.25, 0.25])
+    expected = [(1, 1, 8, 2, 3), (2, 3, 4, 2, 3), (3, 5, None, 2, None), (4, *[None] * 4)]
+    assert sorted(row[:5] for row in found.collect()) == expected
+    assert found.select("r_12", "r_13", "r_23").first() == (pytest.approx(-1), None, None)
+    assert_same(read_score_file(spark, f"{folder}/blend"), found.select("id", "label"))
+    with pytest.raises(ValueError, match="a weight for each"):
+        submissions.blend_submissions(spark, folder, folder, paths, [1])
+
+
+def test_comparing_publishes_a_preview(spark, awkward_dir, tmp_path):
+    submissions.compare_scores(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(awkward_dir, submissions_sql.FIRST_ALIGNED_SCORES)
+    assert_same(Table(spark, f"{tmp_path}/score_preview").read(), expected)
+
+
+def test_saved_members_are_recorded_with_their_cuts(spark, awkward_dir, tmp_path):
+    scoring.saved_ensemble_submission(spark, awkward_dir, str(tmp_path))
+    best = f"""SELECT model, max(best_round) AS best_round, max(auc) AS auc,
+        avg(max(auc)) OVER () AS mean_auc FROM ({scoring_sql.AUC_TRACES}) GROUP BY model"""
+    assert_same(Table(spark, f"{tmp_path}/saved_members").read(), run_sql(awkward_dir, best))
+
+
+def test_scoring_deliveries_quarantines_their_bad_lines(spark, awkward_dir, tmp_path):
+    scoring.score_delivered_csv(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(awkward_dir, ingestion_sql.REJECTED_LINES)
+    rejected = Table(spark, f"{tmp_path}/rejected_lines").read()
+    assert_same(rejected.select(expected.column_names), expected)
+
+
 def test_a_submission_is_ordered_and_its_problems_are_reported(spark, awkward_dir, tmp_path):
     scores = dict(submissions.export_submission(spark, awkward_dir, str(tmp_path)).collect())
     written = []
-    for part in sorted(tmp_path.glob("submission/*/*.csv")):
+    for part in sorted(tmp_path.glob("submission/*.csv")):
         header, *lines = part.read_text().splitlines()
         assert header == "ID,Label"
         written += [int(line.split(",")[0]) for line in lines]
@@ -202,6 +275,12 @@ def test_a_stopped_run_reuses_only_complete_stages(spark, awkward_dir, tmp_path,
         assert_same(resumed, unbroken.where(side).drop("is_train"))
 
 
+def test_stages_of_other_inputs_are_built_again(spark, small_dir, awkward_dir, tmp_path):
+    for data_dir in (small_dir, awkward_dir, small_dir):
+        (stage,) = stages.run_stages(spark, data_dir, str(tmp_path), "train_derived").collect()
+        assert (stage.row_count, stage.reused) == (len(stored(data_dir, "enterprise_train")), False)
+
+
 def test_the_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path, capsys):
     cli.main(["kfold_splits", small_dir, str(tmp_path), "folds=2"])
     result = spark.read.parquet(capsys.readouterr().out.split("Result: ")[1].strip())
