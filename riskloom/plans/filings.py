@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.enterprise import CAPITAL_AND_TAXES, NEWEST_FILING, RECORD
 from riskloom.features import clean
-from riskloom.functions.sql import project
+from riskloom.functions.sql import aggregate, listed, project
 from riskloom.operators.relational import finite_only, newest_per_key, newest_values, patch_gaps
 from riskloom.sources.inputs import read_input
 from riskloom.sources.outputs import Outputs
@@ -32,11 +32,21 @@ def patch_missing_amounts(
     return project(patched, ("id", *CAPITAL_AND_TAXES, "patched"))
 
 
+class _Records(KeyedTable):
+    """Each id's newest record. An id ``is_original`` for good once any of its rows was."""
+
+    def resolve(self, history: DataFrame) -> DataFrame:
+        record = listed(history.drop(self.key, "is_original").columns)
+        newest = f"max_by(struct({record}), struct({listed(self.newest_by)}))"
+        merged = {"newest": newest, "is_original": "bool_or(is_original)"}
+        return aggregate(history, [self.key], merged).select(self.key, "newest.*", "is_original")
+
+
 class Register:
     """The stored table of enterprises to score, with each one's newest record."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, "id", NEWEST_FILING)
+        self.table = _Records(spark, path, "id", NEWEST_FILING)
 
     def start_from(self, records: DataFrame) -> None:
         """Store the first records, unless there already is a table. Any filing is newer."""
@@ -44,21 +54,20 @@ class Register:
             unfiled = {
                 "filing_id": "bigint(NULL)",
                 "filed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
-                "outcome": "'kept'",
+                "is_original": "true",
             }
             self.table.replace(project(clean(records), ("id", *RECORD), unfiled))
 
     def merge(self, filings: DataFrame) -> None:
-        """Merge in a batch. Filings that are late or seen before lose to what is stored."""
-        originals = self.table.history().where("outcome <> 'inserted'")
-        known = originals.selectExpr("id", "true AS is_known").distinct()
-        newest = newest_per_key(clean(filings), "id", NEWEST_FILING).join(known, "id", "left")
-        outcome = {"outcome": "IF(is_known, 'updated', 'inserted')"}
-        self.table.upsert(project(newest, originals.columns, outcome))
+        """Add a batch without reading the table. Late and repeated filings lose when it is read."""
+        newest = newest_per_key(clean(filings), "id", NEWEST_FILING)
+        columns = ("id", *RECORD, "filing_id", "filed_at")
+        self.table.upsert(project(newest, columns, {"is_original": "false"}))
 
     def read(self) -> DataFrame:
         """Every enterprise with its ``outcome``, and the ``filing_id`` its record comes from."""
-        return project(self.table.read(), ("id", "filing_id", "outcome", *RECORD))
+        outcome = {"outcome": "IF(is_original, nvl2(filing_id, 'updated', 'kept'), 'inserted')"}
+        return project(self.table.read(), ("id", "filing_id", "outcome", *RECORD), outcome)
 
 
 def upsert_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,23 +1,27 @@
 """The results of the ingestion jobs, in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from riskloom.enterprise import AMOUNTS, RECORD, TEXTS
 from riskloom.plans.common_sql import cleaned, each, quotient
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
-_COLUMNS = ("id", *RECORD)
 _UNQUOTE = """if({0} LIKE '"%', replace({0}[2:-2], '""', '"'), {0}) AS {0}"""
 _PRESENT = "if({0} IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan'), NULL, {0}) AS {0}"
 _BAD_AMOUNT = r"""WHEN NOT regexp_full_match({0}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
     OR {0} IS NOT NULL AND isfinite(try_cast({0} AS DOUBLE)) IS NOT TRUE THEN '{0}'"""
 
-CHECKED_LINES = rf"""(
+
+def checked_lines(columns: Sequence[str]) -> str:
+    """The archived lines with their fields, which come in this order, and any fault."""
+    return rf"""(
     WITH split AS (
-        SELECT *, regexp_full_match(line, '{",".join([_FIELD] * len(_COLUMNS))}') AS has_layout,
+        SELECT *, regexp_full_match(line, '{",".join([_FIELD] * len(columns))}') AS has_layout,
                unnest(regexp_extract(
-                   line, '^{",".join([_FIELD] * len(_COLUMNS))}$', {list(_COLUMNS)}))
+                   line, '^{",".join([_FIELD] * len(columns))}$', {list(columns)}))
         FROM csv_lines WHERE line_no <> 1
-    ), unquoted AS (SELECT * REPLACE ({each(_UNQUOTE, _COLUMNS)}) FROM split
-    ), present AS (SELECT * REPLACE ({each(_PRESENT, _COLUMNS)}) FROM unquoted)
+    ), unquoted AS (SELECT * REPLACE ({each(_UNQUOTE, columns)}) FROM split
+    ), present AS (SELECT * REPLACE ({each(_PRESENT, columns)}) FROM unquoted)
     SELECT *, CASE {each(_BAD_AMOUNT, AMOUNTS, " ")} END AS bad_amount,
            CASE WHEN line IS NULL OR line = '' THEN 'blank'
                 WHEN NOT has_layout THEN 'layout'
@@ -27,6 +31,9 @@ CHECKED_LINES = rf"""(
     FROM present
 )"""
 
+
+CHECKED_LINES = checked_lines(("id", *RECORD))
+
 TYPED_RECORD = f"id::BIGINT AS id, {', '.join(TEXTS)}, {each('{0}::DOUBLE AS {0}', AMOUNTS)}"
 
 ACCEPTED_ROWS = f"SELECT file_name, {TYPED_RECORD} FROM {CHECKED_LINES} WHERE reason IS NULL"

@@ -2,8 +2,8 @@
 
 Spark's CSV reader skips blank lines and forgives broken quoting, so deliveries are read as text
 and checked line by line with SQL expressions. Every line after a header is either accepted or
-rejected with a reason. The fields come in the order of ``source_header``, whose Chinese names are
-replaced with the table's.
+rejected with a reason. A file's own header says which field is which column, by the Chinese names
+of ``source_header``, which are replaced with the table's.
 """
 
 import numpy as np
@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.enterprise import AMOUNTS, RECORD, SOURCE_NAMES, SOURCE_PERIODS, SOURCE_STEMS, TEXTS
-from riskloom.functions.sql import INFINITY, aggregate, literal, literals, project
-from riskloom.sources.csv_files import present_text, table_name
+from riskloom.functions.sql import INFINITY, literal, literals, project
+from riskloom.operators.lookup import lookup
+from riskloom.sources.csv_files import present_text
 
 LINES_PER_PART = 50_000
-LINE_SCHEMA = "file_name STRING, position STRUCT<part INT, start LONG, number LONG>, line STRING"
+LINE_SCHEMA = """path STRING, file_name STRING,
+    position STRUCT<part INT, start LONG, number LONG>, line STRING"""
+IS_HEADER = "position.start = 0 AND position.number = 1"
 
+_COLUMNS = ("id", *RECORD)
 _FIELD = r"""r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'"""
+_UNQUOTED = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
 _INTEGER = r"r'\A[+-]?[0-9]++\z'"
 _DECIMAL = r"r'\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z'"
 _PART_PATH = r"r'/delivery=([^/]+)/part=([0-9]+)/[^/]+\z'"
@@ -32,11 +37,11 @@ def source_header() -> str:
     return ",".join([*named, *balances])
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
+def restore_files(archive: DataFrame, folder: str, header: str = source_header()) -> None:
     """Write archived ``(file_name, line_no, line)`` rows into a new folder as CSV files.
 
-    A delivery becomes ``delivery=NAME/part=N/``. A long one is cut into parts with a header each,
-    so that no task has to write all of it.
+    A delivery becomes ``delivery=NAME/part=N/``. A long one is cut into parts, so that no task has
+    to write all of it. Every part starts with ``header``, in place of the archived first line.
     """
     place = ["delivery", "part"]
     lines = archive.selectExpr(
@@ -45,18 +50,17 @@ def restore_files(archive: DataFrame, folder: str) -> None:
         "line_no",
         "coalesce(line, '') AS line",
     )
-    parts = aggregate(lines, place, {"has_header": "bool_or(line_no = 1)"})
-    header = {"line_no": "1", "line": literal(source_header())}
-    lines = lines.unionByName(project(parts.where("NOT has_header"), place, header))
+    headers = lines.select(*place).distinct().selectExpr("*", "1", literal(header))
+    lines = lines.where("line_no <> 1").union(headers)
     in_order = lines.repartition(*place).sortWithinPartitions(*place, "line_no").drop("line_no")
     in_order.write.partitionBy(*place).text(folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines after the header of every file under ``folder``, as a batch or as a stream.
+    """The lines of every file under ``folder``, as a batch or as a stream.
 
-    Besides ``file_name`` and ``line`` there is a ``position`` that sorts a delivery's lines: the
-    part, the byte at which the task's share of the file starts, and the line's number from there.
+    Besides ``path``, ``file_name`` and ``line`` there is a ``position`` that sorts a delivery's
+    lines: the part, the byte at which the task's share starts, and the line's number from there.
     """
     text = reader.format("text").schema("value STRING").option("recursiveFileLookup", True)
     splits = text.load(folder).selectExpr(
@@ -66,7 +70,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     delivery = _unescaped(_unescaped(f"regexp_extract(path, {_PART_PATH}, 1)"))
     file_name = _unescaped("substring_index(path, '/', -1)")
     part = f"coalesce(try_cast(regexp_extract(path, {_PART_PATH}, 2) AS INT), 0)"
-    return numbered.where("start > 0 OR number > 1").selectExpr(
+    return numbered.selectExpr(
+        "path",
         f"IF(path RLIKE {_PART_PATH}, replace({delivery}, {_NAMELESS}), {file_name}) AS file_name",
         f"struct({part} AS part, start, number) AS position",
         "line",
@@ -93,21 +98,51 @@ def _number(batches):
         yield batch.append_column("number", pa.array(numbers))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """What each file's header says, given the rows of ``read_lines``.
+
+    ``width`` is its number of fields and ``places`` has the field, from 1, of every column. A file
+    ``is_usable`` unless columns are ``lacking`` or ``repeated``. Unknown names are ignored.
+    """
+    fields = f"regexp_extract_all(concat(line, ','), {_FIELD})"
+    headers = lines.where(IS_HEADER).selectExpr("*", f"transform({fields}, f -> {_UNQUOTED}) names")
+    wanted = f"array({literals(source_header().split(','))})"
+    uses = f"size(names) - size(array_remove(names, {wanted}[at]))"
+    described = {
+        "width": "size(names)",
+        "places": f"transform({wanted}, name -> int(array_position(names, name)))",
+        "lacking": f"filter(array({literals(_COLUMNS)}), (name, at) -> {uses} = 0)",
+        "repeated": f"filter(array({literals(_COLUMNS)}), (name, at) -> {uses} > 1)",
+    }
+    layouts = project(headers, ("path", "file_name"), described)
+    return layouts.selectExpr("*", "size(lacking) + size(repeated) = 0 AS is_usable")
+
+
+def check_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``check_lines`` for the lines after the header of every usable file, by that header."""
+    usable = layouts.where("is_usable").select("path", "width", "places")
+    placed = lookup(lines.where(f"NOT ({IS_HEADER})"), usable, ["path"]).where("width > 0")
+    return check_lines(placed, "width", "places").drop(*usable.columns)
+
+
+def check_lines(
+    lines: DataFrame, width: str = f"{len(_COLUMNS)}", places: str = f"sequence(1, {len(_COLUMNS)})"
+) -> DataFrame:
     """Add to each ``line`` its typed ``id`` and record, and the ``reason`` to reject it, if any.
 
     The reason is the first of: ``blank``; ``layout``, unless there is a field for every column,
     each without quotes or wholly inside them; ``id``, unless that is a 64-bit integer; ``amount``,
-    if one is neither missing nor a finite decimal number, with ``column_name`` as the leftmost.
+    if one is neither missing nor a finite decimal number, with ``column_name`` as the first such.
+    ``width`` and ``places`` are expressions as in ``file_layouts``; by default, the usual order.
     """
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    is_whole = f"size(_fields) = {1 + len(RECORD)} AND array_join(_fields, ',') = line"
+    is_whole = f"size(_fields) = {width} AND array_join(_fields, ',') = line"
+    in_order = f"transform({places}, place -> get(_fields, place - 1))"
     is_amount = f"v IS NULL OR v RLIKE {_DECIMAL} AND abs(try_cast(v AS DOUBLE)) < {INFINITY}"
     amounts = f"slice(_values, {2 + len(TEXTS)}, {len(AMOUNTS)})"
     steps = {
         "_fields": f"regexp_extract_all(concat(line, ','), {_FIELD})",
         "_values": f"""IF({is_whole},
-            transform(transform(_fields, f -> {unquoted}), f -> {present_text("f")}), NULL)""",
+            transform(transform({in_order}, f -> {_UNQUOTED}), f -> {present_text("f")}), NULL)""",
         "_bad": f"int(array_position(transform({amounts}, v -> {is_amount}), false))",
     }
     parsed = lines
@@ -123,10 +158,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "column_name": f"IF({key} IS NOT NULL, get(array({literals(AMOUNTS)}), _bad - 1), NULL)",
         "id": key,
     }
-    _, *names = map(table_name, source_header().split(","))
     record = {
         name: f"try_cast(_values[{place}] AS DOUBLE)" if name in AMOUNTS else f"_values[{place}]"
-        for place, name in enumerate(names, start=1)
+        for place, name in enumerate(RECORD, start=1)
     }
     return project(parsed, lines.columns, verdict | record)
 

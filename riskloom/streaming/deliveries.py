@@ -15,25 +15,36 @@ _ARRIVAL = "coalesce(try_cast(regexp_replace(file_name, '[^0-9]+', '') AS LONG),
 
 
 class DeliveryLoader(StreamJob):
-    """Appends each new file's good lines to ``accepted`` and its bad ones to ``quarantine``."""
+    """Appends each new file's good lines to ``accepted`` and its bad ones to ``quarantine``.
+
+    Columns may come in any order. A file whose header lacks or repeats one is not loaded, and is
+    listed in ``rejected_files`` with those columns.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
         self.accepted = self.outputs.table("accepted")
         self.quarantine = self.outputs.table("quarantine")
+        self.rejected_files = self.outputs.table("rejected_files")
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        return deliveries.check_lines(deliveries.read_lines(reader, self.inbox))
+        return deliveries.read_lines(reader, self.inbox)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.append(deliveries.rejected_lines(batch), f"batch-{number}")
-        self.accepted.append(deliveries.accepted_rows(batch), f"batch-{number}")
+        layouts, tag = deliveries.file_layouts(batch), f"batch-{number}"
+        unusable = layouts.where("NOT is_usable").select("file_name", "lacking", "repeated", "path")
+        self.rejected_files.append(unusable, tag)
+        checked = deliveries.check_files(batch, layouts).persist()
+        try:
+            self.quarantine.append(deliveries.rejected_lines(checked), tag)
+            self.accepted.append(deliveries.accepted_rows(checked), tag)
+        finally:
+            checked.unpersist()
 
     def catch_up(self) -> None:
         super().catch_up()
         if not self.accepted.exists():
-            nothing = small_table(self.spark, (), deliveries.LINE_SCHEMA)
-            self.process(deliveries.check_lines(nothing), -1)
+            self.process(small_table(self.spark, (), deliveries.LINE_SCHEMA), -1)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         deliveries.restore_files(rows, folder)

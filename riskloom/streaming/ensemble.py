@@ -3,58 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from riskloom.functions.sql import aggregate
-from riskloom.operators.duplicates import first_arrivals
-from riskloom.operators.relational import filter_by_keys, finite_only
+from riskloom.operators.relational import finite_only
 from riskloom.operators.scaling import extremes
 from riskloom.operators.scores import scaled_mean
 from riskloom.session import output_folder
 from riskloom.sources.inputs import declared_schema, read_input
-from riskloom.sources.store import KeyedTable
 from riskloom.streaming.job import StreamJob
 
 
 class EnsembleAverage(StreamJob):
-    """Keeps the predictions, each model's range so far, and the mean scaled score of every id.
+    """Keeps each prediction once, and gives the mean scaled score of every id at any time.
 
-    A batch that widens a model's range changes all its scaled scores, and the averages are
-    rebuilt. That grows rare as scores accumulate; any other batch updates only its own ids.
+    A prediction that widens its model's range changes all that model's scaled scores. Scaling is
+    therefore left to the reader, and a batch costs its own size however long the history is.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
         self.predictions = self.outputs.table("member_predictions")
-        self.ranges = self.outputs.table("member_ranges")
-        self.averages = KeyedTable(spark, self.outputs.path("ensemble_averages"), "id", ["batch"])
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
         predictions = reader.schema(declared_schema("member_scores")).parquet(self.inbox)
-        return first_arrivals(finite_only(predictions, ["score"]), ["id", "model"])
+        return finite_only(predictions, ["score"]).dropDuplicates(["id", "model"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        tag, stamp = f"batch-{number}", f"{number}L AS batch"
-        predictions = self.predictions.append(batch, tag).read()
-        self.ranges.append(extremes(batch, "score", ["model"]).selectExpr("*", stamp), tag)
-        before = f"FILTER (WHERE batch < {number})"
-        ranges = aggregate(
-            self.ranges.read(),
-            ["model"],
-            {
-                "least": "min(least)",
-                "greatest": "max(greatest)",
-                "is_unmoved": f"""min(least) <=> min(least) {before}
-                                  AND max(greatest) <=> max(greatest) {before}""",
-            },
-        )
-        if ranges.where("NOT is_unmoved").isEmpty():
-            touched = filter_by_keys(predictions, batch, "id")
-            self.averages.upsert(scaled_mean(touched, ranges).selectExpr("*", stamp), tag)
-        else:
-            self.averages.replace(scaled_mean(predictions, ranges).selectExpr("*", stamp), tag)
+        self.predictions.append(batch, f"batch-{number}")
 
     def current(self) -> DataFrame:
         """The averages as of the last complete batch."""
-        return self.averages.read().drop("batch")
+        predictions = self.predictions.read()
+        return scaled_mean(predictions, extremes(predictions, "score", ["model"]))
 
 
 def stream_ensemble_mean(

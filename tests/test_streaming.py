@@ -5,12 +5,12 @@ import pytest
 from riskloom.plans import ingestion, submissions_sql
 from riskloom.session import small_table
 from riskloom.sources import deliveries, files
-from riskloom.sources.inputs import declared_schema
+from riskloom.sources.inputs import declared_schema, read_input
 from riskloom.sources.store import Table
 from riskloom.streaming import results_sql
 from riskloom.streaming.deliveries import load_deliveries, stream_ingest_csv
 from riskloom.streaming.ensemble import EnsembleAverage, stream_ensemble_mean
-from riskloom.streaming.filings import stream_derive_features, stream_score_filings
+from riskloom.streaming.filings import FilingFeatures, stream_derive_features, stream_score_filings
 from riskloom.streaming.labels import stream_category_woe
 from tests.support import assert_same, run_sql, stored
 
@@ -42,18 +42,29 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     assert_same(job(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, STREAMS[job]))
 
 
-def test_averages_are_rebuilt_only_when_a_range_widens(spark, tmp_path):
+def test_averages_follow_each_batch_and_count_a_later_copy_once(spark, tmp_path, monkeypatch):
     job = EnsembleAverage(spark, f"{tmp_path}/inbox", str(tmp_path))
     steps = [
-        ([(1, 1, 0.0), (2, 1, 4.0)], {1: 0.0, 2: 1.0}, 1),
-        ([(3, 1, 1.0), (2, 1, 4.0), (4, 2, None)], {1: 0.0, 2: 1.0, 3: 0.25, 4: None}, 2),
-        ([(4, 1, 8.0)], {1: 0.0, 2: 0.5, 3: 0.125, 4: 1.0}, 1),
+        ([(1, 1, 0.0), (2, 1, 4.0)], {1: 0.0, 2: 1.0}),
+        ([(3, 1, 1.0), (2, 1, 4.0), (4, 2, None)], {1: 0.0, 2: 1.0, 3: 0.25, 4: None}),
+        ([(4, 1, 8.0)], {1: 0.0, 2: 0.5, 3: 0.125, 4: 1.0}),
     ]
-    for number, (rows, averages, folders) in enumerate(steps):
+    for number, (rows, averages) in enumerate(steps):
         job.deliver(small_table(spark, rows, declared_schema("member_scores")), f"step-{number}")
+        with monkeypatch.context() as patch:
+            patch.delattr(Table, "read")
+            job.catch_up()
+        expected = [(key, int(label is not None), label) for key, label in averages.items()]
+        assert sorted(job.current().collect()) == expected
+
+
+def test_a_filing_that_comes_again_in_a_later_batch_is_derived_once(spark, small_dir, tmp_path):
+    job = FilingFeatures(spark, f"{tmp_path}/inbox", str(tmp_path))
+    filings = read_input(spark, small_dir, "enterprise_filings")
+    for name, rows in (("some", filings.where("filing_id % 2 = 0")), ("all", filings)):
+        job.deliver(rows, name)
         job.catch_up()
-        assert {row.id: row.label for row in job.current().collect()} == averages
-        assert len(job.averages.folders()) == folders
+    assert_same(job.table.read().select("filing_id"), filings.select("filing_id").distinct())
 
 
 def test_loading_the_same_files_again_adds_no_rows(spark, awkward_dir, tmp_path):
@@ -81,10 +92,30 @@ def test_new_files_are_loaded_under_their_own_names(spark, tmp_path):
     assert sorted(tallies) == [("april.csv", 1, 0, 1), ("三月 a+b%.csv", 3, 1, 2)]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    inbox, source = tmp_path / "inbox", deliveries.source_header().split(",")
+    inbox.mkdir()
+    values = list(map(str, range(34)))
+    # The layouts and the bad lines are made up for the test.
+    delivered = {
+        "reversed.csv": [[*source[::-1], '"a, b"'], [*values[::-1], "x"], values],
+        "faulty.csv": [[source[1], *source[1:]], values],
+        "headless.csv": [values, values],
+    }
+    for name, lines in delivered.items():
+        (inbox / name).write_text("\n".join(map(",".join, lines)), "utf-8-sig")
+    assert load_deliveries(spark, str(inbox), str(tmp_path)).collect() == [("reversed.csv", 1, 1, 1)]
+    (row,) = Table(spark, f"{tmp_path}/accepted").read().collect()
+    assert list(map(int, row[1:])) == list(range(34))
+    faulty, headless = sorted(Table(spark, f"{tmp_path}/rejected_files").read().collect())
+    assert faulty[:3] == ("faulty.csv", ["id"], ["enterprise_type"]) and len(headless.lacking) == 34
+
+
 def test_a_file_split_among_tasks_loses_only_its_header(spark, tmp_path, set_conf, tight_limits):
     set_conf("spark.sql.files.maxPartitionBytes", "4096")
     lines = [record(key) for key in range(1000)]
     (tmp_path / "long.csv").write_text("\n".join(lines), "utf-8")
-    found = deliveries.read_lines(spark.read, str(tmp_path)).orderBy("position").collect()
+    read = deliveries.read_lines(spark.read, str(tmp_path))
+    found = read.where(f"NOT ({deliveries.IS_HEADER})").orderBy("position").collect()
     assert [row.line for row in found] == lines[1:]
     assert len({row.position.start for row in found}) > 5
