@@ -7,6 +7,7 @@ reached, and its probability is 1 / (1 + exp(-margin)).
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,8 @@ NODE_FIELDS = (
     "missing_left BOOLEAN, left_node INT, right_node INT, leaf_value DOUBLE"
 )
 
-_LARGEST = np.finfo(np.float64).max
 _MODEL_AND_ROUND = ("model", "round_no")
-
-
-def clipped(values: np.ndarray) -> np.ndarray:
-    """Infinities as the most extreme finite numbers, so that every value is below infinity."""
-    return np.clip(values, -_LARGEST, _LARGEST)
+_NODE_KEY = ("model", "tree", "node")
 
 
 def probability(margin: str) -> str:
@@ -49,10 +45,12 @@ def probability(margin: str) -> str:
 class _Forest:
     """One model as arrays over its nodes. A leaf is its own child, so all walks have one length."""
 
+    keys: np.ndarray
     roots: np.ndarray
     depth: int
     lines: np.ndarray
     thresholds: np.ndarray
+    missing_left: np.ndarray
     children: np.ndarray
     values: np.ndarray
 
@@ -73,26 +71,35 @@ class _Forest:
             if depth > len(keys):
                 raise ValueError("a tree has a path that never reaches a leaf")
         places = pc.index_in(nodes["feature"], pa.array(features, pa.string())).fill_null(0)
-        lines = places.to_numpy().astype(np.intp) + len(features) * column["missing_left"]
-        return cls(roots, depth, lines, column["threshold"], children, column["leaf_value"])
+        splits = places.to_numpy().astype(np.intp), column["threshold"], column["missing_left"]
+        return cls(keys, roots, depth, *splits, children, column["leaf_value"])
 
-    def margins(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows' margins after each tree, given their ``_comparable`` values."""
+    def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf that every row reaches; ``values`` has a line per feature."""
         rows = np.arange(values.shape[1])
-        margins, starts = np.zeros(len(rows)), self.lines * len(rows)
+        starts = self.lines * len(rows)
         for root in self.roots:
             reached = np.full(len(rows), root)
             for _ in range(self.depth):
-                goes_left = values.take(starts.take(reached) + rows) < self.thresholds.take(reached)
+                tested = values.take(starts.take(reached) + rows)
+                goes_left = tested < self.thresholds.take(reached)
+                goes_left |= np.isnan(tested) & self.missing_left.take(reached)
                 reached = self.children.take(2 * reached + goes_left)
-            margins = margins + self.values.take(reached)
-            yield margins
+            yield reached
 
+    def margins(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows' margins after each tree."""
+        return accumulate(map(self.values.take, self.leaves(values)))
 
-def _comparable(batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
-    """Each feature twice: with missing values that are below no threshold, then below all."""
-    values = clipped(matrix(batch, features))
-    return np.concatenate([values, np.where(np.isnan(values), -np.inf, values)])
+    def visits(self, values: np.ndarray) -> np.ndarray:
+        """How many of the rows reach each node."""
+        visits = np.zeros(len(self.keys), np.int64)
+        for reached in self.leaves(values):
+            np.add.at(visits, reached, 1)
+        splits = np.flatnonzero(self.children[:, 0] != np.arange(len(visits)))
+        for _ in range(self.depth):
+            visits[splits] = visits[self.children[splits]].sum(axis=1)
+        return visits
 
 
 class Models:
@@ -186,6 +193,18 @@ class Models:
         stop = f"min(IF(round_no - best_round >= {patience}, round_no, NULL)) {window(['model'])}"
         return extend(traced, {"_stop": stop}).where("(round_no > _stop) IS NOT TRUE").drop("_stop")
 
+    def node_visits(self, rows: DataFrame, name: str) -> DataFrame:
+        """The nodes, each with the number of ``rows`` that reach it as ``name``."""
+        features, schema = self._check(rows), "model INT, tree INT, node INT, visits BIGINT"
+        values = project(rows, features or rows.columns[:1])
+        counts = union_all(
+            values.mapInArrow(_visit_counter(self._forests(names), features), schema)
+            for names in self._passes
+        )
+        totals = aggregate(counts, _NODE_KEY, {"_visits": "sum(visits)"})
+        counted = self.nodes.join(totals, list(_NODE_KEY), "left")
+        return project(counted, self.nodes.columns, {name: "coalesce(_visits, 0)"})
+
     def _check(self, rows: DataFrame) -> list[str]:
         if absent := sorted(set(self.features) - set(rows.columns)):
             raise ValueError(f"the models use columns that are absent: {', '.join(absent)}")
@@ -207,7 +226,7 @@ def _scorer(
 ):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, size = _comparable(batch, features), batch.num_rows
+            values, size = matrix(batch, features), batch.num_rows
             found = {cut: np.zeros((size, len(forests.value))) for cut in stops}
             for place, forest in enumerate(forests.value.values()):
                 last = max(stop[place] for stop in stops.values())
@@ -228,7 +247,7 @@ def _scorer(
 def _stage_scorer(forests: Broadcast, features: Sequence[str]):
     def score(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            values, labels = _comparable(batch, features), batch["label"].to_numpy()
+            values, labels = matrix(batch, features), batch["label"].to_numpy()
             for model, forest in forests.value.items():
                 for round_no, margins in enumerate(forest.margins(values), start=1):
                     yield (model, round_no), margins, labels
@@ -236,6 +255,21 @@ def _stage_scorer(forests: Broadcast, features: Sequence[str]):
     return score
 
 
+def _visit_counter(forests: Broadcast, features: Sequence[str]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            values = matrix(batch, features)
+            for model, forest in forests.value.items():
+                totals[model] = totals.get(model, 0) + forest.visits(values)
+        for model, visits in totals.items():
+            keys = forests.value[model].keys
+            places = np.array([np.full_like(keys, model), *np.divmod(keys, 1 << 32)], np.int32)
+            yield pa.record_batch([*places, visits], [*_NODE_KEY, "visits"])
+
+    return count
+
+
 def split_counts(nodes: DataFrame, top: int = 50) -> DataFrame:
     """Each model's ``top`` features by number of ``splits``, with their ``place`` from 1."""
     counts = aggregate(nodes.where("NOT is_leaf"), ["model", "feature"], {"splits": "count(*)"})

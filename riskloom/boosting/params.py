@@ -12,13 +12,14 @@ class BoostParams:
     ``patience`` is how many trees may follow the best validation AUC; None keeps every tree.
     ``l2`` shrinks leaf values. A child needs a sum of second derivatives of ``min_child_weight``
     and ``min_leaf_rows`` rows. Each tree draws a share of the features, and each level a share of
-    those.
+    those. Under ``max_leaves``, the splits that gain most come first.
     """
 
     max_rounds: int = 3000
     patience: int | None = 500
     learning_rate: float = 0.01
     max_depth: int = 5
+    max_leaves: int | None = None
     max_bin: int = 60
     l2: float = 2.0
     min_child_weight: float = 3.0
@@ -31,6 +32,7 @@ class BoostParams:
         rules = {
             "max_rounds and max_depth must be positive": min(self.max_rounds, self.max_depth) > 0,
             "patience must be positive or None": self.patience is None or self.patience > 0,
+            "max_leaves must be above 1 or None": self.max_leaves is None or self.max_leaves > 1,
             "learning_rate must be positive": self.learning_rate > 0,
             "max_bin must be from 2 to 255": 2 <= self.max_bin <= 255,
             "l2 must not be negative": self.l2 >= 0,
@@ -44,9 +46,10 @@ class BoostParams:
 
 MAIN = BoostParams()
 
-# Coarser bins and larger leaves. Depth 5 allows at most 32 leaves.
+# Coarser bins and larger leaves.
 ALTERNATIVE = BoostParams(
     max_rounds=1000,
+    max_leaves=32,
     max_bin=50,
     l2=0.0,
     min_leaf_rows=50,

@@ -26,7 +26,6 @@ from riskloom.plans import (
     stages,
     submissions,
     training,
-    trials,
 )
 from riskloom.session import build_session
 from riskloom.sources.outputs import Outputs
@@ -35,7 +34,7 @@ from riskloom.streaming import filings as filing_streams
 
 _JOB_MODULES = (
     *(ingestion, quality, preparation, filings, derivation, gaps, scorecards, screening, stages),
-    *(splitting, training, experiments, trials, scoring, evaluation, submissions),
+    *(splitting, training, experiments, scoring, evaluation, submissions),
     *(deliveries, filing_streams, labels, ensemble),
 )
 

@@ -13,8 +13,10 @@ from riskloom.functions.values import comma_count, row_total
 from riskloom.operators.derivation import add_period_deltas, add_ratios, clocks_as_numbers
 from riskloom.operators.duplicates import without_negative_copies
 from riskloom.operators.encoding import STATISTICS
-from riskloom.operators.relational import finite_only
+from riskloom.operators.imputation import impute
+from riskloom.operators.relational import finite_only, stack, unstack
 from riskloom.operators.scorecard import Scorecard, fit_scorecard, fit_scorecards
+from riskloom.session import materialize
 
 FEATURES = (
     *AMOUNTS,
@@ -48,6 +50,17 @@ def deduplicate(training: DataFrame) -> DataFrame:
     return without_negative_copies(clean(training), record_columns(training))
 
 
+def deduplicate_train(enterprises: DataFrame) -> DataFrame:
+    """Stacked records with ``deduplicate`` applied to the train rows."""
+    train, test = unstack(enterprises)
+    return stack(materialize(deduplicate(train).drop("group_size")), test)
+
+
+def impute_capital(enterprises: DataFrame) -> DataFrame:
+    """Fill missing capital from the donors with the nearest taxes; ``imputed`` is 1 where it was."""
+    return impute(enterprises, ["capital"], enterprise.CAPITAL_AND_TAXES, enterprise.DONORS)
+
+
 def derive(records: DataFrame) -> DataFrame:
     """Clean the amounts, replace ``scope`` with its comma count, and add the totals and ratios."""
     lines = comma_count("scope")

@@ -64,6 +64,14 @@ def many_aucs(rows: DataFrame, score: Scorer, by: Sequence[str]) -> DataFrame:
     return auc_from_parts(project(counted, counted.columns, keys), by, "part")
 
 
+def local_auc(scores: np.ndarray, labels: np.ndarray) -> float | None:
+    """The AUC of scores that one task holds; None without both labels."""
+    negatives, positives = (np.sort(scores[labels == label]) for label in (0, 1))
+    beaten = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right"))
+    pairs = len(positives) * len(negatives)
+    return int(beaten) / 2 / pairs if pairs else None
+
+
 def _runs(key, label: int, scores: np.ndarray, counts: np.ndarray, edges=()) -> pa.RecordBatch:
     """Ascending distinct scores and their counts, as one row per range between the edges."""
     borders = np.concatenate([[0], np.searchsorted(scores, edges, "right"), [len(scores)]])

@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.boosting import log, training
+from riskloom.boosting import blocks, log, training
 from riskloom.boosting.forest import NODE_FIELDS, Models
 from riskloom.boosting.params import DEFAULT_CELL, GRID, BoostParams, Fit, param_grid
 from riskloom.boosting.training import fit_models
@@ -107,7 +107,7 @@ def test_models_fitted_together_equal_exhaustive_boosting(table, sample):
 
 def test_a_model_does_not_depend_on_how_the_work_is_divided(table, request):
     shares = {"tree_feature_share": 0.8, "level_feature_share": 0.7}
-    params = replace(PLAIN, max_rounds=5, max_bin=6, **shares)
+    params = replace(PLAIN, max_rounds=5, max_bin=6, max_leaves=5, **shares)
     fits = [Fit(params, FEATURES, HELD_OUT), Fit(params, FEATURES[:2], "id % 3 = 0", "id > 200")]
     whole = [fit_models(table, [fit])[0] for fit in fits]
     request.getfixturevalue("tight_limits")
@@ -129,6 +129,37 @@ def test_training_goes_on_when_cached_blocks_are_lost(spark, table, tight_limits
     assert list(fit_models(table, [fit])[0].nodes()) == list(undisturbed.nodes())
 
 
+def test_rare_values_among_many_rows_are_split_on(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id",
+        "double(id % 20000 = 7) AS flag",
+        "IF(id % 2000 = 9, -id, 0D) AS debt",
+        "int(flag > 0 OR debt < 0) AS label",
+    )
+    params = replace(PLAIN, max_rounds=1, min_child_weight=0.0)
+    (model,) = fit_models(rows, [Fit(params, ("flag", "debt"))], track_training=True)
+    assert model.history[0].train_auc == 1
+
+
+def test_the_codes_are_stored_once(table, tight_limits, monkeypatch):
+    store, stored = blocks.materialize, []
+    monkeypatch.setattr(blocks, "materialize", lambda r: stored.append(r.columns) or store(r))
+    fit_models(table, [Fit(replace(PLAIN, max_rounds=5, max_depth=1), FEATURES, HELD_OUT)])
+    assert ["codes" in columns for columns in stored] == [True, False, False]
+
+
+def test_under_a_leaf_limit_the_best_splits_come_first(table):
+    one_tree = replace(PLAIN, max_rounds=1, max_depth=4)
+    fits = [Fit(replace(one_tree, max_leaves=limit), FEATURES) for limit in (None, 2, 3, 4, 5, 6)]
+    whole, *limited = (model.trees[0] for model in fit_models(table, fits))
+    split, leaves = set(), {0}
+    for tree in limited:
+        best = max(leaves, key=whole["gain"].take)
+        split, leaves = split | {best}, leaves - {best} | {2 * best + 1, 2 * best + 2}
+        assert set(np.flatnonzero(tree["feature"] >= 0)) == split
+        assert all(tree["value"][list(leaves)])
+
+
 def test_training_stops_when_patience_runs_out(table):
     eager = replace(PLAIN, max_rounds=200, patience=3, learning_rate=1.0, min_child_weight=0.0)
     (model,) = fit_models(table, [Fit(eager, FEATURES, HELD_OUT)])
@@ -157,16 +188,16 @@ def test_a_stopped_run_refits_only_what_is_unfinished(spark, table, tmp_path, mo
     fits[3] = Fit(replace(quick, max_rounds=2), FEATURES, HELD_OUT)
     fitted = []
 
-    def fit_until_stopped(rows, wave, **options):
+    def fit_until_stopped(rows, wave, *options):
         fitted.append(wave)
-        for finished in training.models_as_finished(rows, wave, **options):
+        for finished in training.train_in_legs(rows, wave, *options):
             yield finished
             if len(fitted) == 2:
                 raise InterruptedError
 
     monkeypatch.setattr(log, "TREES_PER_WAVE", 4)
-    monkeypatch.setattr(training, "ROUNDS_PER_LEG", 1)
-    monkeypatch.setattr(log, "models_as_finished", fit_until_stopped)
+    monkeypatch.setattr(training, "ROUNDS_PER_UNSHARDED_LEG", 1)
+    monkeypatch.setattr(log, "train_in_legs", fit_until_stopped)
     with pytest.raises(InterruptedError):
         log.FitLog(spark, str(tmp_path)).complete(table, fits)
     entries = log.FitLog(spark, str(tmp_path)).complete(table, fits)
@@ -178,6 +209,26 @@ def test_a_stopped_run_refits_only_what_is_unfinished(spark, table, tmp_path, mo
     assert fitted[3:] == [[fits[1]]]
 
 
+def test_a_stopped_fit_goes_on_from_its_saved_trees(spark, table, tmp_path, monkeypatch):
+    fits = {1: Fit(replace(PLAIN, max_rounds=5, level_feature_share=0.7), FEATURES, HELD_OUT)}
+    undisturbed = log.FitLog(spark, f"{tmp_path}/whole").complete(table, fits).collect()
+    run_leg, starts = training._unsharded_leg, []
+
+    def stop_in_third_leg(packed, orders, *rest):
+        starts.append(orders[0].stored_rounds)
+        if len(starts) == 3:
+            raise InterruptedError
+        return run_leg(packed, orders, *rest)
+
+    monkeypatch.setattr(log, "SECONDS_PER_SAVE", 0)
+    monkeypatch.setattr(training, "ROUNDS_PER_UNSHARDED_LEG", 2)
+    monkeypatch.setattr(training, "_unsharded_leg", stop_in_third_leg)
+    with pytest.raises(InterruptedError):
+        log.FitLog(spark, f"{tmp_path}/stopped").complete(table, fits)
+    assert log.FitLog(spark, f"{tmp_path}/stopped").complete(table, fits).collect() == undisturbed
+    assert starts == [0, 2, 4, 4]
+
+
 def stumps(spark, signs):
     nodes = []
     for tree, sign in enumerate(signs, start=1):
