@@ -6,11 +6,12 @@ each dimension in turn, until all targets hold at once. It works on the table of
 its cost does not depend on the number of documents.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import aggregate, extend, literal, literals, quoted
+from riskloom.functions.sql import aggregate, extend, literal, literals, project, quoted
 from riskloom.llm.tables import Store, packed, scratch, stored, unpacked
 from riskloom.operators.lookup import lookup_stored
 
@@ -31,6 +32,8 @@ OTHER_TOPIC = "general"
 # A table of counts up to this size is raked in one task, without a shuffle per step.
 CELLS_PER_TASK = 100_000
 
+# Adds to each cell, as ``margin``, the sum of an amount over the cells with its value on an axis.
+_Margin = Callable[[DataFrame, str, int], DataFrame]
 _SWEEPS_PER_JOB = 6
 _MAX_WEIGHT = "1e100D"
 
@@ -101,45 +104,57 @@ def _rake(
 ) -> DataFrame:
     """The cells with a ``weight`` which, cut off at 1, is the share of their tokens to draw."""
     count, total = cells.selectExpr("count(*)", "sum(tokens)").first()
+    is_small = count <= CELLS_PER_TASK
+    with_margin = _margin_in_one_task if is_small else partial(_margin_by_join, store)
+    sweeps_per_test = _SWEEPS_PER_JOB if is_small else 1
 
-    def placed(table: DataFrame) -> DataFrame:
-        return table.coalesce(1) if count <= CELLS_PER_TASK else table
-
-    cells = _with_goals(placed(cells), targets, token_share * (total or 0))
+    cells = _with_goals(cells, targets, token_share * (total or 0), with_margin)
     cells = extend(cells, {"weight": literal(float(token_share))})
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        for _ in range(_SWEEPS_PER_JOB):
+    for _ in range(0, max_sweeps, sweeps_per_test):
+        for _ in range(sweeps_per_test):
             cells = extend(cells, {"before": "least(weight, 1)"})
             for axis in range(len(targets)):
-                factor = f"try_divide(goal_{axis}, {_margin('tokens * least(weight, 1)', axis)})"
-                weight = f"least(coalesce(weight * {factor}, 0), {_MAX_WEIGHT})"
-                cells = extend(cells, {"weight": weight})
-        cells = placed(store(cells))
+                drawn = with_margin(cells, "tokens * least(weight, 1)", axis)
+                weight = f"coalesce(weight * try_divide(goal_{axis}, margin), 0)"
+                cells = project(drawn, cells.columns, {"weight": f"least({weight}, {_MAX_WEIGHT})"})
+        cells = store(cells)
         if cells.where(f"abs(least(weight, 1) - before) > {literal(tolerance)}").isEmpty():
             break
     return cells
 
 
-def _margin(amount: str, axis: int) -> str:
-    return f"sum({amount}) OVER (PARTITION BY cell[{axis}])"
+def _margin_in_one_task(cells: DataFrame, amount: str, axis: int) -> DataFrame:
+    margin = f"sum({amount}) OVER (PARTITION BY cell[{axis}])"
+    return extend(cells.coalesce(1), {"margin": margin})
+
+
+def _margin_by_join(store: Store, cells: DataFrame, amount: str, axis: int) -> DataFrame:
+    """Sums are made in parts and looked up, so a value may have any number of cells."""
+    keyed = extend(store(cells), {"value": f"array(cell[{axis}])"})
+    margins = store(aggregate(keyed, ["value"], {"margin": f"sum({amount})"}))
+    return lookup_stored(keyed, margins, ["value"])
 
 
-def _with_goals(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+def _with_goals(
+    cells: DataFrame, targets: Sequence[Target], budget: float, with_margin: _Margin
+) -> DataFrame:
     """The wanted cells, with the tokens to draw for each of their values as ``goal_AXIS``."""
-    wishes = {}
+    wishes = []
     for axis, target in enumerate(targets):
         if isinstance(target, Mapping):
             cases = "".join(
                 f"WHEN cell[{axis}] <=> string({literal(value)}) THEN {literal(float(weight))} "
                 for value, weight in target.items()
             )
-            wishes[f"goal_{axis}"] = f"CASE {cases}ELSE 0D END" if target else "0D"
-            cells = cells.where(f"{wishes[f'goal_{axis}']} > 0")
+            wishes.append(f"CASE {cases}ELSE 0D END" if target else "0D")
+            cells = cells.where(f"{wishes[axis]} > 0")
         else:
-            wishes[f"goal_{axis}"] = f"power({_margin('tokens', axis)}, {literal(float(target))})"
-    cells = extend(cells, wishes)
-    # A value's wish stands in all its cells, but counts once.
-    parts = {goal: f"{goal} / {_margin('1', axis)}" for axis, goal in enumerate(wishes)}
-    sums = aggregate(extend(cells, parts), [], {goal: f"sum({goal})" for goal in wishes}).first()
-    scaled = {goal: f"{goal} * {literal(budget / (sums[goal] or 1))}" for goal in wishes}
-    return extend(cells, scaled)
+            wishes.append(f"power(margin, {literal(float(target))})")
+    wanted = cells
+    for axis, wish in enumerate(wishes):
+        keyed = extend(wanted, {"value": f"cell[{axis}]"})
+        values = aggregate(keyed, ["value"], {"cell": "first(cell)", "margin": "sum(tokens)"})
+        (all_wishes,) = values.selectExpr(f"sum({wish})").first()
+        goal = {f"goal_{axis}": f"{wish} * {literal(budget / (all_wishes or 1))}"}
+        cells = project(with_margin(cells, "tokens", axis), cells.columns, goal)
+    return cells

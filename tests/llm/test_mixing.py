@@ -5,7 +5,7 @@ import pytest
 from riskloom.llm import mixing
 from riskloom.llm.mixing import mix, profile
 from tests.llm.corpus import documents, keeps_extra_columns, runs_python, table
-from tests.support import records
+from tests.support import assert_same, records
 
 
 def shares(rows, column, weight):
@@ -38,6 +38,21 @@ def test_all_marginals_meet_their_targets_at_once(spark):
     assert not runs_python(mixed)
 
 
+def test_a_large_table_of_counts_is_raked_to_the_same_weights(spark, monkeypatch, large_data_paths):
+    docs = spark.range(900).selectExpr(
+        "id AS doc_id",
+        "1 + id % 7 AS n_tokens",
+        "id % 100 AS source",
+        "IF(id % 9 > 0, 'en', NULL) AS lang",
+        "map('a', id) AS notes",
+    )
+    settings = {"targets": {"source": 0.5, "lang": 0.5}, "max_sweeps": 1}
+    monkeypatch.setattr(mixing, "_SWEEPS_PER_JOB", 1)
+    in_one_task = mix(docs, **settings).drop("notes")
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 0)
+    assert_same(mix(docs, **settings).drop("notes"), in_one_task)
+
+
 def test_scarce_values_are_taken_whole_and_odd_rows_are_defined(spark, monkeypatch):
     monkeypatch.setattr(mixing, "CELLS_PER_TASK", 0)
     cases = [
