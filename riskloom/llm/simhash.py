@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from riskloom.functions.sql import aggregate
 from riskloom.llm.components import connected_components
 from riskloom.llm.gray_index import near_links
-from riskloom.llm.tables import scratch, stored, without
+from riskloom.llm.tables import packed, scratch, stored, without
 from riskloom.operators.lookup import lookup_stored, sized
 
 SHINGLE_WORDS = 4
@@ -76,6 +76,16 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The documents with the smallest id of their component, or with no id, unchanged."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    return without(docs, groups.where("doc_id != component_id"))
+    """The documents with the smallest id of their component, or with no id, unchanged.
+
+    Of several rows with such an id, one with the least text stays.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance).dropna()
+    counted = aggregate(groups, ["doc_id", "component_id"], {"copies": "count(*)"})
+    surplus = stored(counted.where("doc_id != component_id OR copies > 1"))
+    single, repeated = without(docs, surplus), surplus.where("doc_id = component_id")
+    if repeated.isEmpty():
+        return single
+    rows = packed(docs, "doc_id").join(sized(repeated), "doc_id", "left_semi")
+    first = {"original": "min_by(original, coalesce(original.text, ''))"}
+    return single.union(aggregate(rows, ["doc_id"], first).select("original.*"))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -77,5 +78,6 @@ def test_groups_of_documents_with_odd_rows(spark, large_data_paths):
     found = near_duplicates(docs).collect()
     assert {row.doc_id: row.component_id for row in found} == expected | {None: None}
     assert len(found) == len(rows) + 2
-    kept = drop_near_duplicates(docs.where("doc_id IS NULL OR doc_id >= 80"))
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {80, 83, None}
+    kept = drop_near_duplicates(docs.where("doc_id IS NULL OR doc_id = 0 OR doc_id >= 80"))
+    assert kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 80, 83, None])
