@@ -1,6 +1,8 @@
 """From raw documents to a training sample: filter, deduplicate, decontaminate and mix.
 
-Every stage takes a session, the documents that the stage before it kept and the corpus's folder.
+Every stage takes a session, the documents that the stage before it kept and the corpus's folder. It
+returns the columns that it was given, whatever their names. Texts of any length are read whole, and
+an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +12,24 @@ from riskloom.llm import jobs
 from riskloom.llm.decontamination import decontaminate
 from riskloom.llm.line_dedup import dedup_lines
 from riskloom.llm.simhash import drop_near_duplicates
-from riskloom.llm.tables import packed, read_table, stored, unpacked
+from riskloom.llm.tables import packed, read_table, scratch, stored, unpacked
 from riskloom.llm.toxicity import drop_toxic, fit_toxicity
 from riskloom.operators.lookup import sized
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that models fitted to the corpus's labels reject."""
+    """Drop the documents that models fitted to the corpus's labels reject.
+
+    Only the text counts, so repeated rows share their fate. Null and empty texts count as plain.
+    """
     return drop_toxic(docs, fit_toxicity(docs, jobs.training_labels(spark, sf_dir)))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, recount ``n_chars``, and drop documents that lose every line."""
+    """Remove repeated lines, recount ``n_chars``, and drop documents that lose every line.
+
+    The earliest of similar lines stays. Documents without words or without an id are unchanged.
+    """
     rests = dedup_lines(packed(docs, "doc_id", "text", "n_chars"))
     n_chars = "IF(n_removed > 0, length(text), n_chars)"
     kept = rests.where("n_removed = 0 OR n_removed < n_lines")
@@ -29,17 +37,27 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Texts without words are one group, repeated rows stay once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that benchmark items have leaked into."""
+    """Drop the documents that benchmark items have leaked into.
+
+    Rows that share an id go together. Documents without words or without an id stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sample that balances sources, languages and topics; it needs documents' ids."""
+    """Draw the sample that balances sources, languages and topics.
+
+    A null source or language is a value like any other. Rows that share an id are drawn together,
+    and documents without words or without an id never.
+    """
     drawn = stored(jobs.plan_mixture(docs).where("selected").select("doc_id"))
     return project(docs.join(sized(drawn), "doc_id", "left_semi"), docs.columns)
 
@@ -56,6 +74,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
