@@ -33,6 +33,7 @@ CROWD_BLOCK = 1024
 
 _LINE = ["doc_id", "line_no"]
 _ENTRY = [*_LINE, "size", "rest", "signature"]
+_EARLIER_ENTRY = [f"earlier_{name}" for name in _ENTRY]
 _PAIR = [*_LINE, "earlier_doc_id", "earlier_line_no"]
 _BLANKS = "\t\v\f\r"
 # Pieces are sized so that similar ones differ in at most about this many words.
@@ -142,7 +143,8 @@ def _later_matches(
 
     leaders = aggregate(crowded, ["key"], {"entry": f"min(struct({', '.join(_ENTRY)}))"})
     led = lookup_stored(crowded, store(_as_earlier(leaders.select("key", "entry.*"))), ["key"])
-    paired = sparse.join(_as_earlier(sparse).hint("merge"), "key")
+    # Renamed only after the join, its two sides are the same plan and share one shuffle.
+    paired = sparse.join(sparse.hint("merge"), "key").toDF(*sparse.columns, *_EARLIER_ENTRY)
     candidates = store(_filtered(paired, limit).union(_filtered(led, limit)).distinct())
     first = {"earliest": "min(struct(earlier_doc_id, earlier_line_no))"}
     earliest = store(aggregate(candidates, _LINE, first).select(*_LINE, "earliest.*"))
@@ -157,7 +159,7 @@ def _later_matches(
 
 
 def _as_earlier(entries: DataFrame, *keys: str) -> DataFrame:
-    return entries.selectExpr("key", *keys, *(f"{name} AS earlier_{name}" for name in _ENTRY))
+    return entries.select("key", *keys, *_ENTRY).toDF("key", *keys, *_EARLIER_ENTRY)
 
 
 def _filtered(pairs: DataFrame, limit: Fraction) -> DataFrame:
