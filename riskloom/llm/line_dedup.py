@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate, extend, literal
-from riskloom.llm.tables import Store, packed, scratch, shared_array, stored, unpacked
+from riskloom.llm.tables import Store, packed, scratch, setting, shared_array, stored, unpacked
 from riskloom.operators.lookup import lookup_stored, sized
 
 THRESHOLD = 0.8
@@ -40,6 +40,9 @@ _BLANKS = "\t\v\f\r"
 _PIECE_DIFFERENCE = 16
 # A line is cut in steps of this many hash bits, which scans each word only a few times.
 _CUT_BITS, _CUT_STEPS = 3, 3
+_SIGNATURE_BITS = 64
+# Raised while counting words, so that all counters fit the generated hash map.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,26 +65,31 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         firsts = pieces.select(*_LINE)
         for matched in _later_matches(texts, pieces, limit, store):
             firsts = firsts.join(matched, _LINE, "left_anti")
-        kept = stored(aggregate(firsts, ["doc_id"], {"kept": "collect_set(line_no)"}))
+        # A document's lines lie scattered over all tasks, so merging them earlier gains nothing.
+        together = firsts.repartition("doc_id")
+        kept = stored(aggregate(together, ["doc_id"], {"kept": "collect_set(line_no)"}))
     return _rewritten(docs, kept)
 
 
-def _folded(text: str, blanks: str = _BLANKS) -> str:
-    """Lower case with spaces for ``blanks``; splitting at spaces is far faster than by pattern."""
-    for blank in blanks:
-        text = f"replace({text}, {literal(blank)}, ' ')"
-    return f"lower({text})"
+def _folded(text: str) -> str:
+    """Lower case with spaces for all blanks; splitting at spaces is far faster than by pattern."""
+    spaced, found = text, " OR ".join(f"contains({text}, {literal(blank)})" for blank in _BLANKS)
+    for blank in _BLANKS:
+        spaced = f"replace({spaced}, {literal(blank)}, ' ')"
+    return f"lower(IF({found}, {spaced}, {text}))"
 
 
 def _ordered_lines(texts: DataFrame, store: Store) -> DataFrame:
     """Each line's ``tokens``, rarest first: the logarithm of a word's count above its hash."""
-    words = texts.selectExpr(f"explode(split({_folded('text', _BLANKS + '\n')}, ' ')) AS word")
-    cells = words.selectExpr(f"xxhash64(word) & {COUNTERS - 1} AS slot", "1L AS value")
-    counts = shared_array(cells, COUNTERS, "tinyint(log2(1 + sum(value)))", store)
-
     lines = texts.selectExpr(
         "doc_id", f"posexplode(split({_folded('text')}, '\\n')) AS (line_no, line)"
     ).where("trim(line) != ''")
+    words = lines.selectExpr("explode(split(line, ' ')) AS word")
+    slots = words.selectExpr(f"xxhash64(word) & {COUNTERS - 1} AS slot")
+    with setting(texts.sparkSession, _FAST_MAP_BITS, int(math.log2(COUNTERS))):
+        cells = aggregate(slots, ["slot"], {"value": "count(*)"})
+        counts = shared_array(cells, COUNTERS, "tinyint(log2(1 + sum(value)))", store)
+
     hashes = "transform(array_remove(split(line, ' '), ''), word -> xxhash64(word))"
     count = f"bigint(coalesce(counts[int(h & {COUNTERS - 1})], 0Y))"
     tokens = f"transform({hashes}, h -> shiftleft({count}, 56) | shiftrightunsigned(h, 8))"
@@ -105,18 +113,21 @@ def _distinct_pieces(lines: DataFrame, limit: Fraction) -> DataFrame:
     # Two lines are compared in as many pieces as the shorter one needs.
     depths = f"sequence({halvings(least_partner('size(tokens)'))}, {halvings('size(tokens)')})"
     pieces = lines.selectExpr("*", f"explode({depths}) AS depth")
+    parts, fewer_steps = "array(tokens)", ""
     for done in range(0, _CUT_BITS * _CUT_STEPS, _CUT_BITS):
-        mask = f"shiftleft(shiftleft(1L, least(greatest(depth - {done}, 0), {_CUT_BITS})) - 1, {done})"
-        parts = f"""IF(mask = 0, array(tokens), transform(
-            sequence(0L, mask, {1 << done}L), part -> filter(tokens, t -> t & mask = part)))"""
-        pieces = extend(pieces, {"mask": mask}).selectExpr(
-            *_LINE, "digest", "depth", f"explode({parts}) AS tokens"
-        )
+        mask, unit = f"mask_{done}", f"{_SIGNATURE_BITS << done}L"
+        bits = f"least(greatest(depth - {done}, 0), {_CUT_BITS})"
+        pieces = extend(pieces, {mask: f"shiftleft({unit}, {bits}) - {unit}"})
+        cut = f"transform(sequence(0L, {mask}, {unit}), n -> filter(part, t -> t & {mask} = n))"
+        fewer_steps += f"WHEN depth <= {done} THEN {parts} "
+        parts = f"flatten(transform({parts}, part -> {cut}))"
+    tokens = f"explode(CASE {fewer_steps}ELSE {parts} END) AS tokens"
+    pieces = pieces.selectExpr(*_LINE, "digest", "depth", tokens)
 
     # Keys are odd for the words that are frequent enough to be crowded.
     key = f"hash(t, depth) & -2 | int(t >= {int(math.log2(CROWD)) << 56}L)"
     prefix = f"slice(tokens, 1, size(tokens) - {least_partner('size(tokens)')} + 1)"
-    bit = "shiftleft(1L, int(shiftright(t, 16) & 63))"
+    bit = f"shiftleft(1L, int(t & {_SIGNATURE_BITS - 1}))"
     described = pieces.selectExpr(
         "struct(doc_id, line_no) AS place",
         "digest",

@@ -40,16 +40,22 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Shuffle files that led to the table are freed at once, not at a later garbage collection."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLES, True):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shared_array(cells: DataFrame, length: int, merged: str, store: Store) -> Column:
