@@ -2,15 +2,18 @@
 
 The join is PPJoin (Xiao et al. 2008). A line's words are ordered by rarity; two similar lines must
 share a word in their short prefixes, be of similar length and have enough words left after the
-shared one. Pairs that pass are verified on the words themselves. Three additions keep it affordable
+shared one. Pairs that pass are verified on the words themselves. Four additions keep it affordable
 and lose no match:
 
 * Identical lines are merged before the join, where their first occurrence stands for them.
 * A 64-bit signature bounds the difference of two sets inside the join (Sandes et al. 2020). To keep
   it telling, long lines are cut into pieces by the hash of their words: if two lines are similar
   enough, so is at least one pair of corresponding pieces.
-* One earlier match settles a line. Every line first tries its earliest candidate, which settles the
-  members of a large group of near copies without pairing them. Only the rest try all candidates.
+* Similar lines share a second word at most one place beyond their prefixes (Wang et al. 2012). The
+  lines of a word that is in many prefixes, as most are in a large corpus, meet on both words.
+* One earlier match settles a line. Every line first tries its earliest candidate and, in a crowd,
+  the line before it. That settles a large group of near copies without pairing its members, and
+  only the rest try all candidates.
 """
 
 import math
@@ -26,9 +29,9 @@ from riskloom.operators.lookup import lookup_stored, sized
 THRESHOLD = 0.8
 # All words are counted, by hash, in this many counters. Any order of words keeps the join exact.
 COUNTERS = 1 << 20
-# A word in more prefixes than this is crowded, and its lines are never paired all with all.
+# A word, or a pair of words, in more prefixes than this is crowded.
 CROWD = 256
-# The lines of a crowded word are spread over tasks in blocks of this size.
+# The lines of a crowded pair of words are spread over tasks in blocks of this size.
 CROWD_BLOCK = 1024
 
 _LINE = ["doc_id", "line_no"]
@@ -62,9 +65,7 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     with scratch(docs.sparkSession) as store:
         pieces = store(_distinct_pieces(_ordered_lines(texts, store), limit))
-        firsts = pieces.select(*_LINE)
-        for matched in _later_matches(texts, pieces, limit, store):
-            firsts = firsts.join(matched, _LINE, "left_anti")
+        firsts = _unmatched(pieces.select(*_LINE), _later_matches(texts, pieces, limit, store))
         # A document's lines lie scattered over all tasks, so merging them earlier gains nothing.
         together = firsts.repartition("doc_id")
         kept = stored(aggregate(together, ["doc_id"], {"kept": "collect_set(line_no)"}))
@@ -99,7 +100,10 @@ def _ordered_lines(texts: DataFrame, store: Store) -> DataFrame:
 
 
 def _distinct_pieces(lines: DataFrame, limit: Fraction) -> DataFrame:
-    """The size, signature and prefix of each piece of the first of all identical lines."""
+    """The size, signature and prefix of each piece of the first of all identical lines.
+
+    ``spare`` is the word after the prefix, or null where one shared word is enough.
+    """
     top, bottom = limit.as_integer_ratio()
     piece_size = _PIECE_DIFFERENCE * (bottom + top) / max(2 * (bottom - top), 0.001)
 
@@ -125,48 +129,73 @@ def _distinct_pieces(lines: DataFrame, limit: Fraction) -> DataFrame:
     pieces = pieces.selectExpr(*_LINE, "digest", "depth", tokens)
 
     # Keys are odd for the words that are frequent enough to be crowded.
-    key = f"hash(t, depth) & -2 | int(t >= {int(math.log2(CROWD)) << 56}L)"
-    prefix = f"slice(tokens, 1, size(tokens) - {least_partner('size(tokens)')} + 1)"
+    key = f"hash({{0}}, depth) & -2 | int({{0}} >= {int(math.log2(CROWD)) << 56}L)".format
+    length = f"size(tokens) - {least_partner('size(tokens)')} + 1"
     bit = f"shiftleft(1L, int(t & {_SIGNATURE_BITS - 1}))"
     described = pieces.selectExpr(
         "struct(doc_id, line_no) AS place",
         "digest",
         "size(tokens) AS size",
         f"aggregate(tokens, 0L, (bits, t) -> bits ^ {bit}) AS signature",
-        f"transform({prefix}, t -> {key}) AS prefix",
+        f"transform(slice(tokens, 1, {length}), t -> {key('t')}) AS prefix",
+        f"{key(f'get(tokens, {length})')} AS spare",
     )
-    identity = ["digest", "size", "signature", "prefix"]
+    identity = ["digest", "size", "signature", "prefix", "spare"]
     return aggregate(described, identity, {"place": "min(place)"}).select("place.*", *identity[1:])
 
 
-def _later_matches(
-    texts: DataFrame, pieces: DataFrame, limit: Fraction, store: Store
-) -> list[DataFrame]:
-    """The lines that match their earliest candidate, and the others that match any."""
-    entries = pieces.selectExpr("*", "posexplode(prefix) AS (position, key)").selectExpr(
-        "key", *_LINE, "size", "size - position AS rest", "signature"
-    )
+def _index(pieces: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The entries under keys with few lines, and those under crowded pairs of words."""
+    words = pieces.selectExpr("*", "posexplode(prefix) AS (position, key)")
+    by_word, busy = _by_crowding(extend(words, {"rest": "size - position"}), store)
+    following = "explode(array_append(slice(prefix, position + 2, size), spare)) AS second"
+    pairs = busy.selectExpr("*", following).selectExpr("xxhash64(key, second) | 1 AS key", *_ENTRY)
+    by_pair, crowded = _by_crowding(pairs, store)
+    return by_word.select(*pairs.columns).union(by_pair.drop("blocks")), crowded
+
+
+def _by_crowding(entries: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The entries whose key is not crowded, and the others with its number of ``blocks``."""
     frequent = entries.where("key & 1 = 1")
     sizes = aggregate(frequent, ["key"], {"lines": "count(*)"}).where(f"lines > {CROWD}")
     crowds = store(sizes.selectExpr("key", f"int(ceil(lines / {CROWD_BLOCK})) AS blocks"))
     crowded = store(lookup_stored(frequent, crowds, ["key"]).where("blocks IS NOT NULL"))
-    sparse = lookup_stored(entries, crowds, ["key"]).where("blocks IS NULL").drop("blocks")
+    return lookup_stored(entries, crowds, ["key"]).where("blocks IS NULL"), crowded
+
 
-    leaders = aggregate(crowded, ["key"], {"entry": f"min(struct({', '.join(_ENTRY)}))"})
+def _later_matches(
+    texts: DataFrame, pieces: DataFrame, limit: Fraction, store: Store
+) -> list[DataFrame]:
+    """The lines that match their earliest candidate, their neighbour in a crowd, or any other."""
+    (sparse, crowded), matches = _index(pieces, store), []
+
+    def settle(pairs: DataFrame) -> None:
+        matches.append(sized(store(_verified(texts, store(pairs), limit, store))))
+
+    entry = f"struct({', '.join(_ENTRY)})"
+    leaders = aggregate(crowded, ["key"], {"entry": f"min({entry})"})
     led = lookup_stored(crowded, store(_as_earlier(leaders.select("key", "entry.*"))), ["key"])
     # Renamed only after the join, its two sides are the same plan and share one shuffle.
     paired = sparse.join(sparse.hint("merge"), "key").toDF(*sparse.columns, *_EARLIER_ENTRY)
     candidates = store(_filtered(paired, limit).union(_filtered(led, limit)).distinct())
     first = {"earliest": "min(struct(earlier_doc_id, earlier_line_no))"}
-    earliest = store(aggregate(candidates, _LINE, first).select(*_LINE, "earliest.*"))
-    settled = sized(store(_verified(texts, earliest, limit, store)))
+    settle(aggregate(candidates, _LINE, first).select(*_LINE, "earliest.*"))
 
-    probes = crowded.join(settled, _LINE, "left_anti")
-    probes = probes.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     blocks = crowded.selectExpr("*", "pmod(hash(doc_id, line_no), blocks) AS block")
+    before = {"before": f"lag({entry}) OVER (PARTITION BY key, block ORDER BY doc_id, line_no)"}
+    neighbours = extend(_unmatched(blocks, matches), before).select(*_ENTRY, "before.*")
+    settle(_filtered(neighbours.toDF(*_ENTRY, *_EARLIER_ENTRY), limit).distinct())
+
+    probes = _unmatched(crowded, matches).selectExpr("*", "explode(sequence(0, blocks - 1)) block")
     paired = probes.join(_as_earlier(blocks, "block").hint("merge"), ["key", "block"])
-    others = candidates.join(settled, _LINE, "left_anti").union(_filtered(paired, limit))
-    return [settled, sized(store(_verified(texts, store(others.distinct()), limit, store)))]
+    settle(_unmatched(candidates, matches).union(_filtered(paired, limit)).distinct())
+    return matches
+
+
+def _unmatched(rows: DataFrame, matches: list[DataFrame]) -> DataFrame:
+    for matched in matches:
+        rows = rows.join(matched, _LINE, "left_anti")
+    return rows
 
 
 def _as_earlier(entries: DataFrame, *keys: str) -> DataFrame:

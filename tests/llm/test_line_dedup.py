@@ -45,7 +45,9 @@ def test_the_join_loses_no_match(spark, monkeypatch, request, threshold, crowded
     assert 200 < sum(row["n_removed"] for row in found) < 550
 
 
-def test_a_large_group_of_near_copies_is_not_paired(spark, monkeypatch):
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs that each step verifies."""
     verify, verified = line_dedup._verified, []
 
     def counting(texts, pairs, *rest):
@@ -53,10 +55,22 @@ def test_a_large_group_of_near_copies_is_not_paired(spark, monkeypatch):
         return verify(texts, pairs, *rest)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
+    return verified
+
+
+def test_a_large_group_of_near_copies_is_not_paired(spark, verified):
     common = " ".join(f"c{n}" for n in range(30))
     docs = spark.range(3000).selectExpr("id AS doc_id", f"'{common} ' || id AS text")
     assert [row.doc_id for row in dedup_lines(docs).where("n_removed = 0").collect()] == [0]
-    assert verified == [2999, 0]
+    assert verified == [2999, 0, 0]
+
+
+def test_nor_is_a_group_whose_earliest_candidate_just_misses(spark, verified):
+    common = " ".join(f"c{n}" for n in range(30))
+    own = "IF(id = 0, 'a b c d e f g', string(id))"
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"'{common} ' || {own} AS text")
+    assert {row.doc_id for row in dedup_lines(docs).where("n_removed = 0").collect()} == {0, 1}
+    assert sum(verified) < 3 * 3000
 
 
 def test_odd_rows(spark):
