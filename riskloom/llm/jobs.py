@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import literals
 from riskloom.llm import mixing, toxicity
-from riskloom.llm.decontamination import contamination
+from riskloom.llm.decontamination import contamination, longest_matches
 from riskloom.llm.html_text import extract_text
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.line_dedup import dedup_lines
@@ -87,6 +87,12 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def locate_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length and place of the longest verbatim match of every suffix of every item."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return longest_matches(docs, items)
+
+
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -1,5 +1,7 @@
 """What some corpus jobs return, stated directly in DuckDB SQL over the same tables."""
 
+from riskloom.llm.licenses import PHRASES, TEMPLATES
+
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')".format
 _TEXT = "coalesce(text, '')"
 _WORDS = rf"regexp_extract_all({_LOWER(_TEXT)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -15,6 +17,12 @@ def _windows(table: str, key: str, length: str) -> str:
     FROM {table}"""
 
 
+def _worded(labels: dict[str, str]) -> str:
+    """A table of the ``words`` of some texts, with their ``label``."""
+    values = ", ".join(f"('{text}', '{label}')" for text, label in labels.items())
+    return f"SELECT label, {_WORDS} AS words FROM (VALUES {values}) AS given(text, label)"
+
+
 URL_VERDICTS = f"""
 WITH urls AS (
     SELECT page_id, {_LOWER(_URL_PART(1))} AS host, {_URL_PART(2)} AS path FROM pages
@@ -66,3 +74,52 @@ SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed
     sha256(coalesce(rest, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """
+
+LICENSE_FINDINGS = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+templates AS (SELECT *, max(len(words)) OVER () AS stride FROM ({_worded(TEMPLATES)})),
+places AS (
+    SELECT doc_id, count(*) AS places, min(start) - 1 AS first_word, max(start) - 1 AS last_word,
+        list(label) AS named
+    FROM ({_windows("docs, range(3, 5) AS sizes(size)", "doc_id", "size")})
+    JOIN ({_worded(PHRASES)}) ON passage = array_to_string(words, ' ') GROUP BY doc_id
+), blocks AS (
+    SELECT doc_id, unnest([words[i + 1 : i + 2 * stride]
+        FOR i IN range(0, greatest(len(words) - stride, 1), stride)]) AS block
+    FROM docs, (SELECT DISTINCT stride FROM templates)
+), matches AS (
+    SELECT doc_id, list(label) AS matched, max(containment) AS best
+    FROM (
+        SELECT *, len(list_intersect(block, words)) / len(list_distinct(words)) AS containment
+        FROM blocks, templates
+    ) WHERE containment >= 0.9 GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_base, first_word, last_word,
+    coalesce(array_to_string(list_sort(list_distinct(named)), ','), '') AS base_labels,
+    coalesce(array_to_string(list_sort(list_distinct(list_concat(named, matched))), ','), '')
+        AS labels,
+    IF(n_base > 0, 1, coalesce(best, 0)) AS score
+FROM docs LEFT JOIN places USING (doc_id) LEFT JOIN matches USING (doc_id)
+"""
+
+REMOVED_LINES = r"""
+WITH lines AS (
+    SELECT *, list_distinct(regexp_extract_all(lower(line), '[^\x20\x09-\x0D]+')) AS words
+    FROM (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+        FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+    )
+), uses AS (SELECT doc_id, line_no, len(words) AS size, unnest(words) AS word FROM lines),
+later AS (
+    SELECT DISTINCT a.doc_id, a.line_no, true AS is_removed FROM uses a JOIN uses b USING (word)
+    WHERE b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no
+    GROUP BY a.doc_id, a.line_no, a.size, b.doc_id, b.line_no, b.size
+    HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+)
+SELECT doc_id,
+    coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_removed IS NULL),
+        IF(count(line) > 0, '', NULL)) AS text,
+    count(*) FILTER (len(words) > 0) AS n_lines, count(is_removed) AS n_removed
+FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN later USING (doc_id, line_no)
+GROUP BY doc_id
+"""

@@ -4,7 +4,6 @@ import random
 import re
 from html import unescape
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,26 +11,32 @@ import pytest
 
 import corpus_pipeline
 from riskloom.llm import jobs, jobs_sql, tables
+from riskloom.llm.__main__ import main
 from tests.llm.corpus import invented_words, table
-from tests.support import assert_same, records, stored
+from tests.support import assert_same, records, run_sql, stored
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 
 @pytest.mark.parametrize(
-    "corpus_job, sql",
+    "corpus_job, sql, sample",
     [
-        (jobs.judge_urls, jobs_sql.URL_VERDICTS),
-        (jobs.report_contamination, jobs_sql.CONTAMINATION),
-        (jobs.remove_repeated_passages, jobs_sql.REMOVED_PASSAGES),
+        (jobs.judge_urls, jobs_sql.URL_VERDICTS, "sf0.01"),
+        (jobs.report_contamination, jobs_sql.CONTAMINATION, "sf0.01"),
+        (jobs.remove_repeated_passages, jobs_sql.REMOVED_PASSAGES, "sf0.01"),
+        (jobs.report_licenses, jobs_sql.LICENSE_FINDINGS, "sf0.01"),
+        (jobs.remove_repeated_lines, jobs_sql.REMOVED_LINES, "sf0.001"),
     ],
-    ids=["urls", "contamination", "passages"],
+    ids=["urls", "contamination", "passages", "licenses", "lines"],
 )
-def test_a_job_equals_its_sql(spark, medium_dir, corpus_job, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-        assert_same(corpus_job(spark, medium_dir), pa.table(connection.sql(sql).arrow()))
+def test_a_job_equals_its_sql(spark, data_root, corpus_job, sql, sample):
+    folder = str(data_root / sample)
+    assert_same(corpus_job(spark, folder), run_sql(folder, sql))
+
+
+def test_the_command_line_writes_a_jobs_result(spark, small_dir, tmp_path):
+    main(["locate_benchmark_matches", small_dir, f"{tmp_path}/matches"])
+    assert pq.read_table(tmp_path / "matches")["length"].to_numpy().max() >= 13
 
 
 def test_articles_of_the_sample(spark, medium_dir):
@@ -58,7 +63,8 @@ def test_recall_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in stored(folder, "embeddings")}
     points, rows = np.array(list(vectors.values())), jobs.search_embeddings(spark, folder).collect()
-    tenth = {q: np.sort(np.linalg.norm(points - vectors[q], axis=1))[10] for q in vectors if q % 100 == 0}
+    queries = (key for key in vectors if key % 100 == 0)
+    tenth = {key: np.sort(np.linalg.norm(points - vectors[key], axis=1))[10] for key in queries}
     assert len(rows) == 10 * len(tenth)
     assert np.mean([row.score <= tenth[row.query_id] + 1e-12 for row in rows]) >= 0.9
 
