@@ -24,20 +24,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
-    Unlike a checkpoint, the table is compressed and can be read column by column.
+    Unlike a checkpoint, the table is compressed and can be read column by column. It is removed
+    when the application ends.
     """
-    return _written(rows, output_folder(rows.sparkSession))
+    file_system, folder = _new_folder(rows.sparkSession)
+    table = _written(rows, folder.toString())
+    file_system.deleteOnExit(folder)
+    return table
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A ``stored`` for tables that are needed inside the block only, and removed at its end."""
-    folder = output_folder(spark)
+    file_system, folder = _new_folder(spark)
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _written(rows, f"{folder.toString()}/{uuid.uuid4().hex}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        file_system.delete(folder, True)
+
+
+def _new_folder(spark: SparkSession):
+    """A Hadoop path with a random name in the shared folder, after its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output_folder(spark))
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), folder
 
 
 @contextmanager
