@@ -136,7 +136,7 @@ class GrayIndex:
 
 
 def _spanning_links(pairs: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Search each row's ``members`` for its ``queries``, and link each find to its group's least."""
+    """Search each row's ``members`` for its ``queries``; link each find to its group's least."""
     (queries, query_nodes), (members, member_nodes) = (
         [field.to_numpy() for field in column.flatten().flatten()] for column in pairs.columns
     )

@@ -115,12 +115,14 @@ def _read(
     words = f"""transform(regexp_extract_all(coalesce(text, ''), r'{_WORD}', 0),
         w -> IF(octet_length(w) = length(w), lower(w), {other}))"""
     known = literals(vocabulary)
-    codes = f"transform({words}, w -> IF(w IN ({known}), int(array_position(array({known}), w)), 0))"
+    code = f"IF(w IN ({known}), int(array_position(array({known}), w)), 0)"
+    codes = f"transform({words}, w -> {code})"
     places = ["CAST(array() AS ARRAY<STRUCT<start: BIGINT, label: STRING>>)"]
     for label, phrase in phrases:
         is_possible = " AND ".join(f"array_contains(codes, {code})" for code in phrase)
         is_start = f"slice(codes, i + 1, {len(phrase)}) = array({literals(phrase)})"
-        starts = f"IF({is_possible}, filter(sequence(0, size(codes) - 1), i -> {is_start}), array())"
+        tried = f"IF({is_possible}, sequence(0, size(codes) - 1), array())"
+        starts = f"filter({tried}, i -> {is_start})"
         place = f"struct(bigint(i) AS start, {literal(label)} AS label)"
         places.append(f"transform({starts}, i -> {place})")
     block = f"array_distinct(array_remove(slice(codes, i, {2 * stride}), 0))"

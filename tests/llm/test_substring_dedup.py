@@ -59,12 +59,16 @@ def test_repeats_are_complete_and_maximal(spark, monkeypatch, request, crowded):
     found = find_repeats(documents(spark, enumerate(texts)), 12).collect()
     expected = earliest_sources(texts, 12)
     assert sources_in(found, 12) == expected
-    beginnings = [k for k, s in expected.items() if expected.get((k[0], k[1] - 1)) != (s[0], s[1] - 1)]
+    beginnings = [
+        (doc_id, at)
+        for (doc_id, at), (source_id, source_at) in expected.items()
+        if expected.get((doc_id, at - 1)) != (source_id, source_at - 1)
+    ]
     assert sorted(row[:2] for row in found) == sorted(beginnings)
 
 
 def test_removal_with_odd_rows(spark):
-    fifty, long = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("é", 50), ("y", 90_000)))
+    fifty, long = " ".join(f"é{n}" for n in range(50)), " ".join(f"y{n}" for n in range(90_000))
     short = fifty.rpartition(" ")[0]
     cases = [
         (1, f"{fifty} {fifty} {long}", f"{fifty} {fifty} {long}", 90_100, 0),
