@@ -57,7 +57,7 @@ def deduplicate_train(enterprises: DataFrame) -> DataFrame:
 
 
 def impute_capital(enterprises: DataFrame) -> DataFrame:
-    """Fill missing capital from the donors with the nearest taxes; ``imputed`` is 1 where it was."""
+    """Fill missing capital from the nearest donors by taxes; ``imputed`` is 1 where it was."""
     return impute(enterprises, ["capital"], enterprise.CAPITAL_AND_TAXES, enterprise.DONORS)
 
 

@@ -104,7 +104,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     }
     for name, lines in delivered.items():
         (inbox / name).write_text("\n".join(map(",".join, lines)), "utf-8-sig")
-    assert load_deliveries(spark, str(inbox), str(tmp_path)).collect() == [("reversed.csv", 1, 1, 1)]
+    tallies = load_deliveries(spark, str(inbox), str(tmp_path)).collect()
+    assert tallies == [("reversed.csv", 1, 1, 1)]
     (row,) = Table(spark, f"{tmp_path}/accepted").read().collect()
     assert list(map(int, row[1:])) == list(range(34))
     faulty, headless = sorted(Table(spark, f"{tmp_path}/rejected_files").read().collect())
