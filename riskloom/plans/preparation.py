@@ -8,7 +8,12 @@ from riskloom.functions.sql import extend, project
 from riskloom.functions.values import finite
 from riskloom.operators.duplicates import consistent_groups
 from riskloom.operators.medians import fill_with_medians
-from riskloom.operators.relational import fill_constant, records_for_labels
+from riskloom.operators.relational import (
+    fill_constant,
+    filter_by_keys,
+    labelled_only,
+    records_for_labels,
+)
 from riskloom.operators.scaling import minmax_scale, standardize
 from riskloom.session import materialize
 from riskloom.sources.inputs import (
@@ -34,6 +39,13 @@ def labelled_rows_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_for_labels(read_input(spark, data_dir, "train_labels"), filled)
 
 
+def records_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the training records that no model can learn from until they get a label of 0 or 1."""
+    known = labelled_only(read_input(spark, data_dir, "train_labels"))
+    records = clean(read_input(spark, data_dir, "enterprise_train"))
+    return filter_by_keys(records, known, "id", negate=True)
+
+
 def split_by_completeness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -48,3 +48,5 @@ SELECT id, label, {", ".join((*CAPITAL_AND_TAXES, *DERIVED))} FROM {derived(_MED
 Z_SCORES = f"SELECT id, is_train, {each(_Z_SCORE, CAPITAL_AND_TAXES)} FROM {ENTERPRISES}"
 
 MINMAX_SCALED = f"SELECT id, is_train, {each(_STRETCHED, AMOUNTS)} FROM {ENTERPRISES}"
+
+UNLABELLED_RECORDS = f"SELECT id, {_RECORD} FROM {TRAINING} WHERE (label IN (0, 1)) IS NOT TRUE"
