@@ -5,7 +5,7 @@ share a word in their short prefixes, be of similar length and have enough words
 shared one. Pairs that pass are verified on the words themselves. Four additions keep it affordable
 and lose no match:
 
-* Identical lines are merged before the join, where their first occurrence stands for them.
+* Equal sets of words are merged before the join, where their first occurrence stands for them.
 * A 64-bit signature bounds the difference of two sets inside the join (Sandes et al. 2020). To keep
   it telling, long lines are cut into pieces by the hash of their words: if two lines are similar
   enough, so is at least one pair of corresponding pieces.
@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import aggregate, extend, literal
+from riskloom.functions.sql import aggregate, extend, listed, literal
 from riskloom.llm.tables import Store, packed, scratch, setting, shared_array, stored, unpacked
 from riskloom.operators.lookup import lookup_stored, sized
 
@@ -44,6 +44,7 @@ _PIECE_DIFFERENCE = 16
 # A line is cut in steps of this many hash bits, which scans each word only a few times.
 _CUT_BITS, _CUT_STEPS = 3, 3
 _SIGNATURE_BITS = 64
+_LEVELS_PER_DOUBLING = 3
 # Raised while counting words, so that all counters fit the generated hash map.
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
@@ -64,7 +65,11 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     limit = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     with scratch(docs.sparkSession) as store:
-        pieces = store(_distinct_pieces(_ordered_lines(texts, store), limit))
+        lines = _hashed_lines(texts).persist()
+        try:
+            pieces = store(_distinct_pieces(_by_rarity(lines, store), limit))
+        finally:
+            lines.unpersist()
         firsts = _unmatched(pieces.select(*_LINE), _later_matches(texts, pieces, limit, store))
         # A document's lines lie scattered over all tasks, so merging them earlier gains nothing.
         together = firsts.repartition("doc_id")
@@ -80,23 +85,26 @@ def _folded(text: str) -> str:
     return f"lower(IF({found}, {spaced}, {text}))"
 
 
-def _ordered_lines(texts: DataFrame, store: Store) -> DataFrame:
-    """Each line's ``tokens``, rarest first: the logarithm of a word's count above its hash."""
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line that has words, with the ``hashes`` of the distinct ones."""
     lines = texts.selectExpr(
         "doc_id", f"posexplode(split({_folded('text')}, '\\n')) AS (line_no, line)"
     ).where("trim(line) != ''")
-    words = lines.selectExpr("explode(split(line, ' ')) AS word")
-    slots = words.selectExpr(f"xxhash64(word) & {COUNTERS - 1} AS slot")
-    with setting(texts.sparkSession, _FAST_MAP_BITS, int(math.log2(COUNTERS))):
-        cells = aggregate(slots, ["slot"], {"value": "count(*)"})
-        counts = shared_array(cells, COUNTERS, "tinyint(log2(1 + sum(value)))", store)
+    hashes = "array_distinct(transform(split(line, ' '), word -> xxhash64(word)))"
+    return lines.selectExpr(*_LINE, f"array_remove({hashes}, xxhash64('')) AS hashes")
+
+
+def _by_rarity(lines: DataFrame, store: Store) -> DataFrame:
+    """Each line's ``tokens``, rarest first: the logarithm of a word's count above its hash."""
+    slots = lines.selectExpr("explode(hashes) AS h").selectExpr(f"h & {COUNTERS - 1} AS slot")
+    cells = aggregate(slots, ["slot"], {"value": "count(*)"})
+    level = f"tinyint({_LEVELS_PER_DOUBLING} * least(log2(1 + sum(value)), 42))"
+    with setting(lines.sparkSession, _FAST_MAP_BITS, int(math.log2(COUNTERS))):
+        counts = shared_array(cells, COUNTERS, level, store)
 
-    hashes = "transform(array_remove(split(line, ' '), ''), word -> xxhash64(word))"
     count = f"bigint(coalesce(counts[int(h & {COUNTERS - 1})], 0Y))"
-    tokens = f"transform({hashes}, h -> shiftleft({count}, 56) | shiftrightunsigned(h, 8))"
-    return lines.withColumn("counts", counts).selectExpr(
-        *_LINE, "xxhash64(0, line) AS digest", f"sort_array(array_distinct({tokens})) AS tokens"
-    )
+    tokens = f"transform(hashes, h -> shiftleft({count}, 56) | shiftrightunsigned(h, 8))"
+    return lines.withColumn("counts", counts).selectExpr(*_LINE, f"sort_array({tokens}) AS tokens")
 
 
 def _distinct_pieces(lines: DataFrame, limit: Fraction) -> DataFrame:
@@ -116,7 +124,7 @@ def _distinct_pieces(lines: DataFrame, limit: Fraction) -> DataFrame:
 
     # Two lines are compared in as many pieces as the shorter one needs.
     depths = f"sequence({halvings(least_partner('size(tokens)'))}, {halvings('size(tokens)')})"
-    pieces = lines.selectExpr("*", f"explode({depths}) AS depth")
+    pieces = lines.selectExpr("*", "xxhash64(tokens) AS digest", f"explode({depths}) AS depth")
     parts, fewer_steps = "array(tokens)", ""
     for done in range(0, _CUT_BITS * _CUT_STEPS, _CUT_BITS):
         mask, unit = f"mask_{done}", f"{_SIGNATURE_BITS << done}L"
@@ -129,7 +137,8 @@ def _distinct_pieces(lines: DataFrame, limit: Fraction) -> DataFrame:
     pieces = pieces.selectExpr(*_LINE, "digest", "depth", tokens)
 
     # Keys are odd for the words that are frequent enough to be crowded.
-    key = f"hash({{0}}, depth) & -2 | int({{0}} >= {int(math.log2(CROWD)) << 56}L)".format
+    least_frequent = _LEVELS_PER_DOUBLING * int(math.log2(CROWD)) << 56
+    key = f"hash({{0}}, depth) & -2 | int({{0}} >= {least_frequent}L)".format
     length = f"size(tokens) - {least_partner('size(tokens)')} + 1"
     bit = f"shiftleft(1L, int(t & {_SIGNATURE_BITS - 1}))"
     described = pieces.selectExpr(
@@ -170,28 +179,39 @@ def _later_matches(
     (sparse, crowded), matches = _index(pieces, store), []
 
     def settle(pairs: DataFrame) -> None:
-        matches.append(sized(store(_verified(texts, store(pairs), limit, store))))
+        matches.append(sized(store(_verified(texts, pairs, limit, store))))
 
     entry = f"struct({', '.join(_ENTRY)})"
     leaders = aggregate(crowded, ["key"], {"entry": f"min({entry})"})
     led = lookup_stored(crowded, store(_as_earlier(leaders.select("key", "entry.*"))), ["key"])
-    # Renamed only after the join, its two sides are the same plan and share one shuffle.
-    paired = sparse.join(sparse.hint("merge"), "key").toDF(*sparse.columns, *_EARLIER_ENTRY)
-    candidates = store(_filtered(paired, limit).union(_filtered(led, limit)).distinct())
+    candidates = store(_self_join(sparse, limit).union(_filtered(led, limit)).distinct())
     first = {"earliest": "min(struct(earlier_doc_id, earlier_line_no))"}
-    settle(aggregate(candidates, _LINE, first).select(*_LINE, "earliest.*"))
+    settle(store(aggregate(candidates, _LINE, first).select(*_LINE, "earliest.*")))
 
     blocks = crowded.selectExpr("*", "pmod(hash(doc_id, line_no), blocks) AS block")
     before = {"before": f"lag({entry}) OVER (PARTITION BY key, block ORDER BY doc_id, line_no)"}
     neighbours = extend(_unmatched(blocks, matches), before).select(*_ENTRY, "before.*")
-    settle(_filtered(neighbours.toDF(*_ENTRY, *_EARLIER_ENTRY), limit).distinct())
+    alike = store(_filtered(neighbours.toDF(*_ENTRY, *_EARLIER_ENTRY), limit).distinct())
+    # A few such pairs are no large group, and not worth a pass over the texts of their own.
+    if alike.count() > CROWD:
+        settle(alike)
 
     probes = _unmatched(crowded, matches).selectExpr("*", "explode(sequence(0, blocks - 1)) block")
     paired = probes.join(_as_earlier(blocks, "block").hint("merge"), ["key", "block"])
-    settle(_unmatched(candidates, matches).union(_filtered(paired, limit)).distinct())
+    settle(store(_unmatched(candidates, matches).union(_filtered(paired, limit)).distinct()))
     return matches
 
 
+def _self_join(entries: DataFrame, limit: Fraction) -> DataFrame:
+    """Longer lines probe the shorter ones, of which about half the prefix is then enough."""
+    top, bottom = limit.as_integer_ratio()
+    # No filter moves below this always true one, so the two sides stay alike and share a shuffle.
+    probes = entries.repartition("key").where("spark_partition_id() >= 0")
+    index = probes.where(f"{top + bottom}L * rest >= {2 * top}L * size")
+    paired = probes.join(index.hint("merge"), "key").toDF(*probes.columns, *_EARLIER_ENTRY)
+    return _filtered(paired, limit, ["size", *_LINE])
+
+
 def _unmatched(rows: DataFrame, matches: list[DataFrame]) -> DataFrame:
     for matched in matches:
         rows = rows.join(matched, _LINE, "left_anti")
@@ -202,8 +222,11 @@ def _as_earlier(entries: DataFrame, *keys: str) -> DataFrame:
     return entries.select("key", *keys, *_ENTRY).toDF("key", *keys, *_EARLIER_ENTRY)
 
 
-def _filtered(pairs: DataFrame, limit: Fraction) -> DataFrame:
-    """The pairs of entries that may match. Spark tests this inside the join that pairs them."""
+def _filtered(pairs: DataFrame, limit: Fraction, order: list[str] = _LINE) -> DataFrame:
+    """The later and the earlier line of the entries that come in this ``order`` and may match.
+
+    Spark tests this inside the join that pairs them.
+    """
     top, bottom = limit.as_integer_ratio()
     both = "(size + earlier_size)"
     by_signature = f"{top + bottom}L * bit_count(signature ^ earlier_signature)"
@@ -211,9 +234,12 @@ def _filtered(pairs: DataFrame, limit: Fraction) -> DataFrame:
         f"{by_signature} <= {bottom - top}L * {both}",
         f"{bottom}L * least(size, earlier_size) >= {top}L * greatest(size, earlier_size)",
         f"{top + bottom}L * least(rest, earlier_rest) >= {top}L * {both}",
-        "IF(earlier_doc_id = doc_id, earlier_line_no < line_no, earlier_doc_id < doc_id)",
+        f"array({listed(f'earlier_{name}' for name in order)}) < array({listed(order)})",
     )
-    return pairs.where(" AND ".join(filters)).select(*_PAIR)
+    ends = "struct(doc_id, line_no), struct(earlier_doc_id AS doc_id, earlier_line_no AS line_no)"
+    passed = pairs.where(" AND ".join(filters))
+    placed = passed.selectExpr(f"greatest({ends}) AS later", f"least({ends}) AS earlier")
+    return placed.where("later != earlier").select("later.*", "earlier.*").toDF(*_PAIR)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, limit: Fraction, store: Store) -> DataFrame:

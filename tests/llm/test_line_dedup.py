@@ -62,7 +62,7 @@ def test_a_large_group_of_near_copies_is_not_paired(spark, verified):
     common = " ".join(f"c{n}" for n in range(30))
     docs = spark.range(3000).selectExpr("id AS doc_id", f"'{common} ' || id AS text")
     assert [row.doc_id for row in dedup_lines(docs).where("n_removed = 0").collect()] == [0]
-    assert verified == [2999, 0, 0]
+    assert verified == [2999, 0]
 
 
 def test_nor_is_a_group_whose_earliest_candidate_just_misses(spark, verified):
@@ -84,9 +84,11 @@ def test_odd_rows(spark):
         (5, "", "", 0, 0),
         (6, f"{long_line}\n{long_line} more", long_line, 2, 1),
         (7, "again\n" * 20_000, "again\n", 20_000, 19_999),
+        (8, "p q r s t", "p q r s t", 1, 0),
+        (8, "p q r s t u", "p q r s t u", 1, 0),
         (None, "last\nlast", "last\nlast", 2, 0),
     ]
     rests = dedup_lines(documents(spark, [case[:2] for case in cases]))
-    rows = sorted(records(rests), key=lambda row: row["doc_id"] or 99)
+    rows = sorted(records(rests), key=lambda row: (row["doc_id"] or 99, row["text"]))
     assert [(r["text"], r["n_lines"], r["n_removed"]) for r in rows] == [c[2:] for c in cases]
     assert keeps_extra_columns(rows) and not runs_python(rests)
