@@ -45,6 +45,8 @@ _FURNITURE_WORDS = set(
     sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-comments" describe a wrapper, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that its container and the next ancestors get.
@@ -157,7 +159,7 @@ class _Page(HTMLParser):
 
 def _new_element(tag: str, attrs: dict[str, str | None], parent: _Element) -> _Element:
     names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
+    words = {tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
     if parent.article:
         words.discard("header")
     is_hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
@@ -189,7 +191,7 @@ def _measure(elements: list[_Element]) -> None:
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Suspects are furniture, unless they wrap the page, as a form or "with-sidebar" may."""
+    """Suspects are furniture, unless they wrap the page, as a form or "sidebar-left" may."""
     _measure(elements)
     for element in elements[1:]:
         holds_most = 2 * element.chars > elements[0].chars
@@ -219,7 +221,10 @@ def _score(elements: list[_Element], paragraphs: list[tuple[_Element, str]]) ->
 
 
 def _mark_article(elements: list[_Element]) -> None:
-    """Keep the best container and its like siblings, without the lists of links inside them."""
+    """Keep the best container and its like siblings, without the lists of links inside them.
+
+    Where the page itself marks the article's extent, only a headline or named content joins it.
+    """
     best = max(elements, key=lambda element: element.score)
     if not best.score:
         return
@@ -234,4 +239,6 @@ def _mark_article(elements: list[_Element]) -> None:
             element.is_kept = not (is_container and element.link_density > _MENU_LINK_DENSITY)
         elif element.parent is best.parent and element.link_density < _PROSE_LINK_DENSITY:
             points = element.points * (1 - element.link_density)
-            element.is_kept |= element.tag in _PROSE or points >= _SIBLING_SHARE * best.points
+            is_alike = element.tag in _PROSE or points >= _SIBLING_SHARE * best.points
+            may_join = best.tag != "article" or element.tag == "h1" or element.is_favoured
+            element.is_kept |= is_alike and may_join
