@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.boosting import blocks, log, training
+from riskloom.boosting import blocks, log, training, trees
 from riskloom.boosting.forest import NODE_FIELDS, Models
 from riskloom.boosting.params import DEFAULT_CELL, GRID, BoostParams, Fit, param_grid
 from riskloom.boosting.training import fit_models
@@ -141,6 +141,17 @@ def test_rare_values_among_many_rows_are_split_on(spark):
     assert model.history[0].train_auc == 1
 
 
+def test_row_counts_are_exact_without_a_pass_of_their_own(monkeypatch):
+    size, root = 200_000, np.array([0])
+    codes = (np.arange(size) == 5).astype(np.uint8)[None]
+    derivatives = trees.derivatives(np.ones(size), np.linspace(-1, 1, size))
+    expected = [np.bincount(codes[0], part) for part in (derivatives.real, derivatives.imag, None)]
+    monkeypatch.delattr(np, "bincount")
+    params = replace(PLAIN, min_leaf_rows=5)
+    sums = trees.histograms(params, root, np.zeros(size, np.uint8), codes, derivatives)
+    assert np.array_equal(sums[:, 0, 0, :2], expected)
+
+
 def test_the_codes_are_stored_once(table, tight_limits, monkeypatch):
     store, stored = blocks.materialize, []
     monkeypatch.setattr(blocks, "materialize", lambda r: stored.append(r.columns) or store(r))
