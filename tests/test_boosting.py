@@ -129,6 +129,31 @@ def test_training_goes_on_when_cached_blocks_are_lost(spark, table, tight_limits
     assert list(fit_models(table, [fit])[0].nodes()) == list(undisturbed.nodes())
 
 
+def test_a_level_of_one_model_is_one_stage_over_half_the_nodes(spark, table, monkeypatch):
+    fit = Fit(replace(PLAIN, min_leaf_rows=20, level_feature_share=0.7), FEATURES, HELD_OUT)
+    (whole,) = fit_models(table, [fit])
+    context, deepen, widths = spark.sparkContext, training._deepen, []
+
+    def watched(blocks, shards, measure, asked, cells):
+        widths.append(len(asked[0][1]))
+        if len(widths) == 5:
+            blocks.unpersist(blocking=True)
+        context.setLocalProperty("spark.jobGroup.id", f"level {len(widths)}")
+        try:
+            return deepen(blocks, shards, measure, asked, cells)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 300)
+    monkeypatch.setattr(training, "_deepen", watched)
+    (divided,) = fit_models(table, [fit])
+    assert list(divided.nodes()) == list(whole.nodes()) and widths[:3] == [1, 1, 2]
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("level 3")
+    stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+    assert sum(stage.numCompletedTasks > 0 for stage in stages if stage) == 1
+
+
 def test_rare_values_among_many_rows_are_split_on(spark):
     rows = spark.range(200_000).selectExpr(
         "id",
