@@ -10,14 +10,25 @@ from riskloom.functions.sql import aggregate, extend, project
 from riskloom.functions.values import is_finite, weighted_sum
 from riskloom.operators.relational import attach_labels, finite_only, labelled_only, melt
 from riskloom.operators.roc import approximate_auc, roc_auc, roc_points
+from riskloom.operators.running import in_bounded_tasks
 from riskloom.sources.inputs import read_input
 
 
+def _prediction_count(spark: SparkSession, data_dir: str) -> int:
+    return read_input(spark, data_dir, "fold_scores").count()
+
+
+def _with_labels(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataFrame:
+    """Distinct predictions and their labels. Copies merge before the join, so no id is frequent."""
+    by_id = in_bounded_tasks(predictions, ["id"], _prediction_count(spark, data_dir))
+    return attach_labels(by_id.distinct(), read_input(spark, data_dir, "train_labels"))
+
+
 def _usable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions with a score and a label. Copies merge before the join, so no id is frequent."""
+    """Predictions with a score and a label."""
     predictions = read_input(spark, data_dir, "fold_scores").where(is_finite("score"))
-    distinct = project(predictions, ("id", "cell", "score")).distinct()
-    return labelled_only(attach_labels(distinct, read_input(spark, data_dir, "train_labels")))
+    scores = project(predictions, ("id", "cell", "score"))
+    return labelled_only(_with_labels(spark, data_dir, scores))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +39,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact AUC of every setting and fold; null where a fold has nothing to rank."""
     predictions = finite_only(read_input(spark, data_dir, "fold_scores"), ["score"]).distinct()
-    labels = read_input(spark, data_dir, "train_labels")
-    return roc_auc(attach_labels(predictions, labels), ["cell", "fold"])
+    rows = _with_labels(spark, data_dir, predictions)
+    return roc_auc(rows, ["cell", "fold"], size=_prediction_count(spark, data_dir))
 
 
 def best_grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +52,7 @@ def auc_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which industries each setting ranks enterprises well or badly."""
     codes = project(read_input(spark, data_dir, "enterprise_train"), ("id", "industry_code"))
     rows = _usable_predictions(spark, data_dir).join(as_categories(codes, ["industry_code"]), "id")
-    return roc_auc(rows, ["cell", "industry_code"])
+    return roc_auc(rows, ["cell", "industry_code"], size=_prediction_count(spark, data_dir))
 
 
 def blend_auc_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +63,8 @@ def blend_auc_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = dict(zip(("base", "other"), BLEND_WEIGHTS))
     paired = extend(others.join(base, "id"), {"blend": weighted_sum(weights)})
     kinds = ("base", "other", "blend")
-    areas = roc_auc(melt(paired, ["cell", "label"], kinds, "kind", "score"), ["cell", "kind"])
+    scores = melt(paired, ["cell", "label"], kinds, "kind", "score")
+    areas = roc_auc(scores, ["cell", "kind"], size=len(kinds) * _prediction_count(spark, data_dir))
     by_kind = {f"auc_{kind}": f"max(auc) FILTER (WHERE kind = '{kind}')" for kind in kinds}
     return aggregate(areas, ["cell"], {"n": "max(positives + negatives)"} | by_kind)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from riskloom import features
-from riskloom.operators import lookup, neighbours, running, scores
+from riskloom.operators import lookup, neighbours, roc, running, scores
 from riskloom.plans import derivation, evaluation, gaps, screening, splitting, training
 from riskloom.session import materialize
 from riskloom.sources.inputs import read_input, read_training
@@ -114,6 +114,20 @@ def test_results_are_the_same_when_tasks_fail_halfway(
     assert_same(job(spark, awkward_dir), undisturbed)
 
 
+def test_tasks_that_count_blended_scores_grow_in_number(spark, small_dir, monkeypatch):
+    expected, tasks = evaluation.blend_auc_gain(spark, small_dir).toArrow(), []
+
+    def store(counts):
+        stored = materialize(counts)
+        tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(roc, "materialize", store)
+    assert_same(evaluation.blend_auc_gain(spark, small_dir), expected)
+    assert tasks[0] >= 3 * read_input(spark, small_dir, "fold_scores").count() / 300
+
+
 def test_ranges_stay_small_when_values_crowd(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 2000)
     values = materialize(spark.range(60_000).selectExpr("IF(id < 10, id, 0.5 + id * 1e-13) AS x"))
