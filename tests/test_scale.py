@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from riskloom import features
-from riskloom.operators import lookup, neighbours, roc, running, scores
+from riskloom.operators import imputation, lookup, neighbours, roc, running, scores
 from riskloom.plans import derivation, evaluation, gaps, screening, splitting, training
 from riskloom.session import materialize
 from riskloom.sources.inputs import read_input, read_training
@@ -46,6 +46,19 @@ def test_neighbours_are_found_by_equi_joins(spark, monkeypatch, donors_per_cell)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_medians_of_recipients_do_not_scan_the_complete_rows(spark, monkeypatch):
+    medians, plans = imputation.exact_medians, []
+
+    def watched(rows, columns):
+        plans.append(plan_of(rows))
+        return medians(rows, columns)
+
+    monkeypatch.setattr(imputation, "exact_medians", watched)
+    rows = spark.range(9).selectExpr("id", "double(id) AS x", "double(nullif(id, 4)) AS y")
+    filled = imputation.impute(rows, ["y"], ["x", "y"], k=2)
+    assert filled.where("id = 4").first().y == 4 and "Union" not in plans[0]
+
+
 def test_scans_read_only_what_they_need(spark, small_dir):
     folds = plan_of(splitting.kfold_splits(spark, small_dir))
     assert "ReadSchema: struct<id:bigint>" in folds and "In(label, [0,1])" in folds
