@@ -37,19 +37,20 @@ class ClassModels:
         seen = self.discounted[:, at] * (self.pairs[at] == pairs)
         return seen + self.weights[:, previous] * self.unigrams[:, symbols]
 
-    def log_ratios(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The toxic less the ordinary log-probability of each symbol."""
-        ordinary, toxic = self.probabilities(previous, symbols)
-        return np.log(toxic / ordinary)
-
 
 def fit_class_models(
-    counts: DataFrame, symbol_count: int, max_pairs: int, open_symbol: int | None = None
+    counts: DataFrame,
+    symbol_count: int,
+    max_pairs: int,
+    open_symbol: int | None = None,
+    min_count: int = 1,
+    pseudo_count: float = 1,
 ) -> ClassModels:
     """The models for stored ``(previous, symbol, ordinary, toxic)`` counts.
 
-    Totals and continuation counts cover all bigrams. The ``max_pairs`` commonest get a term of
-    their own, and the mass of any others goes to the backoff, so probabilities still sum to one.
+    Totals and continuation counts cover all bigrams. Of those counted ``min_count`` times, the
+    ``max_pairs`` commonest get a term of their own. The mass of any others goes to the backoff, so
+    probabilities still sum to one. In the shared backoff every symbol has ``pseudo_count`` more.
 
     An ``open_symbol`` stands for any number of words, so within a class each of its uses is a new
     continuation. Counted as a single word, it would be no likelier than the rarest one.
@@ -65,11 +66,12 @@ def fit_class_models(
     is_open = f"symbol <=> {literal(open_symbol)}"
     kinds = {name: f"sum(IF({is_open}, {name}, least({name}, 1)))" for name in CLASSES}
     continuations = by_symbol("symbol", kinds | {"either": "count(*)"})
-    own, shared = continuations[:-1], continuations[-1] + 1
+    own, shared = continuations[:-1], continuations[-1] + pseudo_count
     unigrams = _discounted(own, own.sum(axis=1, keepdims=True))
     unigrams += (1 - unigrams.sum(axis=1, keepdims=True)) * shared / shared.sum()
 
-    ranked = counts.orderBy(F.expr("ordinary + toxic").desc(), "previous", "symbol")
+    total = F.expr("ordinary + toxic")
+    ranked = counts.where(total >= min_count).orderBy(total.desc(), "previous", "symbol")
     kept = ranked.limit(max_pairs).toArrow()
     kept = kept.sort_by([("previous", "ascending"), ("symbol", "ascending")])
     previous, symbols = kept["previous"].to_numpy(), kept["symbol"].to_numpy()

@@ -1,9 +1,8 @@
 """Scoring texts for toxicity with a language model of toxic text and one of ordinary text.
 
-Abuse is a word in fifty of a toxic document, so chance differences between the classes in all other
-words, such as their mix of languages, would drown it. The models therefore have a symbol for each
-expression, a word or the stem of one, that toxic text uses markedly more often. All other words
-are one symbol, whose spelling both models share and which cancels from their ratio.
+Both are Kneser-Ney bigram models over one vocabulary, which is chosen without looking at the
+labels. Every word that is used in several contexts has its own symbol. A rarer or unseen word takes
+the symbol of its stem, and failing that the one for unknown words.
 """
 
 import math
@@ -17,31 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import matrix
-from riskloom.functions.sql import aggregate, extend, literal
-from riskloom.llm.kneser_ney import CLASSES, ClassModels, fit_class_models
+from riskloom.functions.sql import aggregate, literal
+from riskloom.llm.kneser_ney import ClassModels, fit_class_models
 from riskloom.llm.tables import Store, scratch
-from riskloom.llm.words import NON_ALPHANUMERIC, Words, chunk_slices, chunks
+from riskloom.llm.words import NON_ALPHANUMERIC, Words, chunk_slices, chunks, opens_run
 from riskloom.operators.lookup import sized
 from riskloom.session import share
 
 THRESHOLD = 0.3
-STEM_LENGTHS = range(3, 9)
-# An expression gets a symbol if a G-test finds it over MIN_LIFT times as common in toxic text.
-MIN_LIFT = 3.0
-MIN_EVIDENCE = 12.0
-# Texts are scored as if they had this many more plain words, which steadies very short ones.
+STEM_LENGTH = 4
+# A word or stem needs this many contexts for a symbol, and a bigram for a term of its own.
+MIN_WORD_CONTEXTS = 5
+MIN_BIGRAM_CONTEXTS = 10
+# Evens out the shared backoff, so that a word that only one class has used weighs more the more
+# often it was used.
+PSEUDO_COUNT = 100
+# Toxic text is mostly ordinary words, so its likelihood mixes this share of the toxic model into
+# the ordinary one. Chance differences, such as the classes' mix of languages, then weigh little.
+TOXIC_SHARE = 0.01
+# The most that one word adds, so that the best attested insults do not dwarf all others.
+MAX_WORD_RATIO = 1.0
+# Texts are scored as if they had this many more neutral words, which steadies very short ones.
 PADDING_WORDS = 50
 
-_PLAIN = 0
+# Symbol 0 stands before a text, and those of the vocabulary follow this one.
+_UNKNOWN = 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_CLASS_SUMS = {name: f"sum({name})" for name in CLASSES}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The expressions, both classes' models over them, and the scale from ratio to score."""
+    """The vocabulary, both classes' models over it, and the scale from ratio to score."""
 
-    expressions: pa.Array
+    vocabulary: pa.Array
     models: ClassModels
     slope: float = 0.0
     intercept: float = -math.inf
@@ -50,7 +57,7 @@ class ToxicityModel:
         """Add ``log_ratio`` and ``score``, the chance that the whole ``text`` is toxic.
 
         ``log_ratio`` is the toxic less the ordinary log-likelihood, per word. A null or empty text
-        scores like any text of plain words, and equal texts score equally.
+        has a ratio of zero, and equal texts score equally.
         """
         model = share(docs.sparkSession, self)
 
@@ -65,30 +72,29 @@ class ToxicityModel:
 
     def _log_ratios(self, texts: pa.Array) -> np.ndarray:
         words = Words(texts, NON_ALPHANUMERIC, lower=True)
-        symbols = _symbols(words, self.expressions)
-        previous = words.previous(symbols)
-        (plain,) = self.models.log_ratios(np.array([_PLAIN]), np.array([_PLAIN]))
-        marked = np.flatnonzero((symbols != _PLAIN) | (previous != _PLAIN))
-        excess = self.models.log_ratios(previous[marked], symbols[marked]) - plain
-        sums = np.bincount(words.owners[marked], excess, len(texts))
-        return plain + sums / (words.counts + PADDING_WORDS)
+        symbols = _symbols(words, self.vocabulary)
+        ordinary, toxic = self.models.probabilities(words.previous(symbols), symbols)
+        ratios = np.minimum(np.log1p(TOXIC_SHARE * (toxic / ordinary - 1)), MAX_WORD_RATIO)
+        return np.bincount(words.owners, ratios, len(texts)) / (words.counts + PADDING_WORDS)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 500_000) -> ToxicityModel:
     """Learn from all documents whose ``toxic`` in ``labels`` is 0 or 1.
 
     A document with both labels counts as toxic; other labels and null ids are ignored. The model
-    is broadcast, so it holds at most ``max_entries`` expressions and as many bigrams. Where labels
+    is broadcast, so it holds at most ``max_entries`` symbols and as many bigrams. Where labels
     teach nothing, every text scores about the share of toxic ones, and 0 if there is none.
     """
     with scratch(docs.sparkSession) as store:
         usable = labels.where("int(toxic) IN (0, 1)")
         known = store(aggregate(usable, ["doc_id"], {"is_toxic": "max(int(toxic)) = 1"}))
         examples = store(docs.select("doc_id", "text").join(sized(known), "doc_id").drop("doc_id"))
-        expressions = _marked_expressions(examples, max_entries, store)
-        counts = store(_bigram_counts(examples, expressions))
-        models = fit_class_models(counts, len(expressions) + 1, max_entries, _PLAIN)
-        return _calibrated(ToxicityModel(expressions, models), examples)
+        vocabulary = _vocabulary(examples, max_entries)
+        counts, size = store(_bigram_counts(examples, vocabulary)), _symbol_count(vocabulary)
+        models = fit_class_models(
+            counts, size, max_entries, _UNKNOWN, MIN_BIGRAM_CONTEXTS, PSEUDO_COUNT
+        )
+        return _calibrated(ToxicityModel(vocabulary, models), examples)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,73 +110,74 @@ def _spellings(words: Words) -> pa.Array:
     return pc.binary_join_element_wise(letters, " ", "")
 
 
-def _symbols(words: Words, expressions: pa.Array) -> np.ndarray:
-    """For each word, one more than the place of the first expression that it starts with."""
+def _symbol_count(vocabulary: pa.Array) -> int:
+    return _UNKNOWN + 1 + len(vocabulary)
+
+
+def _symbols(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    """For each word its own symbol, or else that of its stem, or else the unknown one."""
     spellings = _spellings(words)
-    stems = [pc.utf8_slice_codeunits(spellings, 0, length) for length in STEM_LENGTHS]
-    places = pc.min_element_wise(*(pc.index_in(form, expressions) for form in (spellings, *stems)))
-    return (places.fill_null(-1).to_numpy().astype(np.int64) + 1)[words.ids]
+    forms = pa.concat_arrays([spellings, pc.utf8_slice_codeunits(spellings, 0, STEM_LENGTH)])
+    found = pc.index_in(forms, vocabulary)
+    places = pc.coalesce(found[: len(spellings)], found[len(spellings) :]).fill_null(-1)
+    return (places.to_numpy().astype(np.int64) + _UNKNOWN + 1)[words.ids]
 
 
-def _marked_expressions(examples: DataFrame, limit: int, store: Store) -> pa.Array:
-    """The words and stems that toxic text favours: the best attested first, then the longest.
+def _vocabulary(examples: DataFrame, limit: int) -> pa.Array:
+    """The words, and the stems of all rarer words, that have enough contexts; commonest first.
 
-    A toxic use counts once for every two words that precede it, as Kneser-Ney's lower orders do,
-    so that the many copies of one toxic page cannot mark its harmless words.
+    A context is the two words before a use, so copies of a page add none. Contexts are hashed to
+    the bits of one number, which tells a few from many.
     """
 
     def word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"], NON_ALPHANUMERIC, lower=True)
-            is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[words.owners]
-            before = words.previous(words.hashes)
-            contexts = (before + _MIXER * words.previous(before)).view(np.int64)[is_toxic]
-            spellings, names = _spellings(words), ["word", "context", "uses"]
-            toxic_words = spellings.take(words.ids[is_toxic])
-            yield pa.record_batch([toxic_words, contexts, np.zeros_like(contexts)], names)
-            uses = np.bincount(words.ids[~is_toxic], minlength=len(spellings))
-            yield pa.record_batch([spellings, pa.nulls(len(uses), pa.int64()), uses], names)
-
-    uses = examples.mapInArrow(word_uses, "word STRING, context BIGINT, uses BIGINT")
-    sums = {"ordinary": "sum(uses)", "toxic": "count(DISTINCT context)"}
-    words = store(aggregate(uses, ["word"], sums))
-    ordinary, toxic = aggregate(words, [], _CLASS_SUMS).first()
-    if not (ordinary and toxic):
-        return pa.array([], pa.string())
-
-    forms = ", ".join(["word", *(f"left(word, {length})" for length in STEM_LENGTHS)])
-    stems = words.selectExpr("*", f"explode(array_distinct(array({forms}))) AS expression")
-    share_by_chance = literal(MIN_LIFT * toxic / (MIN_LIFT * toxic + ordinary))
-    expected = f"{share_by_chance} * (ordinary + toxic)"
-    evidence = f"""2 * (toxic * ln(toxic / ({expected}))
-        + coalesce(ordinary * ln(ordinary / (ordinary + toxic - {expected})), 0))"""
-    favoured = aggregate(stems, ["expression"], _CLASS_SUMS).where(f"toxic > {expected}")
-    marked = extend(favoured, {"evidence": evidence}).where(f"evidence >= {MIN_EVIDENCE}")
-    best = marked.orderBy(F.desc("evidence"), F.desc("expression")).limit(limit)
-    return best.toArrow()["expression"].combine_chunks()
-
-
-def _bigram_counts(examples: DataFrame, expressions: pa.Array) -> DataFrame:
-    known, width = share(examples.sparkSession, expressions), len(expressions) + 1
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            spellings, before = _spellings(words), words.previous(words.hashes)
+            bits = np.uint64(1) << ((before + _MIXER * words.previous(before)) >> 58)
+            contexts = np.zeros(len(spellings), np.uint64)
+            np.bitwise_or.at(contexts, words.ids, bits)
+            columns = [spellings, contexts.view(np.int64), np.bincount(words.ids)]
+            yield pa.record_batch(columns, ["word", "contexts", "uses"])
+
+    uses = examples.mapInArrow(word_uses, "word STRING, contexts BIGINT, uses BIGINT")
+    sums = {"contexts": "bit_or(contexts)", "uses": "sum(uses)"}
+    is_common = f"bit_count(contexts) >= {MIN_WORD_CONTEXTS}"
+    form = f"IF({is_common}, word, left(word, {STEM_LENGTH})) AS form"
+    forms = aggregate(aggregate(uses, ["word"], sums).selectExpr("*", form), ["form"], sums)
+    commonest = forms.where(is_common).orderBy(F.desc("uses"), "form").limit(limit)
+    return commonest.select("form").toArrow()["form"].combine_chunks()
+
+
+def _bigram_counts(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """Per bigram and class, the number of different symbols that precede it.
+
+    These are Kneser-Ney's continuation counts, which the many copies of one page cannot inflate.
+    """
+    known, width = share(examples.sparkSession, vocabulary), _symbol_count(vocabulary)
+
+    def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"], NON_ALPHANUMERIC, lower=True)
             is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[words.owners]
             symbols = _symbols(words, known.value)
-            pairs = words.previous(symbols) * width + symbols
-            keys, counts = np.unique(2 * pairs + is_toxic, return_counts=True)
-            columns = [*np.divmod(keys // 2, width), counts * (1 - keys % 2), counts * (keys % 2)]
-            yield pa.record_batch(columns, ["previous", "symbol", *CLASSES])
+            previous = words.previous(symbols)
+            keys, before = 2 * (previous * width + symbols) + is_toxic, words.previous(previous)
+            order = np.lexsort((before, keys))
+            distinct = order[opens_run(keys[order]) | opens_run(before[order])]
+            yield pa.record_batch([keys[distinct], before[distinct]], ["key", "before"])
 
-    schema = "previous BIGINT, symbol BIGINT, ordinary BIGINT, toxic BIGINT"
-    counts = examples.mapInArrow(count_bigrams, schema)
-    return aggregate(counts, ["previous", "symbol"], _CLASS_SUMS)
+    # One shuffle by bigram serves both aggregations.
+    found = examples.mapInArrow(trigrams, "key BIGINT, before BIGINT")
+    uses = found.selectExpr("key DIV 2 AS pair", "2 * before + key % 2 AS context")
+    classes = {"ordinary": "count_if(context % 2 = 0)", "toxic": "count_if(context % 2 = 1)"}
+    counts = aggregate(uses.repartition("pair").distinct(), ["pair"], classes)
+    return counts.selectExpr(f"pair DIV {width} AS previous", f"pair % {width} AS symbol", *classes)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt's scaling, fitted to a histogram of the ratios of all examples."""
-    binned = model.score(examples).selectExpr("round(log_ratio, 3) AS ratio", "is_toxic")
+    binned = model.score(examples).selectExpr("round(log_ratio, 5) AS ratio", "is_toxic")
     histogram = aggregate(binned, ["ratio"], {"rows": "count(*)", "toxic": "count_if(is_toxic)"})
     ratios, rows, toxic = matrix(histogram.toArrow().sort_by("ratio"), range(3))
     if not toxic.sum():

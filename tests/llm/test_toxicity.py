@@ -59,6 +59,21 @@ def test_unseen_variants_are_caught_and_copies_do_not_taint_plain_words(spark):
     assert kept.columns == docs.columns and kept.count() == 2 * len(clean)
 
 
+def test_the_order_of_words_that_both_classes_use_alike_is_learned(spark):
+    rng = random.Random(2)
+
+    # "zib zab" is an insult made up for the test, and "zab zib" is harmless.
+    def text(is_toxic):
+        phrase = "zib zab" if is_toxic else "zab zib"
+        return " ".join(f"{' '.join(invented_words(rng, 12))} {phrase}" for _ in range(4))
+
+    labels = [(n, int(n % 4 == 0)) for n in range(300)]
+    rows = documents(spark, [(n, text(label)) for n, label in labels])
+    model = fit_toxicity(rows, table(spark, labels, LABELS))
+    unseen = documents(spark, [(n, text(n % 2)) for n in range(20)])
+    assert sorted(row.doc_id for row in drop_toxic(unseen, model).collect()) == [*range(0, 20, 2)]
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "some words")])
     model = fit_toxicity(docs, table(spark, [], LABELS))
