@@ -41,6 +41,8 @@ PADDING_WORDS = 50
 
 # Symbol 0 stands before a text, and those of the vocabulary follow this one.
 _UNKNOWN = 1
+# Three symbols and a class have to fit one 64-bit number.
+_MAX_SYMBOLS = 1_600_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 500_000)
         usable = labels.where("int(toxic) IN (0, 1)")
         known = store(aggregate(usable, ["doc_id"], {"is_toxic": "max(int(toxic)) = 1"}))
         examples = store(docs.select("doc_id", "text").join(sized(known), "doc_id").drop("doc_id"))
-        vocabulary = _vocabulary(examples, max_entries)
+        vocabulary = _vocabulary(examples, min(max_entries, _MAX_SYMBOLS))
         counts, size = store(_bigram_counts(examples, vocabulary)), _symbol_count(vocabulary)
         models = fit_class_models(
             counts, size, max_entries, _UNKNOWN, MIN_BIGRAM_CONTEXTS, PSEUDO_COUNT
@@ -162,16 +164,15 @@ def _bigram_counts(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
             is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[words.owners]
             symbols = _symbols(words, known.value)
             previous = words.previous(symbols)
-            keys, before = 2 * (previous * width + symbols) + is_toxic, words.previous(previous)
-            order = np.lexsort((before, keys))
-            distinct = order[opens_run(keys[order]) | opens_run(before[order])]
-            yield pa.record_batch([keys[distinct], before[distinct]], ["key", "before"])
-
-    # One shuffle by bigram serves both aggregations.
-    found = examples.mapInArrow(trigrams, "key BIGINT, before BIGINT")
-    uses = found.selectExpr("key DIV 2 AS pair", "2 * before + key % 2 AS context")
-    classes = {"ordinary": "count_if(context % 2 = 0)", "toxic": "count_if(context % 2 = 1)"}
-    counts = aggregate(uses.repartition("pair").distinct(), ["pair"], classes)
+            keys = 2 * ((previous * width + symbols) * width + words.previous(previous)) + is_toxic
+            keys.sort()
+            yield pa.record_batch([keys[opens_run(keys)]], ["key"])
+
+    # One shuffle by bigram, of one number per trigram and class, serves both aggregations.
+    pair = F.expr(f"key DIV {2 * width}L")
+    uses = examples.mapInArrow(trigrams, "key BIGINT").repartition(pair).withColumn("pair", pair)
+    classes = {"ordinary": "count_if(key % 2 = 0)", "toxic": "count_if(key % 2 = 1)"}
+    counts = aggregate(uses.distinct(), ["pair"], classes)
     return counts.selectExpr(f"pair DIV {width} AS previous", f"pair % {width} AS symbol", *classes)
 
 
